@@ -11,16 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanpanel.plans import demand, market
+from scanpanel.plans import demand, market, network
 from scanpanel.plans.panel import (
     CURRENT_COLUMNS, PANEL_COLUMNS, current_panel, panel_from_scans, quarantine_rows,
 )
-from scanpanel.sources.scans import read_catalog, read_scans
+from scanpanel.session import ship_package
+from scanpanel.sources.scans import read_catalog, read_roster, read_scans
+
+
+def _scans(spark: SparkSession, source_dir: str) -> DataFrame:
+    ship_package(spark)
+    return read_scans(spark, source_dir)
 
 
 def servings_panel_of(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analysis panel of a delivery folder."""
-    return panel_from_scans(read_scans(spark, source_dir), read_catalog(spark, source_dir))
+    return panel_from_scans(_scans(spark, source_dir), read_catalog(spark, source_dir))
 
 
 # ---- panel ------------------------------------------------------------------
@@ -30,11 +36,11 @@ def prepare_servings_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def current_scan_panel(spark: SparkSession, source_dir: str) -> DataFrame:
-    return current_panel(read_scans(spark, source_dir), read_catalog(spark, source_dir)).select(*CURRENT_COLUMNS)
+    return current_panel(_scans(spark, source_dir), read_catalog(spark, source_dir)).select(*CURRENT_COLUMNS)
 
 
 def scan_quarantine_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return quarantine_rows(read_scans(spark, source_dir), read_catalog(spark, source_dir))
+    return quarantine_rows(_scans(spark, source_dir), read_catalog(spark, source_dir))
 
 
 # ---- market description ----------------------------------------------------
@@ -133,3 +139,58 @@ def elasticity_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def linear_share_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.linear_share_demand(spark, servings_panel_of(spark, source_dir))
+
+
+# ---- price co-movement network ----------------------------------------------
+
+def firm_price_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.firm_price_panel(servings_panel_of(spark, source_dir))
+
+
+def _factor_inputs(spark: SparkSession, source_dir: str):
+    # The month x firm table is tiny and feeds every later stage: keep it.
+    fpp = network.firm_price_panel(servings_panel_of(spark, source_dir)).persist()
+    return fpp, network.factor_loadings(fpp)
+
+
+def market_factor(spark: SparkSession, source_dir: str) -> DataFrame:
+    fpp, loadings = _factor_inputs(spark, source_dir)
+    return network.market_factor(fpp, loadings=loadings)
+
+
+def market_factor_loadings(spark: SparkSession, source_dir: str) -> DataFrame:
+    _, loadings = _factor_inputs(spark, source_dir)
+    return loadings.select("manufacturername", "loading", "explained")
+
+
+def factor_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    fpp, loadings = _factor_inputs(spark, source_dir)
+    return network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings))
+
+
+def residual_covariance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.residual_covariance(factor_residuals(spark, source_dir))
+
+
+def sparse_covariance(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
+    return network.sparse_covariance(residual_covariance(spark, source_dir), rho)
+
+
+def competition_network(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
+    return network.competition_edges(sparse_covariance(spark, source_dir, rho))
+
+
+def competition_vertices(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
+    return network.competition_vertices(sparse_covariance(spark, source_dir, rho))
+
+
+def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The co-movement covariance run separately for every pricing zone, all zones at once."""
+    roster = read_roster(spark, source_dir).select("store", "zone")
+    panel = servings_panel_of(spark, source_dir).join(roster, "store", "inner")
+    by = ["zone"]
+    fpp = network.firm_price_panel(panel, by).persist()
+    loadings = network.factor_loadings(fpp, by)
+    scores = network.market_factor(fpp, by, loadings=loadings)
+    residuals = network.factor_residuals(fpp, by, scores=scores)
+    return network.residual_covariance(residuals, by, min_months=3)

@@ -69,3 +69,34 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return os.path.join(root, "scanpanel-runs", job, uuid.uuid4().hex)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the Python workers of the session.
+
+    Grouped Python stages call into the package, so executors need it.  A
+    zip of the package is added with ``addPyFile`` once per application; a
+    cluster that installs the package on its executors loses nothing by it.
+    """
+    import importlib
+    import zipfile
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    package = importlib.import_module("scanpanel")
+    root = os.path.dirname(os.path.abspath(package.__file__))
+    folder = tempfile.mkdtemp(prefix="scanpanel-pyfiles-")
+    target = os.path.join(folder, "scanpanel.zip")
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(dirpath, name)
+                    zf.write(full, os.path.join("scanpanel", os.path.relpath(full, root)))
+    sc.addPyFile(target)
+    _SHIPPED.add(app)
