@@ -11,12 +11,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanpanel.plans import demand, market, network
+from scanpanel.plans import demand, market, network, selection
 from scanpanel.plans.panel import (
     CURRENT_COLUMNS, PANEL_COLUMNS, current_panel, panel_from_scans, quarantine_rows,
 )
 from scanpanel.session import ship_package
-from scanpanel.sources.scans import read_catalog, read_roster, read_scans
+from scanpanel.sources.scans import SCAN_SCHEMA, read_catalog, read_roster, read_scans
 
 
 def _scans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -194,3 +194,37 @@ def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFra
     scores = network.market_factor(fpp, by, loadings=loadings)
     residuals = network.factor_residuals(fpp, by, scores=scores)
     return network.residual_covariance(residuals, by, min_months=3)
+
+
+# ---- sales-driver selection ---------------------------------------------------
+
+def _nutrient_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.nutrient_rows(servings_panel_of(spark, source_dir))
+
+
+def nutrient_lasso_path(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.path_frame(spark, selection.fit_path(_nutrient_rows(spark, source_dir)))
+
+
+def nutrient_lasso_coefficients(spark: SparkSession, source_dir: str, s: float = 0.5) -> DataFrame:
+    return selection.coefficients_frame(spark, selection.fit_path(_nutrient_rows(spark, source_dir)), s)
+
+
+def nutrient_lasso_cv(spark: SparkSession, source_dir: str) -> DataFrame:
+    return selection.lasso_cv(_nutrient_rows(spark, source_dir))
+
+
+def nutrient_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = _nutrient_rows(spark, source_dir)
+    s = selection.best_fraction(selection.lasso_cv(rows))
+    return selection.nutrient_drivers(spark, selection.fit_path(rows), s)
+
+
+def numeric_gram_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    panel = servings_panel_of(spark, source_dir)
+    return selection.gram_matrix(panel, selection.screen_variables(panel, SCAN_SCHEMA.names))
+
+
+def sales_feature_screen(spark: SparkSession, source_dir: str) -> DataFrame:
+    panel = servings_panel_of(spark, source_dir)
+    return selection.feature_screen(spark, panel, selection.screen_variables(panel, SCAN_SCHEMA.names))
