@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scanpanel.plans import demand, market, network, selection
+from scanpanel.plans import demand, market, network, outliers, selection
 from scanpanel.plans.panel import (
     CURRENT_COLUMNS, PANEL_COLUMNS, current_panel, panel_from_scans, quarantine_rows,
 )
@@ -228,3 +228,28 @@ def numeric_gram_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
 def sales_feature_screen(spark: SparkSession, source_dir: str) -> DataFrame:
     panel = servings_panel_of(spark, source_dir)
     return selection.feature_screen(spark, panel, selection.screen_variables(panel, SCAN_SCHEMA.names))
+
+
+# ---- price-series outliers ------------------------------------------------
+
+def brand_price_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outliers.brand_price_series(market.brand_price_quantity(servings_panel_of(spark, source_dir)))
+
+
+def _series_kept(spark: SparkSession, source_dir: str) -> DataFrame:
+    # One row per brand-month; feeds both the detector and the adjustment.
+    return brand_price_series(spark, source_dir).persist()
+
+
+def price_outlier_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    return outliers.outlier_events(brand_price_series(spark, source_dir))
+
+
+def outlier_adjusted_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    series = _series_kept(spark, source_dir)
+    return outliers.outlier_adjusted(series, outliers.outlier_events(series))
+
+
+def flagged_brands(spark: SparkSession, source_dir: str) -> DataFrame:
+    series = _series_kept(spark, source_dir)
+    return outliers.flagged_brands(series, outliers.outlier_events(series))

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from scanpanel.functions.scalar import linear_predictor
+from scanpanel.operators.frames import typed_frame
 from scanpanel.operators.moments import Moments, collect_moments, moments, moments_from_row
 
 INTERCEPT = "(Intercept)"
@@ -176,7 +177,7 @@ def grouped_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], tol
             for t in model.terms:
                 out.append({**{k: row[k] for k in by}, "term": t, "estimate": model.estimate[t],
                             "std_error": model.std_error[t], "n": model.n})
-        return pd.DataFrame(out, columns=[*by, "term", "estimate", "std_error", "n"])
+        return typed_frame(out, schema)
 
     return summary.groupBy(*by).applyInPandas(solve, schema)
 

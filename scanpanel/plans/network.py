@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scanpanel.operators.frames import typed_frame
 from scanpanel.operators.linalg import graphical_lasso, leading_eigen
 from scanpanel.operators.moments import moments, moments_from_row
 from scanpanel.operators.tables import distinct_sorted
@@ -104,7 +105,7 @@ def factor_loadings(fpp: DataFrame, by: Sequence[str] = (), firms: list[str] | N
                 out.append({**{k: row[k] for k in keys}, "manufacturername": firms[i], "loading": float(v[pos]),
                             "mean": float(m.mean[i]), "explained": lam / trace if trace > 0 else None,
                             "months": int(m.n)})
-        return pd.DataFrame(out, columns=[*keys, "manufacturername", "loading", "mean", "explained", "months"])
+        return typed_frame(out, schema)
 
     if not by:
         return summary.withColumn("_all", F.lit(1)).groupBy("_all").applyInPandas(solve, schema)
@@ -150,7 +151,7 @@ def residual_covariance(residuals: DataFrame, by: Sequence[str] = (), firms: lis
                 for j in present:
                     out.append({**{k: row[k] for k in keys}, "firm_a": firms[i], "firm_b": firms[j],
                                 "cov": float(cov[i, j])})
-        return pd.DataFrame(out, columns=[*keys, "firm_a", "firm_b", "cov"])
+        return typed_frame(out, schema)
 
     if not by:
         summary = summary.withColumn("_all", F.lit(1))
@@ -173,9 +174,8 @@ def sparse_covariance(cov: DataFrame, rho: float = DEFAULT_RHO, by: Sequence[str
             s[pos[a], pos[b]] = c
         w, theta = graphical_lasso(s, rho)
         head = {k: pdf[k].iloc[0] for k in keys}
-        return pd.DataFrame([{**head, "firm_a": a, "firm_b": b, "w": float(w[pos[a], pos[b]]),
-                              "precision": float(theta[pos[a], pos[b]])} for a in names for b in names],
-                            columns=[*keys, "firm_a", "firm_b", "w", "precision"])
+        return typed_frame([{**head, "firm_a": a, "firm_b": b, "w": float(w[pos[a], pos[b]]),
+                             "precision": float(theta[pos[a], pos[b]])} for a in names for b in names], schema)
 
     if not by:
         return cov.withColumn("_all", F.lit(1)).groupBy("_all").applyInPandas(solve, schema)
