@@ -10,13 +10,20 @@ the session's shared checkpoint folder and return the table they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from scanpanel.plans import demand, market, network, outliers, selection
+from scanpanel.plans import demand, market, network, outliers, quality, selection
 from scanpanel.plans.panel import (
-    CURRENT_COLUMNS, PANEL_COLUMNS, current_panel, panel_from_scans, quarantine_rows,
+    CURRENT_COLUMNS, PANEL_COLUMNS, PANEL_CSV_SCHEMA, current_panel, panel_from_scans, quarantine_rows,
+    servings_panel,
+)
+from scanpanel.plans.store import PanelStore, full_load, load_id_of, merge_delivery
+from scanpanel.session import run_folder, ship_package
+from scanpanel.sources.csv_io import read_csv, write_csv
+from scanpanel.sources.scans import SCAN_SCHEMA, read_catalog, read_roster, read_scans, table_path
+from scanpanel.streaming.panel_stream import (
+    check_stream_schema, maintain_monthly_sales, maintain_panel, read_sales, scan_stream,
 )
-from scanpanel.session import ship_package
-from scanpanel.sources.scans import SCAN_SCHEMA, read_catalog, read_roster, read_scans
 
 
 def _scans(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -253,3 +260,121 @@ def outlier_adjusted_prices(spark: SparkSession, source_dir: str) -> DataFrame:
 def flagged_brands(spark: SparkSession, source_dir: str) -> DataFrame:
     series = _series_kept(spark, source_dir)
     return outliers.flagged_brands(series, outliers.outlier_events(series))
+
+
+# ---- stored panel: loads, merges, streams ----------------------------------
+
+DEFAULT_CUTOFF = "2022-01-01 00:00:00"
+
+
+def _store(spark: SparkSession, job: str) -> PanelStore:
+    return PanelStore(spark, run_folder(spark, job))
+
+
+def _cutoff(cutoff: str):
+    return F.to_timestamp_ntz(F.lit(cutoff))
+
+
+def load_scan_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validate, quarantine and write the current panel under the checkpoint folder; return it."""
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    store = _store(spark, "load_scan_panel")
+    panel = full_load(store, scans, catalog, load_id_of("full", table_path(source_dir, "cereal_scans")))
+    return panel.select(*CURRENT_COLUMNS)
+
+
+def scan_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the rejected rows to the quarantine table of a load; return that load's rows."""
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    store = _store(spark, "scan_quarantine")
+    load_id = load_id_of("quarantine", table_path(source_dir, "cereal_scans"))
+    store.write_quarantine(quarantine_rows(scans, catalog), load_id)
+    return store.quarantine().where(F.col("load_id") == load_id).drop("load_id")
+
+
+def _merged_store(spark: SparkSession, source_dir: str, cutoff: str, job: str) -> tuple[PanelStore, list[int]]:
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    store = _store(spark, job)
+    before = scans.where(F.col("loaded_at") < _cutoff(cutoff))
+    full_load(store, before, catalog, load_id_of("before", cutoff))
+    delivery = scans.where(F.col("loaded_at") >= _cutoff(cutoff))
+    touched = merge_delivery(store, delivery, catalog, load_id_of("delivery", cutoff))
+    return store, touched
+
+
+def merge_scan_delivery(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Store the panel of rows loaded before cutoff, merge the later delivery into it; return the table."""
+    store, _ = _merged_store(spark, source_dir, cutoff, "merge_scan_delivery")
+    return store.panel().select(*CURRENT_COLUMNS)
+
+
+def refresh_monthly_reports(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
+    """Revenue shares stored before a delivery, with only the delivery's months recomputed."""
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    store = _store(spark, "refresh_monthly_reports")
+    report_path = f"{store.root}/manufacturer_revenue_share"
+    before = scans.where(F.col("loaded_at") < _cutoff(cutoff))
+    stored = full_load(store, before, catalog, load_id_of("before", cutoff))
+    market.manufacturer_revenue_share(servings_panel(stored)).write.mode("overwrite") \
+        .partitionBy("month").parquet(report_path)
+    delivery = scans.where(F.col("loaded_at") >= _cutoff(cutoff))
+    touched = [m for m in merge_delivery(store, delivery, catalog, load_id_of("delivery", cutoff)) if m > 0]
+    if touched:
+        fresh = market.manufacturer_revenue_share(servings_panel(store.panel_months(touched)))
+        staging = store.staging_path()
+        fresh.write.mode("overwrite").parquet(staging)
+        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+            .partitionBy("month").parquet(report_path)
+    return spark.read.schema("manufacturername string, sales double, share double, month int") \
+        .parquet(report_path).select("month", "manufacturername", "sales", "share")
+
+
+def stream_scan_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the streaming upsert over the delivery folder until it is drained; return the panel."""
+    scans_path = table_path(source_dir, "cereal_scans")
+    check_stream_schema(spark, scans_path)
+    ship_package(spark)
+    store = _store(spark, "stream_scan_panel")
+    query = maintain_panel(scan_stream(spark, source_dir), read_catalog(spark, source_dir), store,
+                           f"{store.root}/checkpoint")
+    query.awaitTermination()
+    return store.panel().select(*CURRENT_COLUMNS)
+
+
+def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep monthly revenue current from the scan stream; return the report once drained."""
+    scans_path = table_path(source_dir, "cereal_scans")
+    check_stream_schema(spark, scans_path)
+    ship_package(spark)
+    store = _store(spark, "stream_monthly_sales")
+    sales_path = f"{store.root}/monthly_sales"
+    query = maintain_monthly_sales(scan_stream(spark, source_dir), read_catalog(spark, source_dir), store,
+                                   sales_path, f"{store.root}/checkpoint")
+    query.awaitTermination()
+    return read_sales(spark, sales_path)
+
+
+def panel_csv_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the panel as headed CSV with NA for NULL, then read it back with the declared schema."""
+    folder = f"{run_folder(spark, 'panel_csv_round_trip')}/panel_csv"
+    write_csv(prepare_servings_panel(spark, source_dir), folder)
+    return read_csv(spark, folder, PANEL_CSV_SCHEMA)
+
+
+# ---- delivery quality -------------------------------------------------------
+
+def late_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.late_delivery_report(_scans(spark, source_dir))
+
+
+def catalog_conformance(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.catalog_conformance(_scans(spark, source_dir), read_catalog(spark, source_dir))
+
+
+def store_delivery_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    return quality.store_delivery_gaps(read_roster(spark, source_dir), scans, current_panel(scans, catalog))
+
+
+def numeric_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.numeric_column_profile(_scans(spark, source_dir))

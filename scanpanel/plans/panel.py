@@ -26,6 +26,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scanpanel.functions.scalar import safe_div, trim_label
 from scanpanel.operators.tables import broadcast_if_small
@@ -33,6 +34,13 @@ from scanpanel.operators.tables import broadcast_if_small
 KEY = ["store", "month", "upc"]
 REASONS = ["missing_key", "unknown_upc", "negative_quantity", "bad_pack_size", "bad_price"]
 PANEL_COLUMNS = ["store", "month", "upc", "brandname", "manufacturername", "kids", "quant", "price", "tot_sales"]
+PANEL_CSV_SCHEMA = T.StructType([
+    T.StructField("store", T.LongType()), T.StructField("month", T.IntegerType()),
+    T.StructField("upc", T.StringType()), T.StructField("brandname", T.StringType()),
+    T.StructField("manufacturername", T.StringType()), T.StructField("kids", T.IntegerType()),
+    T.StructField("quant", T.DoubleType()), T.StructField("price", T.DoubleType()),
+    T.StructField("tot_sales", T.DoubleType()),
+])
 CURRENT_COLUMNS = ["store", "month", "upc", "brandname", "manufacturername", "kids", "qty", "quant_mon",
                    "price_mon", "loaded_at"]
 
