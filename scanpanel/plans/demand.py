@@ -30,6 +30,7 @@ from scanpanel.functions.scalar import null_if_any, safe_div, safe_log, sum_of
 from scanpanel.operators import ols
 from scanpanel.operators.tables import attach_scalar, first_per_key, share_of_total, standardize
 from scanpanel.sources.scans import PROCESS_FLAGS
+from scanpanel.plans.panel import over_panel
 
 INGREDIENT_COSTS = [f"{c}_g_price" for c in ["corn", "wheat", "rice", "oat", "barley", "sugar"]]
 INSTRUMENTS = ["ingred_g_price", "retailprofperquant_mon", "distance_gasoline", "electricityprice_midwest",
@@ -205,29 +206,29 @@ def linear_share_demand(spark: SparkSession, panel: DataFrame, segment: int = 0)
 
 # ---- DuckDB statements, over the panel CTE ----------------------------------
 
-INSTRUMENT_TABLE_SQL = """
+INSTRUMENT_TABLE_SQL = over_panel("""
 SELECT month, brandname, avg(price) AS price_mon,
        avg(corn_g_price + wheat_g_price + rice_g_price + oat_g_price + barley_g_price + sugar_g_price) AS ingred_g_price,
        avg(retailprofperquant_mon) AS retailprofperquant_mon, avg(distance_gasoline) AS distance_gasoline,
        avg(electricityprice_midwest) AS electricityprice_midwest, avg(advertising_chi) AS advertising_chi,
        avg(foldingpaperboard_ppi) AS foldingpaperboard_ppi
 FROM panel WHERE kids = 0 GROUP BY month, brandname
-"""
+""")
 
-OUTSIDE_SHARE_SQL = """
+OUTSIDE_SHARE_SQL = over_panel("""
 , m AS (SELECT avg(age9) AS m FROM panel)
 SELECT month, (1 - m) - CASE WHEN sum(quant) = 0 THEN NULL
                              ELSE coalesce(sum(CASE WHEN kids = 0 THEN quant END), 0) / sum(quant) END AS out_good_share
 FROM panel, m GROUP BY month, m
-"""
+""")
 
-BRAND_SHARES_SQL = """
+BRAND_SHARES_SQL = over_panel("""
 , q AS (SELECT month, brandname, sum(quant) AS q FROM panel WHERE kids = 0 AND quant IS NOT NULL GROUP BY ALL)
 SELECT month, brandname, CASE WHEN sum(q) OVER (PARTITION BY month) = 0 THEN NULL
                               ELSE q / sum(q) OVER (PARTITION BY month) END AS market_share FROM q
-"""
+""")
 
-LOGIT_UTILITY_SQL = """
+LOGIT_UTILITY_SQL = over_panel("""
 , m AS (SELECT avg(age9) AS m FROM panel)
 , outside AS (
   SELECT month, (1 - m) - CASE WHEN sum(quant) = 0 THEN NULL
@@ -241,4 +242,4 @@ SELECT month, brandname, s AS market_share, s0 AS out_good_share,
        CASE WHEN s > 0 THEN ln(s) END AS ln_s, CASE WHEN s0 > 0 THEN ln(s0) END AS ln_s0,
        CASE WHEN s > 0 THEN ln(s) END - CASE WHEN s0 > 0 THEN ln(s0) END AS diff_share
 FROM u
-"""
+""")

@@ -19,6 +19,7 @@ from scanpanel.operators.tables import (
     standardize, unpivot,
 )
 from scanpanel.sources.scans import HOLIDAY_FLAGS
+from scanpanel.plans.panel import over_panel
 
 GRAINS = ["corn_g", "wheat_g", "rice_g", "barley_g", "oat_g"]
 
@@ -274,31 +275,31 @@ FROM (SELECT {keys}, sum({measure}) AS sales FROM panel
 """
 
 
-MANUFACTURER_REVENUE_SHARE_SQL = _share_sql("month, manufacturername", "tot_sales", "month")
-MANUFACTURER_VOLUME_SHARE_SQL = _share_sql("month, manufacturername", "quant", "month")
-MANUFACTURER_SHARE_BY_SEGMENT_SQL = _share_sql("kids, manufacturername", "tot_sales", "kids")
-SEGMENT_SHARE_BY_MONTH_SQL = _share_sql("month, kids", "tot_sales", "month")
-MANUFACTURER_SHARE_BY_STORE_SQL = _share_sql("store, manufacturername", "tot_sales", "store")
+MANUFACTURER_REVENUE_SHARE_SQL = over_panel(_share_sql("month, manufacturername", "tot_sales", "month"))
+MANUFACTURER_VOLUME_SHARE_SQL = over_panel(_share_sql("month, manufacturername", "quant", "month"))
+MANUFACTURER_SHARE_BY_SEGMENT_SQL = over_panel(_share_sql("kids, manufacturername", "tot_sales", "kids"))
+SEGMENT_SHARE_BY_MONTH_SQL = over_panel(_share_sql("month, kids", "tot_sales", "month"))
+MANUFACTURER_SHARE_BY_STORE_SQL = over_panel(_share_sql("store, manufacturername", "tot_sales", "store"))
 
-MONTHLY_SALES_SQL = """
+MONTHLY_SALES_SQL = over_panel("""
 SELECT month, sum(tot_sales) AS sales FROM panel WHERE tot_sales IS NOT NULL GROUP BY month
-"""
+""")
 
-HOLIDAY_SALES_SQL = """
+HOLIDAY_SALES_SQL = over_panel("""
 SELECT month, sales, hols FROM (
   SELECT month, sum(tot_sales) AS sales,
          sum(tot_sales) * max(greatest(christmas_mon, halloween_mon, thanksgiving_mon,
                                        newyear_mon, easter_mon, july4th_mon)) AS hols
   FROM panel WHERE tot_sales IS NOT NULL GROUP BY month)
 WHERE hols IS NOT NULL AND hols <> 0
-"""
+""")
 
-BRAND_SEGMENTS_SQL = "SELECT brandname, avg(kids) AS kids_cereal FROM panel GROUP BY brandname"
+BRAND_SEGMENTS_SQL = over_panel("SELECT brandname, avg(kids) AS kids_cereal FROM panel GROUP BY brandname")
 
-BRAND_PRICE_QUANTITY_SQL = """
+BRAND_PRICE_QUANTITY_SQL = over_panel("""
 SELECT month, brandname, sum(quant) AS quant, avg(price) AS price FROM panel
 WHERE quant IS NOT NULL AND price IS NOT NULL GROUP BY month, brandname
-"""
+""")
 
 _BRAND_ATTRS_CTE = """
 , bpq AS (
@@ -312,17 +313,17 @@ _BRAND_ATTRS_CTE = """
 )
 """
 
-BRAND_ATTRIBUTES_SQL = _BRAND_ATTRS_CTE + "SELECT * FROM battr"
+BRAND_ATTRIBUTES_SQL = over_panel(_BRAND_ATTRS_CTE + "SELECT * FROM battr")
 
-PRICE_QUANTITY_TREND_SQL = _BRAND_ATTRS_CTE + """
+PRICE_QUANTITY_TREND_SQL = over_panel(_BRAND_ATTRS_CTE + """
 SELECT segment, regr_slope(price, quant) AS slope, regr_intercept(price, quant) AS intercept,
        regr_count(price, quant) AS n
 FROM (SELECT 'all' AS segment, * FROM battr
       UNION ALL SELECT CASE WHEN kids = 0 THEN 'adult' ELSE 'kids' END, * FROM battr WHERE kids IN (0, 1))
 GROUP BY segment HAVING regr_count(price, quant) > 0
-"""
+""")
 
-COMMODITY_PRICE_INDEX_SQL = """
+COMMODITY_PRICE_INDEX_SQL = over_panel("""
 , monthly AS (
   SELECT month, avg(corn_price_us) AS corn_price_us, avg(wheat_price_us) AS wheat_price_us,
          avg(rice_price_us) AS rice_price_us, avg(oat_price_us) AS oat_price_us,
@@ -336,15 +337,15 @@ COMMODITY_PRICE_INDEX_SQL = """
 )
 SELECT month, variable, CASE WHEN b = 0 THEN NULL ELSE 100 * v / b END AS value
 FROM long LEFT JOIN base USING (variable)
-"""
+""")
 
-INGREDIENT_COMPOSITION_SQL = """
+INGREDIENT_COMPOSITION_SQL = over_panel("""
 , recipe AS (
-  SELECT brandname, arg_min(kids, (month, store, upc)) AS kids,
-         arg_min(corn_g, (month, store, upc)) AS corn_g, arg_min(wheat_g, (month, store, upc)) AS wheat_g,
-         arg_min(rice_g, (month, store, upc)) AS rice_g, arg_min(oat_g, (month, store, upc)) AS oat_g,
-         arg_min(barley_g, (month, store, upc)) AS barley_g, arg_min(sugar_g, (month, store, upc)) AS sugar_g,
-         arg_min(month, (month, store, upc)) AS m0
+  SELECT brandname, arg_min_null(kids, (month, store, upc)) AS kids,
+         arg_min_null(corn_g, (month, store, upc)) AS corn_g, arg_min_null(wheat_g, (month, store, upc)) AS wheat_g,
+         arg_min_null(rice_g, (month, store, upc)) AS rice_g, arg_min_null(oat_g, (month, store, upc)) AS oat_g,
+         arg_min_null(barley_g, (month, store, upc)) AS barley_g, arg_min_null(sugar_g, (month, store, upc)) AS sugar_g,
+         arg_min_null(month, (month, store, upc)) AS m0
   FROM panel GROUP BY brandname
 ), totals AS (
   SELECT *, coalesce(corn_g, 0) + coalesce(wheat_g, 0) + coalesce(rice_g, 0) + coalesce(barley_g, 0)
@@ -355,51 +356,51 @@ INGREDIENT_COMPOSITION_SQL = """
 )
 SELECT brandname, kids, total_inputs, over_100, total_rank, variable, value
 FROM ranked UNPIVOT INCLUDE NULLS (value FOR variable IN (corn_g, wheat_g, rice_g, oat_g, barley_g, sugar_g))
-"""
+""")
 
-MANUFACTURER_SIZE_RANK_SQL = """
+MANUFACTURER_SIZE_RANK_SQL = over_panel("""
 SELECT manufacturername, quant, CAST(row_number() OVER (ORDER BY quant DESC, manufacturername) AS INTEGER) AS size_rank
 FROM (SELECT manufacturername, avg(quant) AS quant FROM panel
       WHERE quant IS NOT NULL AND manufacturername IS NOT NULL GROUP BY manufacturername)
-"""
+""")
 
-REVENUE_SHARE_STACK_SQL = """
-, shares AS (""" + MANUFACTURER_REVENUE_SHARE_SQL + """)
+REVENUE_SHARE_STACK_SQL = over_panel("""
+, shares AS (""" + _share_sql("month, manufacturername", "tot_sales", "month") + """)
 SELECT month, manufacturername, share,
        coalesce(sum(share) OVER (PARTITION BY month ORDER BY manufacturername
                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS lower,
        sum(share) OVER (PARTITION BY month ORDER BY manufacturername
                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS upper
 FROM shares
-"""
+""")
 
-REVENUE_ROLLUP_SQL = """
+REVENUE_ROLLUP_SQL = over_panel("""
 SELECT CASE grouping(store, month, manufacturername) WHEN 0 THEN 'store_month_manufacturer'
             WHEN 1 THEN 'store_month' WHEN 3 THEN 'store' ELSE 'total' END AS level,
        store, month, manufacturername, sum(tot_sales) AS sales, count(*) AS rows
 FROM panel WHERE tot_sales IS NOT NULL
 GROUP BY ROLLUP (store, month, manufacturername)
-"""
+""")
 
-BRAND_PRICE_INDEX_SQL = """
+BRAND_PRICE_INDEX_SQL = over_panel("""
 , bpq AS (
   SELECT month, brandname, avg(price) AS price FROM panel
   WHERE quant IS NOT NULL AND price IS NOT NULL GROUP BY month, brandname
 ), base AS (SELECT brandname, arg_min(price, month) AS b FROM bpq GROUP BY brandname)
 SELECT month, brandname, price, CASE WHEN b = 0 THEN NULL ELSE 100 * price / b END AS index
 FROM bpq JOIN base USING (brandname)
-"""
+""")
 
-PANEL_MONTH_COVERAGE_SQL = """
+PANEL_MONTH_COVERAGE_SQL = over_panel("""
 SELECT month, count(DISTINCT store) AS stores, count(DISTINCT brandname) AS brands,
        count(DISTINCT upc) AS upcs, count(*) AS rows, count(tot_sales) AS rows_with_sales
 FROM panel GROUP BY month
-"""
+""")
 
-STANDARDIZED_MEASURES_SQL = """
+STANDARDIZED_MEASURES_SQL = over_panel("""
 , st AS (SELECT avg(price) AS mp, stddev_samp(price) AS sp, avg(quant) AS mq, stddev_samp(quant) AS sq FROM panel)
 SELECT store, month, upc, 'price' AS label, CASE WHEN sp = 0 THEN NULL ELSE (price - mp) / sp END AS value
 FROM panel, st
 UNION ALL
 SELECT store, month, upc, 'quantity', CASE WHEN sq = 0 THEN NULL ELSE (quant - mq) / sq END FROM panel, st
-"""
+""")

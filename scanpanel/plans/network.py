@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 from scanpanel.operators.frames import typed_frame
 from scanpanel.operators.linalg import graphical_lasso, leading_eigen
 from scanpanel.operators.moments import moments, moments_from_row
+from scanpanel.plans.panel import over_panel
 from scanpanel.operators.tables import distinct_sorted
 
 FIRM = "manufacturername"
@@ -197,7 +198,7 @@ def competition_vertices(w: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 # ---- DuckDB statements, over the panel CTE ----------------------------------
 
-FIRM_PRICE_PANEL_SQL = """
+FIRM_PRICE_PANEL_SQL = over_panel("""
 SELECT month, manufacturername, avg(price) AS price FROM panel
 WHERE price IS NOT NULL AND manufacturername IS NOT NULL GROUP BY month, manufacturername
-"""
+""")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from scanpanel.operators.frames import typed_frame
 from scanpanel.operators.tso import TC_DELTA, detect
+from scanpanel.plans.panel import over_panel
 
 EVENT_SCHEMA = "brandname string, month int, position int, type string, effect double, tstat double"
 
@@ -66,3 +67,12 @@ def flagged_brands(series: DataFrame, events: DataFrame) -> DataFrame:
     counts = events.groupBy("brandname").agg(
         F.count(F.lit(1)).alias("events"), F.array_sort(F.collect_set("type")).alias("types"))
     return series.select("brandname").distinct().join(counts, "brandname", "inner")
+
+
+BRAND_PRICE_SERIES_SQL = over_panel("""
+, bpq AS (
+  SELECT month, brandname, avg(price) AS price FROM panel
+  WHERE quant IS NOT NULL AND price IS NOT NULL GROUP BY month, brandname)
+SELECT brandname, CAST(row_number() OVER (PARTITION BY brandname ORDER BY month) AS INTEGER) AS position, month, price
+FROM bpq
+""")

@@ -11,14 +11,17 @@ Validation rules, tested in this order (the first failure is the reason):
 Among the good rows of one (store, month, upc) the current row is the one
 with the latest loaded_at; ties go to the larger quant_mon (NULL lowest),
 then the larger price_mon (NULL lowest), then the smaller trimmed brandname
-(NULL first), then the remaining identifying attributes (firm, kids flag,
-pack size), so that the pick does not depend on row order.  Exact repeats
-therefore count once.  The tie-break uses no other column, so a query
-reading few columns still scans only those.
+(NULL first).  Rows that tie on all of these are copies of one record
+delivered more than once; they are merged column by column, each column
+taking its smallest non-NULL value among the copies.  So exact repeats count
+once, a copy that lost a value in transit is completed by another, and the
+result never depends on row order.  The merge is a per-column aggregate, so
+a query that reads few columns still scans only those.
 
 Scale: the current-row pick is one shuffle on the fine (store, month, upc)
 key, which no skew can concentrate; Spark's window group limit keeps only
-the best row per key on the map side before that shuffle.  The catalogue is
+the top-ranked rows per key on the map side before that shuffle, and the
+copy merge reuses the same partitioning and sort order.  The catalogue is
 broadcast only after a bounded row count.
 """
 
@@ -78,15 +81,12 @@ def normalize_labels(df: DataFrame) -> DataFrame:
 
 
 def current_order() -> list:
-    """Sort order whose first row is the current one among rows of one key."""
+    """Sort order whose first rank holds the current row (and its copies) among rows of one key."""
     return [
         F.col("loaded_at").desc(),
         F.col("quant_mon").desc_nulls_last(),
         F.col("price_mon").desc_nulls_last(),
         F.col("brandname").asc_nulls_first(),
-        F.col("manufacturername").asc_nulls_first(),
-        F.col("kids").asc_nulls_first(),
-        F.col("qty").asc_nulls_first(),
     ]
 
 
@@ -96,7 +96,9 @@ def pick_current(rows: DataFrame) -> DataFrame:
     ``rows`` must already be good rows with normalised labels.
     """
     w = Window.partitionBy(*KEY).orderBy(*current_order())
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+    top = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
+    others = [c for c in rows.columns if c not in KEY]
+    return top.groupBy(*KEY).agg(*[F.min(c).alias(c) for c in others]).select(*rows.columns)
 
 
 def current_panel(scans: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -120,6 +122,14 @@ def panel_from_scans(scans: DataFrame, catalog: DataFrame) -> DataFrame:
     return servings_panel(current_panel(scans, catalog))
 
 
+def _merged_columns_sql() -> str:
+    from scanpanel.sources.scans import SCAN_SCHEMA
+    return ", ".join(f"min({c}) AS {c}" for c in SCAN_SCHEMA.names if c not in KEY)
+
+
+# Copies of one record merge column by column, as in pick_current.
+_MERGED_COLUMNS_SQL = _merged_columns_sql()
+
 # DuckDB text of the current panel, for checking the Spark plans.  It expects
 # views cereal_scans and product_catalog and defines CTEs scans, good,
 # current_rows and panel for the statement that follows.
@@ -141,12 +151,15 @@ WITH scans AS (
     AND NOT coalesce(s.quant_mon < 0, false)
     AND NOT coalesce(s.qty <= 0, false)
     AND NOT coalesce(s.price_mon <= 0, false)
-), current_rows AS (
-  SELECT * EXCLUDE (rn) FROM (
-    SELECT *, row_number() OVER (PARTITION BY store, month, upc
+), top_rows AS (
+  SELECT * EXCLUDE (rk) FROM (
+    SELECT *, rank() OVER (PARTITION BY store, month, upc
       ORDER BY loaded_at DESC, quant_mon DESC NULLS LAST, price_mon DESC NULLS LAST,
-               brandname ASC NULLS FIRST) AS rn
-    FROM good) WHERE rn = 1
+               brandname ASC NULLS FIRST) AS rk
+    FROM good) WHERE rk = 1
+), current_rows AS (
+  SELECT store, month, upc, """ + _MERGED_COLUMNS_SQL + """
+  FROM top_rows GROUP BY store, month, upc
 ), panel AS (
   SELECT *, quant_mon * qty AS quant, price_mon / qty AS price,
          quant_mon * qty * (price_mon / qty) AS tot_sales
@@ -154,6 +167,11 @@ WITH scans AS (
 )
 """
 
+def over_panel(body: str) -> str:
+    """A full DuckDB statement: the panel CTEs, then body (a SELECT, or more CTEs starting with a comma)."""
+    return PANEL_CTE_SQL + body
+
+
 LOAD_SCAN_PANEL_SQL = PANEL_CTE_SQL + """
 SELECT store, month, upc, brandname, manufacturername, kids, qty, quant_mon, price_mon, loaded_at
 FROM current_rows

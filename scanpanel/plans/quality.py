@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from scanpanel.functions.scalar import safe_div, trim_label
 from scanpanel.operators.tables import broadcast_if_small, numeric_columns
+from scanpanel.plans.panel import over_panel
 
 # Month 1 of the running month counter is January 2017.
 PANEL_EPOCH = "2017-01-01"
@@ -107,3 +108,30 @@ j AS (
   FROM j GROUP BY upc)
 SELECT * FROM agg WHERE unknown OR brand_mismatch > 0 OR qty_mismatch > 0
 """
+
+
+def _profile_sql() -> str:
+    from scanpanel.sources.scans import SCAN_SCHEMA
+    from pyspark.sql import types as T
+    parts = []
+    for f in SCAN_SCHEMA.fields:
+        if isinstance(f.dataType, T.NumericType):
+            x = f"CASE WHEN isnan(CAST({f.name} AS DOUBLE)) THEN NULL ELSE CAST({f.name} AS DOUBLE) END"
+            parts.append(f"SELECT '{f.name}' AS column_name, count({x}) AS n, avg({x}) AS mean, "
+                         f"stddev_samp({x}) AS sd, min({x}) AS min, max({x}) AS max FROM cereal_scans")
+    return "\nUNION ALL\n".join(parts)
+
+
+# One SELECT per numeric column of the declared scan schema, generated from it.
+NUMERIC_COLUMN_PROFILE_SQL = _profile_sql()
+
+STORE_DELIVERY_GAPS_SQL = over_panel("""
+, b AS (SELECT min(month) AS lo, max(month) AS hi FROM cereal_scans WHERE month IS NOT NULL)
+, open_months AS (
+  SELECT r.store, CAST(unnest(generate_series(greatest(r.opened_month, b.lo),
+                                              least(coalesce(r.closed_month, b.hi), b.hi))) AS INTEGER) AS month
+  FROM store_roster r, b
+  WHERE greatest(r.opened_month, b.lo) <= least(coalesce(r.closed_month, b.hi), b.hi))
+SELECT o.store, o.month FROM open_months o
+WHERE NOT EXISTS (SELECT 1 FROM current_rows c WHERE c.store = o.store AND c.month = o.month)
+""")
