@@ -87,16 +87,21 @@ price_quantity_density = _market(market.price_quantity_density)
 
 # ---- demand ------------------------------------------------------------------
 
+def _summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    # Months x brands x segments: small at any scale, read by every later stage.
+    return demand.brand_month_summary(servings_panel_of(spark, source_dir)).persist()
+
+
 def instrument_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.instrument_table(servings_panel_of(spark, source_dir))
+    return demand.instrument_table(demand.brand_month_summary(servings_panel_of(spark, source_dir)))
 
 
 def first_stage_price(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.first_stage_price(demand.instrument_table(servings_panel_of(spark, source_dir)))
+    return demand.first_stage_price(demand.instrument_table(_summary(spark, source_dir)))
 
 
 def first_stage_summary(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.first_stage_summary(spark, demand.instrument_table(servings_panel_of(spark, source_dir)))
+    return demand.first_stage_summary(spark, demand.instrument_table(_summary(spark, source_dir)))
 
 
 def first_stage_standardized(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -104,36 +109,32 @@ def first_stage_standardized(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def outside_share(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.outside_share(servings_panel_of(spark, source_dir))
+    return demand.outside_share(demand.brand_month_summary(servings_panel_of(spark, source_dir)))
 
 
 def brand_shares(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.brand_shares(servings_panel_of(spark, source_dir))
+    return demand.brand_shares(demand.brand_month_summary(servings_panel_of(spark, source_dir)))
 
 
 def logit_utility(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.logit_utility(servings_panel_of(spark, source_dir))
+    return demand.logit_utility(_summary(spark, source_dir))
 
 
-def demand_table(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.demand_table(servings_panel_of(spark, source_dir))
+def _demand_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return demand.demand_table(_summary(spark, source_dir)).persist()
 
 
-def _demand_table_kept(spark: SparkSession, source_dir: str) -> DataFrame:
-    # The brand-month table feeds a fit and then the output: keep it once
-    # instead of rebuilding the panel for each.
-    return demand.demand_table(servings_panel_of(spark, source_dir)).persist()
+def demand_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _demand_table(spark, source_dir)
 
 
 def logit_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.logit_demand(spark, demand.demand_table(servings_panel_of(spark, source_dir)))
+    return demand.logit_demand(spark, _demand_table(spark, source_dir))
 
 
 def price_elasticities(spark: SparkSession, source_dir: str) -> DataFrame:
-    table = _demand_table_kept(spark, source_dir)
-    model = demand.logit_demand_model(table)
-    price = model.estimate.get("price_hat")
-    return demand.price_elasticities(table, -price if price is not None else None)
+    table = _demand_table(spark, source_dir)
+    return demand.price_elasticities(table, demand.alpha_of(demand.logit_demand_model(table)))
 
 
 def elasticity_summary(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -145,7 +146,8 @@ def elasticity_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def linear_share_demand(spark: SparkSession, source_dir: str) -> DataFrame:
-    return demand.linear_share_demand(spark, servings_panel_of(spark, source_dir))
+    panel = servings_panel_of(spark, source_dir)
+    return demand.linear_share_demand(spark, panel, demand.brand_month_summary(panel).persist())
 
 
 # ---- price co-movement network ----------------------------------------------

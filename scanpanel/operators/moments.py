@@ -66,16 +66,28 @@ def complete_rows(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df if cond is None else df.where(cond)
 
 
-def moment_columns(columns: Sequence[str]) -> list[Column]:
-    """Aggregate expressions of the summary, for use in agg()."""
-    exprs = [F.count(F.lit(1)).alias("_n")]
-    exprs += [F.avg(c).alias(f"_m{i}") for i, c in enumerate(columns)]
+def moment_columns(columns: Sequence[str], where: Column | None = None) -> list[Column]:
+    """Aggregate expressions of the summary, for use in agg().
+
+    With ``where`` only the rows meeting it count, so one pass can also
+    compute other aggregates over a different set of rows.
+    """
+    pick = (lambda c: F.col(c)) if where is None else (lambda c: F.when(where, F.col(c)))
+    exprs = [F.count(F.lit(1) if where is None else F.when(where, F.lit(1))).alias("_n")]
+    exprs += [F.avg(pick(c)).alias(f"_m{i}") for i, c in enumerate(columns)]
     for i, a in enumerate(columns):
         for j in range(i, len(columns)):
-            exprs.append(F.covar_pop(a, columns[j]).alias(f"_c{i}_{j}"))
+            exprs.append(F.covar_pop(pick(a), pick(columns[j])).alias(f"_c{i}_{j}"))
     return exprs
 
 
+def all_present(columns: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for c in columns:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), complete: bool = True) -> DataFrame:
     """One row per group: _n, _m<i> and _c<i>_<j> (population covariance, i <= j)."""
     src = complete_rows(df, columns) if complete else df

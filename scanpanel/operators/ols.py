@@ -23,7 +23,9 @@ from pyspark.sql import functions as F
 
 from scanpanel.functions.scalar import linear_predictor
 from scanpanel.operators.frames import typed_frame
-from scanpanel.operators.moments import Moments, collect_moments, moments, moments_from_row
+from scanpanel.operators.moments import (
+    Moments, all_present, collect_moments, moment_columns, moments, moments_from_row,
+)
 
 INTERCEPT = "(Intercept)"
 
@@ -143,6 +145,65 @@ def fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-7) -> OlsFit:
     return fit_from_moments(collect_moments(df, cols), y, xs, tol)
 
 
+@dataclass
+class StandardizedFit:
+    """OLS on z-scored columns: the model in z units and each column's mean and deviation."""
+
+    model: OlsFit
+    mean: dict[str, float | None]
+    sd: dict[str, float | None]
+    live: list[str]
+
+    def z(self, name: str):
+        m, s = self.mean.get(name), self.sd.get(name)
+        if m is None or not s:
+            return F.lit(None).cast("double")
+        return (F.col(name) - F.lit(m)) / F.lit(s)
+
+    def predictor(self):
+        expr = F.lit(self.model.intercept if self.model.intercept is not None else 0.0)
+        for x in self.live:
+            b = self.model.estimate.get(x)
+            if b is not None:
+                expr = expr + self.z(x) * F.lit(b)
+        return expr
+
+
+def standardized_fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-7) -> StandardizedFit:
+    """OLS with intercept of z(y) on z(xs), each column z-scored over its own non-null values.
+
+    One aggregate pass gives every column's mean and sample deviation and the
+    moments of the complete rows; z-scoring is linear, so the z-space
+    moments follow without touching the rows again.  A constant column has
+    no z-score: it gets a NULL estimate and does not restrict the rows.
+    """
+    cols = [y, *xs]
+    spread = [F.avg(c).alias(f"_a{i}") for i, c in enumerate(cols)] + \
+             [F.stddev_samp(c).alias(f"_s{i}") for i, c in enumerate(cols)]
+    row = df.agg(*spread, *moment_columns(cols, where=all_present(cols))).first()
+    mean = {c: row[f"_a{i}"] for i, c in enumerate(cols)}
+    sd = {c: row[f"_s{i}"] for i, c in enumerate(cols)}
+    live = [x for x in xs if sd[x] is not None and sd[x] > 0]
+    if sd[y] is None or not sd[y] > 0:
+        return StandardizedFit(OlsFit([INTERCEPT, *xs], {t: None for t in [INTERCEPT, *xs]}), mean, sd, live)
+    used = [y, *live]
+    if len(live) == len(xs):
+        m = moments_from_row(row, cols)
+    else:
+        # A constant column changed the complete rows: one more pass over the live columns.
+        m = moments_from_row(df.agg(*moment_columns(used, where=all_present(used))).first(), used)
+    idx = [cols.index(c) if len(live) == len(xs) else used.index(c) for c in used]
+    mu = np.array([mean[c] for c in used])
+    sds = np.array([sd[c] for c in used])
+    zm = Moments(used, m.n, (m.mean[idx] - mu) / sds, m.cross[np.ix_(idx, idx)] / np.outer(sds, sds))
+    model = fit_from_moments(zm, y, live, tol)
+    for x in xs:
+        model.estimate.setdefault(x, None)
+        model.std_error.setdefault(x, None)
+    model.terms = [INTERCEPT, *xs]
+    return StandardizedFit(model, mean, sd, live)
+
+
 def fitted(df: DataFrame, model: OlsFit, name: str = "fitted") -> DataFrame:
     return df.withColumn(name, model.predictor())
 

@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 
 from scanpanel.functions.scalar import null_if_any, safe_div, safe_log, sum_of
 from scanpanel.operators import ols
-from scanpanel.operators.tables import attach_scalar, first_per_key, share_of_total, standardize
+from scanpanel.operators.moments import all_present
+from scanpanel.operators.tables import attach_scalar, share_of_total
 from scanpanel.sources.scans import PROCESS_FLAGS
 from scanpanel.plans.panel import over_panel
 
@@ -50,11 +51,27 @@ def with_ingredient_cost(df: DataFrame) -> DataFrame:
     return df.withColumn("ingred_g_price", sum_of(INGREDIENT_COSTS))
 
 
-def instrument_table(panel: DataFrame, segment: int = 0) -> DataFrame:
-    """Adult brand-months: mean serving price and the means of the six cost instruments."""
-    rows = with_ingredient_cost(adult_rows(panel, segment))
-    return rows.groupBy("month", "brandname").agg(
-        F.avg("price").alias("price_mon"), *[F.avg(c).alias(c) for c in INSTRUMENTS])
+def brand_month_summary(panel: DataFrame) -> DataFrame:
+    """Everything the demand path needs from the panel, in one aggregate.
+
+    One row per (month, brandname, kids): servings sum and count, the mean
+    price and cost instruments, the age9 sum and count, and the process
+    flags of the group's first row by (store, upc).  Its size is months x
+    brands x segments whatever the number of stores and rows, so the later
+    stages and fits run on it instead of rescanning the panel.
+    """
+    rows = with_ingredient_cost(panel)
+    first = F.min(F.struct(F.col("store").alias("_s"), F.col("upc").alias("_u"),
+                           *[F.col(f).alias(f) for f in PROCESS_FLAGS])).alias("_first")
+    return rows.groupBy("month", "brandname", "kids").agg(
+        F.sum("quant").alias("q_sum"), F.count("quant").alias("q_n"),
+        F.avg("price").alias("price_mon"), *[F.avg(c).alias(c) for c in INSTRUMENTS],
+        F.sum("age9").alias("age_sum"), F.count("age9").alias("age_n"), first)
+
+
+def instrument_table(summary: DataFrame, segment: int = 0) -> DataFrame:
+    """Segment brand-months: mean serving price and the means of the six cost instruments."""
+    return summary.where(F.col("kids") == segment).select("month", "brandname", "price_mon", *INSTRUMENTS)
 
 
 def first_stage_model(instruments: DataFrame) -> ols.OlsFit:
@@ -78,44 +95,40 @@ def first_stage_standardized(panel: DataFrame, segment: int = 0) -> DataFrame:
 
     Price and the six draft instruments are z-scored over the segment's
     non-null values, then z-price is regressed on the z-instruments over the
-    complete rows.  Returns one row per row used in the fit.
+    complete rows.  Returns one row per row used in the fit.  The fit needs
+    one aggregate pass over the rows, the output a second.
     """
     rows = with_ingredient_cost(adult_rows(panel, segment)) \
         .select("store", "month", "upc", "brandname", "price", *DRAFT_INSTRUMENTS)
-    z = standardize(rows, ["price", *DRAFT_INSTRUMENTS], suffix="_z")
-    zx = [f"{c}_z" for c in DRAFT_INSTRUMENTS]
-    used = z.where(F.col("price_z").isNotNull())
-    for c in zx:
-        used = used.where(F.col(c).isNotNull())
-    model = ols.fit(used, "price_z", zx)
-    return used.select("store", "month", "upc", "brandname", F.col("price_z").alias("z_price"),
-                       model.predictor().alias("price_hat"))
+    fit = ols.standardized_fit(rows, "price", DRAFT_INSTRUMENTS)
+    used = rows.where(all_present(["price", *fit.live]))
+    return used.select("store", "month", "upc", "brandname", fit.z("price").alias("z_price"),
+                       fit.predictor().alias("price_hat"))
 
 
-def outside_share(panel: DataFrame, segment: int = 0) -> DataFrame:
+def outside_share(summary: DataFrame, segment: int = 0) -> DataFrame:
     """Outside-good share per month: (1 - mean age9) - segment servings / all servings.
 
     The age9 mean is one number over all panel rows.  The value may be 0 or
     negative; it is not clipped.
     """
-    m = panel.agg(F.avg("age9").alias("_m"))
-    monthly = panel.groupBy("month").agg(
-        F.coalesce(F.sum(F.when(F.col("kids") == segment, F.col("quant"))), F.lit(0.0)).alias("_adult"),
-        F.sum("quant").alias("_all"))
+    m = summary.agg((F.sum("age_sum") / F.sum("age_n")).alias("_m"))
+    monthly = summary.groupBy("month").agg(
+        F.coalesce(F.sum(F.when(F.col("kids") == segment, F.col("q_sum"))), F.lit(0.0)).alias("_adult"),
+        F.sum("q_sum").alias("_all"))
     return attach_scalar(monthly, m).select(
         "month", ((F.lit(1.0) - F.col("_m")) - safe_div(F.col("_adult"), F.col("_all"))).alias("out_good_share"))
 
 
-def brand_shares(panel: DataFrame, segment: int = 0) -> DataFrame:
+def brand_shares(summary: DataFrame, segment: int = 0) -> DataFrame:
     """Each brand's share of the segment's servings in each month."""
-    rows = adult_rows(panel, segment).where(F.col("quant").isNotNull())
-    sums = rows.groupBy("month", "brandname").agg(F.sum("quant").alias("_q"))
-    return share_of_total(sums, "_q", ["month"], "market_share").select("month", "brandname", "market_share")
+    sums = summary.where((F.col("kids") == segment) & (F.col("q_n") > 0)).select("month", "brandname", "q_sum")
+    return share_of_total(sums, "q_sum", ["month"], "market_share").select("month", "brandname", "market_share")
 
 
-def logit_utility(panel: DataFrame, segment: int = 0) -> DataFrame:
+def logit_utility(summary: DataFrame, segment: int = 0) -> DataFrame:
     """Shares rescaled to the whole market and the logit mean utility against the outside good."""
-    shares = brand_shares(panel, segment).join(outside_share(panel, segment), "month", "left")
+    shares = brand_shares(summary, segment).join(outside_share(summary, segment), "month", "left")
     s = F.col("market_share") * (F.lit(1.0) - F.col("out_good_share"))
     return shares.select(
         "month", "brandname", s.alias("market_share"), "out_good_share",
@@ -123,17 +136,17 @@ def logit_utility(panel: DataFrame, segment: int = 0) -> DataFrame:
         .withColumn("diff_share", F.col("ln_s") - F.col("ln_s0"))
 
 
-def process_flags(panel: DataFrame) -> DataFrame:
-    """Process flags of each brand-month, from its first row by (store, upc)."""
-    return first_per_key(panel, ["month", "brandname"], ["store", "upc"], PROCESS_FLAGS)
+def process_flags(summary: DataFrame) -> DataFrame:
+    """Process flags of each brand-month, from its first panel row by (store, upc)."""
+    first = summary.groupBy("month", "brandname").agg(F.min("_first").alias("_first"))
+    return first.select("month", "brandname", *[F.col("_first")[f].alias(f) for f in PROCESS_FLAGS])
 
 
-def demand_table(panel: DataFrame, segment: int = 0, first_stage: DataFrame | None = None) -> DataFrame:
-    """One regression row per adult brand-month: flags, utility, fitted and observed price."""
-    utility = logit_utility(panel, segment)
-    stage1 = first_stage if first_stage is not None else first_stage_price(instrument_table(panel, segment))
-    flags = process_flags(adult_rows(panel, segment))
-    return (utility.join(flags, ["month", "brandname"], "left")
+def demand_table(summary: DataFrame, segment: int = 0, first_stage: DataFrame | None = None) -> DataFrame:
+    """One regression row per segment brand-month: flags, utility, fitted and observed price."""
+    utility = logit_utility(summary, segment)
+    stage1 = first_stage if first_stage is not None else first_stage_price(instrument_table(summary, segment))
+    return (utility.join(process_flags(summary), ["month", "brandname"], "left")
             .join(stage1.select("month", "brandname", "price_hat", "price_mon"), ["month", "brandname"], "left")
             .select("month", "brandname", *PROCESS_FLAGS, "market_share", "diff_share", "price_hat", "price_mon"))
 
@@ -151,6 +164,11 @@ def logit_demand(spark: SparkSession, table: DataFrame) -> DataFrame:
     return spark.createDataFrame(rows, "term string, estimate double, std_error double, t_value double, n bigint")
 
 
+def alpha_of(model: ols.OlsFit) -> float | None:
+    price = model.estimate.get("price_hat")
+    return -price if price is not None else None
+
+
 def price_elasticities(table: DataFrame, alpha: float | None) -> DataFrame:
     """Own and cross price elasticity of every brand-month; p is the observed mean price."""
     a = F.lit(alpha).cast("double")
@@ -169,7 +187,11 @@ def elasticity_summary(elasticities: DataFrame) -> DataFrame:
 
 
 def elasticity_rankings(summary: DataFrame) -> DataFrame:
-    """Rank brands by own (largest first), cross (smallest first) and ratio (largest first)."""
+    """Rank brands by own (largest first), cross (smallest first) and ratio (largest first).
+
+    The input has one row per brand, so the unpartitioned ranking windows
+    see a table whose size is the number of brands.
+    """
     def rank(order):
         return F.row_number().over(Window.orderBy(order, F.asc("brandname")))
     return summary.select(
@@ -179,28 +201,18 @@ def elasticity_rankings(summary: DataFrame) -> DataFrame:
         rank(F.desc_nulls_last("own_cross_ratio")).alias("ratio_rank"))
 
 
-def linear_share_demand(spark: SparkSession, panel: DataFrame, segment: int = 0) -> DataFrame:
+def linear_share_demand(spark: SparkSession, panel: DataFrame, summary: DataFrame, segment: int = 0) -> DataFrame:
     """Draft variant: z-scored share on z-scored flags and the averaged draft fitted price.
 
     Constant regressors (no spread after z-scoring) and later collinear ones
     get NULL estimates.  The price estimate is reported as is, not negated.
     """
-    shares = brand_shares(panel, segment)
     draft = first_stage_standardized(panel, segment).groupBy("month", "brandname") \
         .agg(F.avg("price_hat").alias("price_hat"))
-    flags = process_flags(adult_rows(panel, segment))
-    rows = shares.join(flags, ["month", "brandname"], "left").join(draft, ["month", "brandname"], "left")
-    cols = ["market_share", *DEMAND_REGRESSORS]
-    z = standardize(rows, cols, suffix="_z")
-    spread = rows.agg(*[F.stddev_samp(c).alias(c) for c in cols]).first().asDict()
-    live = [c for c in DEMAND_REGRESSORS if spread[c] is not None and spread[c] > 0]
-    if spread["market_share"] is None or spread["market_share"] <= 0:
-        model = ols.OlsFit([ols.INTERCEPT, *DEMAND_REGRESSORS], {t: None for t in [ols.INTERCEPT, *DEMAND_REGRESSORS]})
-    else:
-        model = ols.fit(z, "market_share_z", [f"{c}_z" for c in live])
-    out = [(ols.INTERCEPT, model.estimate.get(ols.INTERCEPT), int(model.n))]
-    for c in DEMAND_REGRESSORS:
-        out.append((c, model.estimate.get(f"{c}_z"), int(model.n)))
+    rows = brand_shares(summary, segment).join(process_flags(summary), ["month", "brandname"], "left") \
+        .join(draft, ["month", "brandname"], "left")
+    fit = ols.standardized_fit(rows, "market_share", DEMAND_REGRESSORS)
+    out = [(t, fit.model.estimate.get(t), int(fit.model.n)) for t in [ols.INTERCEPT, *DEMAND_REGRESSORS]]
     return spark.createDataFrame(out, "term string, estimate double, n bigint")
 
 

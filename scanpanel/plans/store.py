@@ -39,9 +39,25 @@ QUARANTINE_SCHEMA = T.StructType([
 class PanelStore:
     """Paths and read/write steps of one stored panel."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, files_per_month: int | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
+        if files_per_month is None:
+            parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+            files_per_month = max(1, parts // 8)
+        self.files_per_month = files_per_month
+
+    def _by_month(self, df: DataFrame) -> DataFrame:
+        """Cluster rows by month before a month-partitioned write.
+
+        Without it every task writes a file into every month.  Each month is
+        spread over ``files_per_month`` hash buckets of the row key, so a
+        large month still splits across tasks.
+        """
+        if self.files_per_month <= 1:
+            return df.repartition("month")
+        bucket = F.pmod(F.xxhash64("store", "upc"), F.lit(self.files_per_month))
+        return df.repartition(F.col("month"), bucket)
 
     @property
     def panel_path(self) -> str:
@@ -74,14 +90,15 @@ class PanelStore:
             .partitionBy("load_id").parquet(self.quarantine_path)
 
     def write_full(self, current: DataFrame) -> None:
-        current.select(*SCAN_SCHEMA.names).write.mode("overwrite").partitionBy("month").parquet(self.panel_path)
+        self._by_month(current.select(*SCAN_SCHEMA.names)).write.mode("overwrite") \
+            .partitionBy("month").parquet(self.panel_path)
 
     def replace_months(self, rows: DataFrame) -> None:
         """Replace the month partitions present in rows, through a staging folder."""
         staging = self.staging_path()
         rows.select(*SCAN_SCHEMA.names).write.mode("overwrite").parquet(staging)
         staged = self.spark.read.schema(SCAN_SCHEMA).parquet(staging).select(*SCAN_SCHEMA.names)
-        staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        self._by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("month").parquet(self.panel_path)
 
     def exists(self) -> bool:
