@@ -15,13 +15,23 @@ def _moments(data: np.ndarray, names):
     return Moments(list(names), len(data), mu, c)
 
 
+def _panel(spark, rows, schema):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame(rows, schema)
+    needed = ["store", "upc", "price", *demand.INGREDIENT_COSTS, *demand.INSTRUMENTS[1:], *demand.PROCESS_FLAGS]
+    for c in needed:
+        if c not in df.columns:
+            df = df.withColumn(c, F.lit(None).cast("string" if c == "upc" else "double"))
+    return df
+
+
 def test_logit_fixture(spark):
-    panel = spark.createDataFrame([("A", 0, 45.0, 0.2), ("B", 0, 15.0, 0.2), ("K", 1, 40.0, 0.2)],
-                                  "brandname string, kids int, quant double, age9 double") \
-        .selectExpr("1 AS month", "*")
-    s0 = demand.outside_share(panel).collect()
+    panel = _panel(spark, [(1, "A", 0, 45.0, 0.2), (1, "B", 0, 15.0, 0.2), (1, "K", 1, 40.0, 0.2)],
+                   "month int, brandname string, kids int, quant double, age9 double")
+    summary = demand.brand_month_summary(panel)
+    s0 = demand.outside_share(summary).collect()
     assert len(s0) == 1 and abs(s0[0].out_good_share - 0.2) < 1e-12
-    got = {r.brandname: r for r in demand.logit_utility(panel).collect()}
+    got = {r.brandname: r for r in demand.logit_utility(summary).collect()}
     assert abs(got["A"].market_share - 0.6) < 1e-12 and abs(got["B"].market_share - 0.2) < 1e-12
     assert abs(got["A"].diff_share - math.log(3)) < 1e-12 and abs(got["B"].diff_share) < 1e-12
 
