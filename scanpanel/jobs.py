@@ -159,26 +159,32 @@ def firm_price_panel(spark: SparkSession, source_dir: str) -> DataFrame:
 def _factor_inputs(spark: SparkSession, source_dir: str):
     # The month x firm table is tiny and feeds every later stage: keep it.
     fpp = network.firm_price_panel(servings_panel_of(spark, source_dir)).persist()
-    return fpp, network.factor_loadings(fpp)
+    firms = network.firm_list(fpp)
+    return fpp, network.factor_loadings(fpp, firms=firms).persist(), firms
 
 
 def market_factor(spark: SparkSession, source_dir: str) -> DataFrame:
-    fpp, loadings = _factor_inputs(spark, source_dir)
+    fpp, loadings, _ = _factor_inputs(spark, source_dir)
     return network.market_factor(fpp, loadings=loadings)
 
 
 def market_factor_loadings(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, loadings = _factor_inputs(spark, source_dir)
+    _, loadings, _ = _factor_inputs(spark, source_dir)
     return loadings.select("manufacturername", "loading", "explained")
 
 
+def _residuals(spark: SparkSession, source_dir: str):
+    fpp, loadings, firms = _factor_inputs(spark, source_dir)
+    return network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings)), firms
+
+
 def factor_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
-    fpp, loadings = _factor_inputs(spark, source_dir)
-    return network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings))
+    return _residuals(spark, source_dir)[0]
 
 
 def residual_covariance(spark: SparkSession, source_dir: str) -> DataFrame:
-    return network.residual_covariance(factor_residuals(spark, source_dir))
+    residuals, firms = _residuals(spark, source_dir)
+    return network.residual_covariance(residuals, firms=firms)
 
 
 def sparse_covariance(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
@@ -186,7 +192,8 @@ def sparse_covariance(spark: SparkSession, source_dir: str, rho: float = network
 
 
 def competition_network(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
-    return network.competition_edges(sparse_covariance(spark, source_dir, rho))
+    # The k x k result feeds both the peak and the edges: solve it once.
+    return network.competition_edges(sparse_covariance(spark, source_dir, rho).persist())
 
 
 def competition_vertices(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
@@ -199,10 +206,11 @@ def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFra
     panel = servings_panel_of(spark, source_dir).join(roster, "store", "inner")
     by = ["zone"]
     fpp = network.firm_price_panel(panel, by).persist()
-    loadings = network.factor_loadings(fpp, by)
+    firms = network.firm_list(fpp)
+    loadings = network.factor_loadings(fpp, by, firms=firms).persist()
     scores = network.market_factor(fpp, by, loadings=loadings)
     residuals = network.factor_residuals(fpp, by, scores=scores)
-    return network.residual_covariance(residuals, by, min_months=3)
+    return network.residual_covariance(residuals, by, firms=firms, min_months=3)
 
 
 # ---- sales-driver selection ---------------------------------------------------
@@ -224,9 +232,10 @@ def nutrient_lasso_cv(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def nutrient_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
-    rows = _nutrient_rows(spark, source_dir)
-    s = selection.best_fraction(selection.lasso_cv(rows))
-    return selection.nutrient_drivers(spark, selection.fit_path(rows), s)
+    # One pass: the per-fold summaries give both the folds' errors and the full-data path.
+    folds = selection.fold_moments(_nutrient_rows(spark, source_dir)).persist()
+    s = selection.best_fraction(selection.cv_from_folds(folds))
+    return selection.nutrient_drivers(spark, selection.path_from_folds(folds), s)
 
 
 def numeric_gram_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -88,13 +88,96 @@ def all_present(columns: Sequence[str]) -> Column:
     return cond
 
 
+# Above this many columns the summary is built from per-task NumPy partials:
+# one Spark aggregate with p (p + 1) / 2 covariance states generates code
+# that costs more to compile than the data cost to read.
+WIDE_MOMENTS = 4
+
+
 def moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), complete: bool = True) -> DataFrame:
-    """One row per group: _n, _m<i> and _c<i>_<j> (population covariance, i <= j)."""
+    """One row per group: _n, _m<i> and _c<i>_<j> (population covariance, i <= j).
+
+    ``complete`` keeps only rows with every column present; otherwise each
+    covariance uses the rows where both of its columns are present (Spark
+    aggregates only).
+    """
+    if complete and len(columns) > WIDE_MOMENTS:
+        return arrow_moments(df, columns, by)
     src = complete_rows(df, columns) if complete else df
     grouped = src.groupBy(*by) if by else src.groupBy()
     return grouped.agg(*moment_columns(columns))
 
 
+def _chan(a: tuple, b: tuple) -> tuple:
+    n1, m1, c1 = a
+    n2, m2, c2 = b
+    n = n1 + n2
+    if n1 == 0:
+        return b
+    if n2 == 0:
+        return a
+    d = m2 - m1
+    return n, m1 + d * (n2 / n), c1 + c2 + np.outer(d, d) * (n1 * n2 / n)
+
+
+def arrow_moments(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """The moment summary of complete rows from per-task NumPy partials.
+
+    Each task reduces its Arrow batches to (n, means, centred cross-products)
+    per group; a grouped stage merges the partials of each group pairwise, so
+    the shuffle carries one small row per task and group.
+    """
+    cols = list(columns)
+    keys = list(by)
+    p = len(cols)
+    src = complete_rows(df, cols).select(*keys, *[F.col(c).cast("double").alias(f"_x{i}") for i, c in enumerate(cols)])
+    if not keys:
+        src = src.withColumn("_g", F.lit(0))
+        keys_run = ["_g"]
+    else:
+        keys_run = keys
+    key_fields = [f for f in src.schema.fields if f.name in keys_run]
+    key_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in key_fields)
+    xs = [f"_x{i}" for i in range(p)]
+    partial_ddl = f"{key_ddl}, _n bigint, _mean array<double>, _cross array<double>"
+
+    def partial(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            for key, g in pdf.groupby(keys_run, sort=False, dropna=False):
+                x = g[xs].to_numpy(dtype=float)
+                mean = x.mean(axis=0)
+                d = x - mean
+                part = (len(x), mean, d.T @ d)
+                k = key if isinstance(key, tuple) else (key,)
+                acc[k] = _chan(acc[k], part) if k in acc else part
+        out = [{**dict(zip(keys_run, k)), "_n": int(n), "_mean": m.tolist(), "_cross": c.ravel().tolist()}
+               for k, (n, m, c) in acc.items()]
+        yield pd.DataFrame(out, columns=[*keys_run, "_n", "_mean", "_cross"])
+
+    names = ["_n"] + [f"_m{i}" for i in range(p)] + [f"_c{i}_{j}" for i in range(p) for j in range(i, p)]
+    out_ddl = ", ".join([key_ddl, "_n bigint"] + [f"{n} double" for n in names[1:]])
+
+    def merge(pdf: pd.DataFrame) -> pd.DataFrame:
+        total = (0, np.zeros(p), np.zeros((p, p)))
+        for n, m, c in zip(pdf["_n"], pdf["_mean"], pdf["_cross"]):
+            total = _chan(total, (int(n), np.asarray(m, float), np.asarray(c, float).reshape(p, p)))
+        n, m, c = total
+        row = {k: pdf[k].iloc[0] for k in keys_run}
+        row["_n"] = int(n)
+        for i in range(p):
+            row[f"_m{i}"] = float(m[i]) if n else None
+            for j in range(i, p):
+                row[f"_c{i}_{j}"] = float(c[i, j] / n) if n else None
+        return pd.DataFrame([row], columns=[*keys_run, *names])
+
+    parts = src.mapInPandas(partial, partial_ddl)
+    merged = parts.groupBy(*keys_run).applyInPandas(merge, out_ddl)
+    return merged.drop("_g") if not keys else merged
+
+
 def moments_from_row(row: Row | dict | pd.Series, columns: Sequence[str]) -> Moments:
     """Turn one summary row into NumPy arrays."""
     get = (lambda k: row[k])

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -225,15 +226,18 @@ def kernel_density(values: DataFrame, label: str = "label", value: str = "value"
     by at most range / bins, far below the bandwidth.
     """
     rows = values.where(F.col(value).isNotNull()).select(F.col(label).alias("label"), F.col(value).alias("v"))
-    rng = rows.agg(F.min("v").alias("lo"), F.max("v").alias("hi"))
+    # Both passes read the narrow (label, value) rows; keep them rather than rebuild them.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     stats = rows.groupBy("label").agg(
         F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
-        F.percentile_approx("v", [0.25, 0.75], 100_000).alias("q"))
+        F.percentile_approx("v", [0.25, 0.75], 100_000).alias("q"),
+        F.min("v").alias("lo"), F.max("v").alias("hi")).persist()
+    rng = stats.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
     width = F.greatest((F.col("hi") - F.col("lo")) / F.lit(float(bins)), F.lit(1e-300))
     idx = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1)).cast("int")
     binned = attach_scalar(rows, rng).withColumn("bin", idx) \
         .groupBy("label", "bin").agg(F.count(F.lit(1)).alias("w"), F.avg("v").alias("c"))
-    grouped = attach_scalar(binned.join(stats, "label"), rng)
+    grouped = attach_scalar(binned.join(stats.select("label", "n", "sd", "q"), "label"), rng)
 
     def density(pdf: pd.DataFrame) -> pd.DataFrame:
         lo, hi = float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0])

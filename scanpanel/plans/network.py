@@ -73,7 +73,8 @@ def _firm_moments(long: DataFrame, value: str, firms: list[str], by: Sequence[st
     return moments(_wide(long, value, firms, by), cols, by=by, complete=False)
 
 
-def _firm_list(fpp: DataFrame) -> list[str]:
+def firm_list(fpp: DataFrame) -> list[str]:
+    """The firms of the panel, sorted; their number is bounded and checked."""
     return distinct_sorted(fpp, FIRM, max_values=MAX_FIRMS)
 
 
@@ -84,7 +85,7 @@ def factor_loadings(fpp: DataFrame, by: Sequence[str] = (), firms: list[str] | N
     mean is the firm's mean price over those months and explained the
     leading eigenvalue over the trace.
     """
-    firms = firms or _firm_list(fpp)
+    firms = firms or firm_list(fpp)
     kept = complete_months(fpp, by)
     summary = _firm_moments(kept, "price", firms, by)
     cols = [f"_f{i}" for i in range(len(firms))]
@@ -134,7 +135,7 @@ def factor_residuals(fpp: DataFrame, by: Sequence[str] = (), scores: DataFrame |
 def residual_covariance(residuals: DataFrame, by: Sequence[str] = (), firms: list[str] | None = None,
                         min_months: int = 1) -> DataFrame:
     """Sample covariance of the residuals for every ordered firm pair, per market."""
-    firms = firms or _firm_list(residuals)
+    firms = firms or firm_list(residuals)
     cols = [f"_f{i}" for i in range(len(firms))]
     summary = _firm_moments(residuals, "residual", firms, by)
     keys = list(by)

@@ -69,20 +69,18 @@ def store_delivery_gaps(roster: DataFrame, scans: DataFrame, current: DataFrame)
 
 
 def numeric_column_profile(scans: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Count, mean, sample deviation, minimum and maximum of every numeric column, one pass."""
-    cols = list(columns) if columns is not None else numeric_columns(scans)
-    aggs = []
-    for i, c in enumerate(cols):
-        x = F.col(c).cast("double")
-        aggs += [F.count(x).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
-    one = scans.agg(*aggs)
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"n{i}").alias("n"),
-                              F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("sd"),
-                              F.col(f"lo{i}").alias("min"), F.col(f"hi{i}").alias("max"))
-                     for i, c in enumerate(cols)])
-    return one.select(F.inline(rows))
+    """Count, mean, sample deviation, minimum and maximum of every numeric column, one pass.
 
+    Columns are unpivoted to (column_name, value) inside the scan's stage, so
+    the aggregate is five functions keyed by column name rather than five per
+    column; each task ships one partial row per column.
+    """
+    cols = list(columns) if columns is not None else numeric_columns(scans)
+    long = scans.select(*[F.col(c).cast("double").alias(c) for c in cols]) \
+        .unpivot([], cols, "column_name", "x")
+    return long.groupBy("column_name").agg(
+        F.count("x").alias("n"), F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"),
+        F.min("x").alias("min"), F.max("x").alias("max"))
 
 
 LATE_DELIVERY_REPORT_SQL = """

@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from scanpanel.operators.frames import typed_frame
 from scanpanel.operators.lars import INTERCEPT, LassoPath, heldout_sse, lasso_path
 from scanpanel.operators.moments import collect_moments, complete_rows, cross_products, moments, moments_from_row
 from scanpanel.operators.tables import numeric_columns
@@ -60,19 +61,27 @@ def fold_of(key: Sequence[str], folds: int = FOLDS, seed: int = FOLD_SEED):
     return F.pmod(F.xxhash64(*[F.col(k) for k in key], F.lit(seed)), F.lit(folds)).cast("int")
 
 
-def lasso_cv(rows: DataFrame, target: str = TARGET, features: Sequence[str] = NUTRIENTS,
-             folds: int = FOLDS, fractions: int = FRACTIONS, key: Sequence[str] = ROW_KEY,
-             seed: int = FOLD_SEED) -> DataFrame:
-    """Cross-validated mean squared error at equally spaced fractions in [0, 1].
+def fold_moments(rows: DataFrame, target: str = TARGET, features: Sequence[str] = NUTRIENTS,
+                 folds: int = FOLDS, key: Sequence[str] = ROW_KEY, seed: int = FOLD_SEED) -> DataFrame:
+    """Moment summary of each fold (one row per fold), from one aggregate over the rows."""
+    return moments(rows.withColumn("_fold", fold_of(key, folds, seed)), [target, *features], by=["_fold"])
 
-    cv is the mean over folds of the held-out MSE, cv_error the standard
-    error sqrt(var / K) of the fold errors; best marks the smallest cv
-    (smallest fraction on ties).  Each fold's fraction refers to its own
-    training fit's final L1 norm.
-    """
+
+def path_from_folds(folds: DataFrame, target: str = TARGET, features: Sequence[str] = NUTRIENTS) -> LassoPath:
+    """The full-data path: the fold summaries pooled (K rows reach the driver)."""
+    cols = [target, *features]
+    total = None
+    for r in folds.collect():
+        m = moments_from_row(r, cols)
+        total = m if total is None else total.combine(m)
+    return lasso_path(total, target, list(features))
+
+
+def cv_from_folds(per_fold: DataFrame, target: str = TARGET, features: Sequence[str] = NUTRIENTS,
+                  folds: int = FOLDS, fractions: int = FRACTIONS) -> DataFrame:
+    """Cross-validated error curve from the fold summaries; the folds are solved in parallel."""
     cols = [target, *features]
     feats = list(features)
-    per_fold = moments(rows.withColumn("_fold", fold_of(key, folds, seed)), cols, by=["_fold"])
     # Every held-out fold needs the other folds' summaries: K copies of K rows.
     held = per_fold.withColumn("_held", F.explode(F.sequence(F.lit(0), F.lit(folds - 1))))
     grid = np.linspace(0.0, 1.0, fractions)
@@ -81,7 +90,7 @@ def lasso_cv(rows: DataFrame, target: str = TARGET, features: Sequence[str] = NU
         k = int(pdf["_held"].iloc[0])
         parts = {int(r["_fold"]): moments_from_row(r, cols) for _, r in pdf.iterrows()}
         if k not in parts:
-            return pd.DataFrame({"_held": [], "fraction": [], "mse": []})
+            return typed_frame([], "_held int, fraction double, mse double")
         train = None
         for f, m in parts.items():
             if f != k:
@@ -92,7 +101,7 @@ def lasso_cv(rows: DataFrame, target: str = TARGET, features: Sequence[str] = NU
         for s in grid:
             b0, beta = path.at_fraction(float(s))
             mse.append(heldout_sse(test, target, feats, b0, beta) / max(test.n, 1))
-        return pd.DataFrame({"_held": k, "fraction": grid, "mse": mse})
+        return pd.DataFrame({"_held": np.full(len(grid), k, dtype="int32"), "fraction": grid, "mse": mse})
 
     errors = held.groupBy("_held").applyInPandas(score, "_held int, fraction double, mse double")
     curve = errors.groupBy("fraction").agg(
@@ -101,6 +110,20 @@ def lasso_cv(rows: DataFrame, target: str = TARGET, features: Sequence[str] = NU
     return curve.withColumn("best", best).select("fraction", "cv", "cv_error", "best")
 
 
+def lasso_cv(rows: DataFrame, target: str = TARGET, features: Sequence[str] = NUTRIENTS,
+             folds: int = FOLDS, fractions: int = FRACTIONS, key: Sequence[str] = ROW_KEY,
+             seed: int = FOLD_SEED) -> DataFrame:
+    """Cross-validated mean squared error at equally spaced fractions in [0, 1].
+
+    cv is the mean over folds of the held-out MSE, cv_error the standard
+    error sqrt(var / K) of the fold errors; best marks the smallest cv
+    (smallest fraction on ties).  Each fold's fraction refers to its own
+    training fit's final L1 norm.
+    """
+    per_fold = fold_moments(rows, target, features, folds, key, seed)
+    return cv_from_folds(per_fold, target, features, folds, fractions)
+
+
 def best_fraction(cv: DataFrame) -> float:
     return float(cv.where(F.col("best")).select("fraction").first()[0])
 
