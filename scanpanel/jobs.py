@@ -18,6 +18,7 @@ from scanpanel.plans.panel import (
     servings_panel,
 )
 from scanpanel.plans.store import PanelStore, full_load, load_id_of, merge_delivery
+from scanpanel.operators.tables import broadcast_if_small
 from scanpanel.session import run_folder, ship_package
 from scanpanel.sources.csv_io import read_csv, write_csv
 from scanpanel.sources.scans import SCAN_SCHEMA, read_catalog, read_roster, read_scans, table_path
@@ -145,6 +146,24 @@ def elasticity_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.elasticity_rankings(elasticity_summary(spark, source_dir))
 
 
+def zoned_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The analysis panel with each store's pricing zone; stores missing from the roster drop out."""
+    roster = broadcast_if_small(read_roster(spark, source_dir).select("store", "zone"))
+    return servings_panel_of(spark, source_dir).join(roster, "store", "inner")
+
+
+def brand_price_elasticity_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The logit demand run separately in every pricing zone, as parallel markets.
+
+    Each zone gets its own first stage, outside share, utilities, second
+    stage and alpha; the result is one row per (zone, brand) with the
+    zone's alpha and the brand's mean elasticities there.
+    """
+    by = ["zone"]
+    summary = demand.brand_month_summary(zoned_panel(spark, source_dir), by).persist()
+    return demand.elasticities_by_market(demand.demand_table(summary, by=by), by)
+
+
 def linear_share_demand(spark: SparkSession, source_dir: str) -> DataFrame:
     panel = servings_panel_of(spark, source_dir)
     return demand.linear_share_demand(spark, panel, demand.brand_month_summary(panel).persist())
@@ -202,8 +221,7 @@ def competition_vertices(spark: SparkSession, source_dir: str, rho: float = netw
 
 def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:
     """The co-movement covariance run separately for every pricing zone, all zones at once."""
-    roster = read_roster(spark, source_dir).select("store", "zone")
-    panel = servings_panel_of(spark, source_dir).join(roster, "store", "inner")
+    panel = zoned_panel(spark, source_dir)
     by = ["zone"]
     fpp = network.firm_price_panel(panel, by).persist()
     firms = network.firm_list(fpp)

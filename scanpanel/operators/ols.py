@@ -243,6 +243,26 @@ def grouped_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], tol
     return summary.groupBy(*by).applyInPandas(solve, schema)
 
 
+def grouped_prediction(df: DataFrame, coefficients: DataFrame, xs: Sequence[str], by: Sequence[str],
+                       name: str = "fitted") -> DataFrame:
+    """df with each row's fitted value under its own group's model.
+
+    ``coefficients`` is the long output of ``grouped_fit``.  It is pivoted to
+    one row per group (a table the size of the group list) and joined on the
+    group keys.  Aliased terms contribute nothing; a group without a fit
+    gets NULL.
+    """
+    terms = [INTERCEPT, *xs]
+    wide = coefficients.groupBy(*by).pivot("term", terms).agg(F.first("estimate"))
+    wide = wide.select(*by, *[F.col(f"`{t}`").alias(f"_b{i}") for i, t in enumerate(terms)])
+    expr = F.col("_b0")
+    for i, x in enumerate(xs, start=1):
+        b = F.col(f"_b{i}")
+        expr = expr + F.when(b.isNull(), F.lit(0.0)).otherwise(b * F.col(x))
+    return df.join(wide, list(by), "left").withColumn(name, expr) \
+        .drop(*[f"_b{i}" for i in range(len(terms))])
+
+
 # ---- Student t tail --------------------------------------------------------
 
 def _betacf(a: float, b: float, x: float) -> float:

@@ -23,6 +23,8 @@ errors, not corrected for the generated regressor.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,27 +53,28 @@ def with_ingredient_cost(df: DataFrame) -> DataFrame:
     return df.withColumn("ingred_g_price", sum_of(INGREDIENT_COSTS))
 
 
-def brand_month_summary(panel: DataFrame) -> DataFrame:
+def brand_month_summary(panel: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Everything the demand path needs from the panel, in one aggregate.
 
     One row per (month, brandname, kids): servings sum and count, the mean
     price and cost instruments, the age9 sum and count, and the process
     flags of the group's first row by (store, upc).  Its size is months x
     brands x segments whatever the number of stores and rows, so the later
-    stages and fits run on it instead of rescanning the panel.
+    stages and fits run on it instead of rescanning the panel.  ``by`` names
+    market columns (a pricing zone, say) that split it into separate markets.
     """
     rows = with_ingredient_cost(panel)
     first = F.min(F.struct(F.col("store").alias("_s"), F.col("upc").alias("_u"),
                            *[F.col(f).alias(f) for f in PROCESS_FLAGS])).alias("_first")
-    return rows.groupBy("month", "brandname", "kids").agg(
+    return rows.groupBy(*by, "month", "brandname", "kids").agg(
         F.sum("quant").alias("q_sum"), F.count("quant").alias("q_n"),
         F.avg("price").alias("price_mon"), *[F.avg(c).alias(c) for c in INSTRUMENTS],
         F.sum("age9").alias("age_sum"), F.count("age9").alias("age_n"), first)
 
 
-def instrument_table(summary: DataFrame, segment: int = 0) -> DataFrame:
+def instrument_table(summary: DataFrame, segment: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Segment brand-months: mean serving price and the means of the six cost instruments."""
-    return summary.where(F.col("kids") == segment).select("month", "brandname", "price_mon", *INSTRUMENTS)
+    return summary.where(F.col("kids") == segment).select(*by, "month", "brandname", "price_mon", *INSTRUMENTS)
 
 
 def first_stage_model(instruments: DataFrame) -> ols.OlsFit:
@@ -86,6 +89,19 @@ def first_stage_price(instruments: DataFrame, model: ols.OlsFit | None = None) -
         .withColumn("residual", F.col("price_mon") - F.col("price_hat"))
 
 
+def grouped_first_stage_price(instruments: DataFrame, by: Sequence[str]) -> DataFrame:
+    """First stage fitted separately in every market of ``by``, all markets at once.
+
+    The coefficients of each market's fit are joined back to its rows; a row
+    missing any instrument, or in a market without a fit, gets a NULL price_hat.
+    """
+    coefficients = ols.grouped_fit(instruments, "price_mon", INSTRUMENTS, by)
+    hat = ols.grouped_prediction(instruments, coefficients, INSTRUMENTS, by, "price_hat")
+    return hat.select(*by, "month", "brandname", "price_mon",
+                      null_if_any(INSTRUMENTS, F.col("price_hat")).alias("price_hat")) \
+        .withColumn("residual", F.col("price_mon") - F.col("price_hat"))
+
+
 def first_stage_summary(spark: SparkSession, instruments: DataFrame) -> DataFrame:
     return ols.summary_frame(spark, first_stage_model(instruments))
 
@@ -106,49 +122,64 @@ def first_stage_standardized(panel: DataFrame, segment: int = 0) -> DataFrame:
                        fit.predictor().alias("price_hat"))
 
 
-def outside_share(summary: DataFrame, segment: int = 0) -> DataFrame:
+def outside_share(summary: DataFrame, segment: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Outside-good share per month: (1 - mean age9) - segment servings / all servings.
 
-    The age9 mean is one number over all panel rows.  The value may be 0 or
-    negative; it is not clipped.
+    The age9 mean is one number over all panel rows (of the market, with
+    ``by``).  The value may be 0 or negative; it is not clipped.
     """
-    m = summary.agg((F.sum("age_sum") / F.sum("age_n")).alias("_m"))
-    monthly = summary.groupBy("month").agg(
+    mean_age = (F.sum("age_sum") / F.sum("age_n")).alias("_m")
+    monthly = summary.groupBy(*by, "month").agg(
         F.coalesce(F.sum(F.when(F.col("kids") == segment, F.col("q_sum"))), F.lit(0.0)).alias("_adult"),
         F.sum("q_sum").alias("_all"))
-    return attach_scalar(monthly, m).select(
-        "month", ((F.lit(1.0) - F.col("_m")) - safe_div(F.col("_adult"), F.col("_all"))).alias("out_good_share"))
+    if by:
+        # One row per market: a table of the size of the market list.
+        with_m = monthly.join(summary.groupBy(*by).agg(mean_age), list(by), "left")
+    else:
+        with_m = attach_scalar(monthly, summary.agg(mean_age))
+    return with_m.select(
+        *by, "month",
+        ((F.lit(1.0) - F.col("_m")) - safe_div(F.col("_adult"), F.col("_all"))).alias("out_good_share"))
 
 
-def brand_shares(summary: DataFrame, segment: int = 0) -> DataFrame:
+def brand_shares(summary: DataFrame, segment: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Each brand's share of the segment's servings in each month."""
-    sums = summary.where((F.col("kids") == segment) & (F.col("q_n") > 0)).select("month", "brandname", "q_sum")
-    return share_of_total(sums, "q_sum", ["month"], "market_share").select("month", "brandname", "market_share")
+    sums = summary.where((F.col("kids") == segment) & (F.col("q_n") > 0)) \
+        .select(*by, "month", "brandname", "q_sum")
+    return share_of_total(sums, "q_sum", [*by, "month"], "market_share") \
+        .select(*by, "month", "brandname", "market_share")
 
 
-def logit_utility(summary: DataFrame, segment: int = 0) -> DataFrame:
+def logit_utility(summary: DataFrame, segment: int = 0, by: Sequence[str] = ()) -> DataFrame:
     """Shares rescaled to the whole market and the logit mean utility against the outside good."""
-    shares = brand_shares(summary, segment).join(outside_share(summary, segment), "month", "left")
+    shares = brand_shares(summary, segment, by).join(outside_share(summary, segment, by), [*by, "month"], "left")
     s = F.col("market_share") * (F.lit(1.0) - F.col("out_good_share"))
     return shares.select(
-        "month", "brandname", s.alias("market_share"), "out_good_share",
+        *by, "month", "brandname", s.alias("market_share"), "out_good_share",
         safe_log(s).alias("ln_s"), safe_log("out_good_share").alias("ln_s0")) \
         .withColumn("diff_share", F.col("ln_s") - F.col("ln_s0"))
 
 
-def process_flags(summary: DataFrame) -> DataFrame:
+def process_flags(summary: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Process flags of each brand-month, from its first panel row by (store, upc)."""
-    first = summary.groupBy("month", "brandname").agg(F.min("_first").alias("_first"))
-    return first.select("month", "brandname", *[F.col("_first")[f].alias(f) for f in PROCESS_FLAGS])
+    first = summary.groupBy(*by, "month", "brandname").agg(F.min("_first").alias("_first"))
+    return first.select(*by, "month", "brandname", *[F.col("_first")[f].alias(f) for f in PROCESS_FLAGS])
 
 
-def demand_table(summary: DataFrame, segment: int = 0, first_stage: DataFrame | None = None) -> DataFrame:
+def demand_table(summary: DataFrame, segment: int = 0, first_stage: DataFrame | None = None,
+                 by: Sequence[str] = ()) -> DataFrame:
     """One regression row per segment brand-month: flags, utility, fitted and observed price."""
-    utility = logit_utility(summary, segment)
-    stage1 = first_stage if first_stage is not None else first_stage_price(instrument_table(summary, segment))
-    return (utility.join(process_flags(summary), ["month", "brandname"], "left")
-            .join(stage1.select("month", "brandname", "price_hat", "price_mon"), ["month", "brandname"], "left")
-            .select("month", "brandname", *PROCESS_FLAGS, "market_share", "diff_share", "price_hat", "price_mon"))
+    utility = logit_utility(summary, segment, by)
+    if first_stage is not None:
+        stage1 = first_stage
+    elif by:
+        stage1 = grouped_first_stage_price(instrument_table(summary, segment, by), by)
+    else:
+        stage1 = first_stage_price(instrument_table(summary, segment))
+    keys = [*by, "month", "brandname"]
+    return (utility.join(process_flags(summary, by), keys, "left")
+            .join(stage1.select(*keys, "price_hat", "price_mon"), keys, "left")
+            .select(*keys, *PROCESS_FLAGS, "market_share", "diff_share", "price_hat", "price_mon"))
 
 
 def logit_demand_model(table: DataFrame) -> ols.OlsFit:
@@ -186,6 +217,30 @@ def elasticity_summary(elasticities: DataFrame) -> DataFrame:
     return means.withColumn("own_cross_ratio", safe_div(-F.col("mean_own"), F.col("mean_cross")))
 
 
+def elasticities_by_market(table: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Second stage fitted per market, then each market's brand elasticities, summarised per brand.
+
+    One row per (market, brandname): the market's alpha and rows in its
+    fit, and the brand's mean own and cross elasticities, mean share and
+    own-to-cross ratio over its months.  The fits run in one grouped
+    Python stage over per-market moment summaries.
+    """
+    coefficients = ols.grouped_fit(table, "diff_share", DEMAND_REGRESSORS, by)
+    alpha = coefficients.where(F.col("term") == "price_hat") \
+        .select(*by, (-F.col("estimate")).alias("alpha"), F.col("n").alias("fit_rows"))
+    a, s, p = F.col("alpha"), F.col("market_share"), F.col("price_mon")
+    # alpha has one row per market; AQE broadcasts it once its size is known.
+    rows = table.join(alpha, list(by), "left").select(
+        *by, "brandname", "alpha", "fit_rows", "market_share",
+        (-a * (F.lit(1.0) - s) * p).alias("own_price_elast"), (a * s * p).alias("cross_price_elast"))
+    means = rows.groupBy(*by, "brandname").agg(
+        F.first("alpha").alias("alpha"), F.first("fit_rows").alias("fit_rows"),
+        F.avg("own_price_elast").alias("mean_own"), F.avg("cross_price_elast").alias("mean_cross"),
+        F.avg("market_share").alias("mean_share"), F.count("own_price_elast").alias("months"))
+    return means.select(*by, "brandname", "alpha", "fit_rows", "mean_own", "mean_cross", "mean_share",
+                        safe_div(-F.col("mean_own"), F.col("mean_cross")).alias("own_cross_ratio"), "months")
+
+
 def elasticity_rankings(summary: DataFrame) -> DataFrame:
     """Rank brands by own (largest first), cross (smallest first) and ratio (largest first).
 

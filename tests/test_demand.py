@@ -88,3 +88,48 @@ def test_standardized_first_stage_fits_with_intercept(spark, sf001):
     rows = jobs.first_stage_standardized(spark, sf001).collect()
     # With an intercept, fitted values sum to the observed values over the rows used.
     assert abs(sum(r.price_hat for r in rows) - sum(r.z_price for r in rows)) < 1e-8 * len(rows)
+
+
+def test_zone_demand_equals_one_market_per_zone(spark, sf001):
+    # Brute force: run the single-market path on each zone's rows alone.
+    from pyspark.sql import functions as F
+    zoned = jobs.zoned_panel(spark, sf001).persist()
+    got = {(r.zone, r.brandname): r for r in jobs.brand_price_elasticity_by_zone(spark, sf001).collect()}
+    zones = [r.zone for r in zoned.select("zone").distinct().collect()]
+    assert len(zones) > 1
+    expected = 0
+    for z in zones:
+        summary = demand.brand_month_summary(zoned.where(F.col("zone") == z).drop("zone"))
+        table = demand.demand_table(summary)
+        model = demand.logit_demand_model(table)
+        alpha = demand.alpha_of(model)
+        want = demand.elasticity_summary(demand.price_elasticities(table, alpha)).collect()
+        for w in want:
+            expected += 1
+            g = got[(z, w.brandname)]
+            assert math.isclose(g.alpha, alpha, rel_tol=1e-9)
+            assert g.fit_rows == model.n
+            for c in ("mean_own", "mean_cross", "mean_share", "own_cross_ratio"):
+                assert math.isclose(g[c], w[c], rel_tol=1e-9, abs_tol=1e-12), (z, w.brandname, c)
+    assert expected == len(got)
+
+
+def test_grouped_prediction_matches_per_group_fit(spark):
+    rng = np.random.default_rng(3)
+    rows = []
+    for g, (b0, b1, b2) in enumerate([(1.0, 2.0, -1.0), (-3.0, 0.5, 4.0)]):
+        for _ in range(30):
+            x1, x2 = rng.normal(size=2)
+            rows.append((g, float(x1), float(x2), float(b0 + b1 * x1 + b2 * x2 + 0.01 * rng.normal())))
+    rows.append((0, None, 1.0, 2.0))  # incomplete row: no fit use, NULL prediction
+    df = spark.createDataFrame(rows, "g int, x1 double, x2 double, y double")
+    coefficients = ols.grouped_fit(df, "y", ["x1", "x2"], ["g"])
+    out = ols.grouped_prediction(df, coefficients, ["x1", "x2"], ["g"], "yhat").collect()
+    for g in (0, 1):
+        sub = np.array([(r.x1, r.x2, r.y) for r in out if r.g == g and r.x1 is not None])
+        a = np.column_stack([np.ones(len(sub)), sub[:, :2]])
+        beta = np.linalg.lstsq(a, sub[:, 2], rcond=None)[0]
+        for r in out:
+            if r.g == g and r.x1 is not None:
+                assert math.isclose(r.yhat, beta[0] + beta[1] * r.x1 + beta[2] * r.x2, rel_tol=1e-8, abs_tol=1e-9)
+    assert [r.yhat for r in out if r.x1 is None] == [None]
