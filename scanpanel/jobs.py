@@ -281,6 +281,14 @@ def price_outlier_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return outliers.outlier_events(brand_price_series(spark, source_dir))
 
 
+def outlier_events_by_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The outlier screen on every (store, brand) monthly price series, beside the brand-level screen."""
+    # Stores x brands x months: one reduction of the panel feeds both screens.
+    monthly = outliers.store_brand_month_prices(servings_panel_of(spark, source_dir)).persist()
+    brand_events = outliers.outlier_events(outliers.pooled_brand_price_series(monthly))
+    return outliers.store_outlier_events(outliers.store_brand_price_series(monthly), brand_events)
+
+
 def outlier_adjusted_prices(spark: SparkSession, source_dir: str) -> DataFrame:
     series = _series_kept(spark, source_dir)
     return outliers.outlier_adjusted(series, outliers.outlier_events(series))

@@ -1,14 +1,22 @@
-"""Screening of every brand's price series for spikes, level shifts and temporary changes.
+"""Screening of price series for spikes, level shifts and temporary changes.
 
 ``brand_price_series`` orders each brand's brand-month mean serving price by
 month, indexed by position so missing months close up.  ``outlier_events``
 runs the detector of ``operators.tso`` on every series at once: one shuffle
-on brand, then one grouped Python task per brand holding only that brand's
-series (one row per month), never panel rows.
+on the series key, then one grouped Python task per series holding only
+that series (one row per month), never panel rows.
+
+The same screen runs on finer series: ``store_brand_price_series`` gives
+every (store, brand) its own monthly series, so a promotion in one store
+can be told from a price move of the brand everywhere.  A series has at
+most one row per month, so no key (however many rows its brand holds in
+the panel) makes a large group.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,30 +25,75 @@ from scanpanel.operators.frames import typed_frame
 from scanpanel.operators.tso import TC_DELTA, detect
 from scanpanel.plans.panel import over_panel
 
-EVENT_SCHEMA = "brandname string, month int, position int, type string, effect double, tstat double"
+EVENT_COLUMNS = "month int, position int, type string, effect double, tstat double"
+EVENT_SCHEMA = "brandname string, " + EVENT_COLUMNS
+BRAND = ("brandname",)
+
+
+def brand_price_series(brand_month: DataFrame, keys: Sequence[str] = BRAND) -> DataFrame:
+    """(keys..., position, month, price): position 1 is the series' earliest month."""
+    w = Window.partitionBy(*keys).orderBy("month")
+    return brand_month.select(*keys, F.row_number().over(w).alias("position"), "month", "price")
+
+
+def store_brand_month_prices(panel: DataFrame) -> DataFrame:
+    """Sum and count of serving prices per (store, brand, month), over rows with servings and price.
+
+    Both the store series and the brand series are unweighted means over
+    panel rows, so both follow from this one reduction of the panel.
+    """
+    rows = panel.where(F.col("quant").isNotNull() & F.col("price").isNotNull())
+    return rows.groupBy("store", "brandname", "month").agg(
+        F.sum("price").alias("p_sum"), F.count("price").alias("p_n"))
 
 
-def brand_price_series(brand_month: DataFrame, key: str = "brandname") -> DataFrame:
-    """(brandname, position, month, price): position 1 is the brand's earliest month."""
-    w = Window.partitionBy(key).orderBy("month")
-    return brand_month.select(key, F.row_number().over(w).alias("position"), "month", "price")
+def store_brand_price_series(monthly: DataFrame) -> DataFrame:
+    """Monthly mean serving price series of each (store, brand)."""
+    prices = monthly.select("store", "brandname", "month", (F.col("p_sum") / F.col("p_n")).alias("price"))
+    return brand_price_series(prices, ("store", "brandname"))
 
 
-def outlier_events(series: DataFrame, delta: float = TC_DELTA, min_length: int = 12) -> DataFrame:
-    """AO, LS and TC events of every series: (brandname, month, position, type, effect, tstat)."""
+def pooled_brand_price_series(monthly: DataFrame) -> DataFrame:
+    """Monthly mean serving price series of each brand over all its stores' rows."""
+    pooled = monthly.groupBy("brandname", "month").agg((F.sum("p_sum") / F.sum("p_n")).alias("price"))
+    return brand_price_series(pooled)
+
+
+def outlier_events(series: DataFrame, delta: float = TC_DELTA, min_length: int = 12,
+                   keys: Sequence[str] = BRAND) -> DataFrame:
+    """AO, LS and TC events of every series: (keys..., month, position, type, effect, tstat)."""
+    keys = list(keys)
+    key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
+    schema = ", ".join(f"{k} {key_types[k]}" for k in keys) + ", " + EVENT_COLUMNS
 
     def screen(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position")
         events = detect(pdf["price"].to_numpy(float), delta=delta, min_length=min_length)
         months = pdf["month"].to_numpy()
         positions = pdf["position"].to_numpy()
-        brand = pdf["brandname"].iloc[0]
-        return typed_frame([{"brandname": brand, "month": int(months[e.position]),
+        key = {k: pdf[k].iloc[0] for k in keys}
+        return typed_frame([{**key, "month": int(months[e.position]),
                              "position": int(positions[e.position]), "type": e.kind,
-                             "effect": e.effect, "tstat": e.tstat} for e in events], EVENT_SCHEMA)
+                             "effect": e.effect, "tstat": e.tstat} for e in events], schema)
+
+    present = F.col("price").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return series.where(present).groupBy(*keys).applyInPandas(screen, schema)
 
-    clean = series.where(F.col("price").isNotNull() & F.col("brandname").isNotNull())
-    return clean.groupBy("brandname").applyInPandas(screen, EVENT_SCHEMA)
+
+def store_outlier_events(store_series: DataFrame, brand_events: DataFrame, delta: float = TC_DELTA,
+                         min_length: int = 12) -> DataFrame:
+    """Events of every (store, brand) series, each marked brand_wide when the brand's own
+    series has an event in the same month (a chain-wide price move rather than a local one).
+
+    The brand events are a few rows per brand; the join is on (brandname, month).
+    """
+    events = outlier_events(store_series, delta, min_length, ("store", "brandname"))
+    brand_months = brand_events.select("brandname", "month").distinct().withColumn("brand_wide", F.lit(True))
+    return events.join(brand_months, ["brandname", "month"], "left").select(
+        "store", "brandname", "month", "position", "type", "effect", "tstat",
+        F.coalesce(F.col("brand_wide"), F.lit(False)).alias("brand_wide"))
 
 
 def outlier_adjusted(series: DataFrame, events: DataFrame, delta: float = TC_DELTA) -> DataFrame:
