@@ -25,13 +25,17 @@ from scanpanel.functions.scalar import safe_div
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT,
+                       bound: DataFrame | None = None) -> DataFrame:
     """Mark df for broadcast only when it provably holds at most max_rows rows.
 
     The check reads at most max_rows + 1 rows, so it stays cheap whatever the
-    size.  Larger tables are returned unchanged and joined by shuffle.
+    size.  ``bound`` is a table known to have at least as many rows as df
+    (df before a distinct or an aggregate, say); counting it instead needs
+    no shuffle.  Larger tables are returned unchanged and joined by shuffle.
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    probe = df if bound is None else bound
+    if probe.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
 

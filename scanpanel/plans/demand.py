@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -112,10 +113,13 @@ def first_stage_standardized(panel: DataFrame, segment: int = 0) -> DataFrame:
     Price and the six draft instruments are z-scored over the segment's
     non-null values, then z-price is regressed on the z-instruments over the
     complete rows.  Returns one row per row used in the fit.  The fit needs
-    one aggregate pass over the rows, the output a second.
+    one or two aggregate passes over the rows and the output one more, so
+    the narrow projection of segment rows is kept (memory, then disk) and
+    the current-row pick behind it runs once.
     """
     rows = with_ingredient_cost(adult_rows(panel, segment)) \
-        .select("store", "month", "upc", "brandname", "price", *DRAFT_INSTRUMENTS)
+        .select("store", "month", "upc", "brandname", "price", *DRAFT_INSTRUMENTS) \
+        .persist(StorageLevel.MEMORY_AND_DISK)
     fit = ols.standardized_fit(rows, "price", DRAFT_INSTRUMENTS)
     used = rows.where(all_present(["price", *fit.live]))
     return used.select("store", "month", "upc", "brandname", fit.z("price").alias("z_price"),

@@ -50,8 +50,8 @@ CURRENT_COLUMNS = ["store", "month", "upc", "brandname", "manufacturername", "ki
 
 def with_reason(scans: DataFrame, catalog: DataFrame) -> DataFrame:
     """Scan rows with ``reason``: the first rule a row breaks, NULL for a good row."""
-    known = broadcast_if_small(catalog.select("upc").where(F.col("upc").isNotNull()).distinct()
-                               .withColumn("_known", F.lit(True)))
+    upcs = catalog.select("upc").where(F.col("upc").isNotNull())
+    known = broadcast_if_small(upcs.distinct().withColumn("_known", F.lit(True)), bound=upcs)
     joined = scans.join(known, "upc", "left")
     reason = (
         F.when(F.col("store").isNull() | F.col("month").isNull() | F.col("upc").isNull()
