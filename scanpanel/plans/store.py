@@ -22,6 +22,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -130,16 +131,20 @@ def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, l
     checked = with_reason(delivery, catalog)
     store.write_quarantine(checked.where(F.col("reason").isNotNull()), load_id)
     good = normalize_labels(checked.where(F.col("reason").isNull()).drop("reason"))
-    best = pick_current(good)
-    touched = sorted(r[0] for r in best.select("month").distinct().collect())
-    if not touched:
-        return []
-    if store.exists():
-        merged = pick_current(store.panel_months(touched).unionByName(best))
-    else:
-        merged = best
-    store.replace_months(merged)
-    return touched
+    # The delivery's current rows feed both the month list and the merge: pick them once.
+    best = pick_current(good).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        touched = sorted(r[0] for r in best.select("month").distinct().collect())
+        if not touched:
+            return []
+        if store.exists():
+            merged = pick_current(store.panel_months(touched).unionByName(best))
+        else:
+            merged = best
+        store.replace_months(merged)
+        return touched
+    finally:
+        best.unpersist()
 
 
 def run_root(base: str, *names: str) -> str:
