@@ -78,10 +78,12 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable in the Python workers of the session.
 
     Grouped Python stages call into the package, so executors need it.  A
-    zip of the package is added with ``addPyFile`` once per application; a
+    zip of the package is built in memory, written under the shared
+    checkpoint folder and added with ``addPyFile`` once per application; a
     cluster that installs the package on its executors loses nothing by it.
     """
     import importlib
+    import io
     import zipfile
 
     sc = spark.sparkContext
@@ -90,13 +92,20 @@ def ship_package(spark: SparkSession) -> None:
         return
     package = importlib.import_module("scanpanel")
     root = os.path.dirname(os.path.abspath(package.__file__))
-    folder = tempfile.mkdtemp(prefix="scanpanel-pyfiles-")
-    target = os.path.join(folder, "scanpanel.zip")
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf:
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
         for dirpath, _, files in os.walk(root):
-            for name in files:
+            for name in sorted(files):
                 if name.endswith(".py"):
                     full = os.path.join(dirpath, name)
                     zf.write(full, os.path.join("scanpanel", os.path.relpath(full, root)))
-    sc.addPyFile(target)
+    target = f"{run_folder(spark, 'pyfiles')}/scanpanel.zip"
+    jvm = sc._jvm
+    path = jvm.org.apache.hadoop.fs.Path(target)
+    out = path.getFileSystem(sc._jsc.hadoopConfiguration()).create(path, True)
+    try:
+        out.write(bytearray(buffer.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(str(path.toUri()) if "://" in target else target)
     _SHIPPED.add(app)
