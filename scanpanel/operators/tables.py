@@ -169,13 +169,23 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str],
 
 
 def group_total(df: DataFrame, keys: Sequence[str], columns: Sequence[str], name: str) -> DataFrame:
-    """Attach the group-wide sum of several columns to every row."""
-    w = Window.partitionBy(*keys)
+    """Attach the group-wide sum of several columns to every row.
+
+    The totals are a partial-then-final aggregate (one row per group) joined
+    back on the keys, not a window: a window would hold a hot group whole in
+    one task, while AQE can split a skewed join partition.  Each column's sum
+    skips NULLs; the total is NULL when a column has no value in the group.
+    Rows with a NULL key form one group of their own, as in a window.
+    """
+    keys = list(keys)
+    sums = df.groupBy(*keys).agg(*[F.sum(c).alias(f"_t{i}") for i, c in enumerate(columns)])
     total = None
-    for c in columns:
-        term = F.sum(c).over(w)
+    for i in range(len(columns)):
+        term = F.col(f"_t{i}")
         total = term if total is None else total + term
-    return df.withColumn(name, total)
+    totals = sums.select(*[F.col(k).alias(f"_k{j}") for j, k in enumerate(keys)], total.alias(name))
+    cond = [df[k].eqNullSafe(totals[f"_k{j}"]) for j, k in enumerate(keys)]
+    return df.join(totals, cond, "left").drop(*[f"_k{j}" for j in range(len(keys))])
 
 
 def share_of_total(df: DataFrame, value: str, within: Sequence[str], name: str = "share") -> DataFrame:

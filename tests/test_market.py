@@ -144,3 +144,15 @@ def test_market_job_equals_sql(spark, sf001, duck, name):
 def test_panel_equals_sql(spark, sf001, duck):
     got = [tuple(r) for r in jobs.prepare_servings_panel(spark, sf001).collect()]
     _same(got, duck.sql(panel_plan.PREPARE_SERVINGS_PANEL_SQL).fetchall())
+
+
+def test_group_total_equals_per_group_sums(spark):
+    from scanpanel.operators.tables import group_total
+    rows = [("a", 1.0, 2.0), ("a", None, 3.0), ("b", 4.0, None), ("b", 1.0, 1.0), (None, 2.0, 2.0), (None, 1.0, 0.5)]
+    df = spark.createDataFrame(rows, "k string, x double, y double")
+    def key(t):
+        return tuple((v is not None, v if v is not None else 0) for v in t)
+    got = sorted(((r.k or "", r.x, r.y, r.total) for r in group_total(df, ["k"], ["x", "y"], "total").collect()), key=key)
+    want = sorted(((k or "", x, y, {"a": 6.0, "b": 6.0, None: 5.5}[k]) for k, x, y in rows), key=key)
+    assert [g[:3] for g in got] == [w[:3] for w in want]
+    assert [g[3] for g in got] == [w[3] for w in want]
