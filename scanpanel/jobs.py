@@ -231,6 +231,13 @@ def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFra
     return network.residual_covariance(residuals, by, firms=firms, min_months=3)
 
 
+def competition_network_by_zone(spark: SparkSession, source_dir: str,
+                                rho: float = network.DEFAULT_RHO) -> DataFrame:
+    """The co-movement network of every pricing zone: shrunk covariance and edges, all zones at once."""
+    w = network.sparse_covariance(residual_covariance_by_zone(spark, source_dir), rho, ["zone"]).persist()
+    return network.competition_edges(w, ["zone"])
+
+
 # ---- sales-driver selection ---------------------------------------------------
 
 def _nutrient_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -63,3 +63,24 @@ def test_zones_run_as_separate_markets(spark, sf001):
     for z in zones:
         firms = {r.firm_a for r in rows if r.zone == z}
         assert sum(1 for r in rows if r.zone == z) == len(firms) ** 2
+
+
+def test_zone_networks_equal_one_market_per_zone(spark, sf001):
+    # Brute force: the single-market network path on each zone's rows alone.
+    from pyspark.sql import functions as F
+    got = {(r.zone, r.src, r.dst): r.weight for r in jobs.competition_network_by_zone(spark, sf001).collect()}
+    zoned = jobs.zoned_panel(spark, sf001).persist()
+    zones = [r.zone for r in zoned.select("zone").distinct().collect()]
+    assert len(zones) > 1
+    want = {}
+    for z in zones:
+        fpp = network.firm_price_panel(zoned.where(F.col("zone") == z).drop("zone"))
+        firms = network.firm_list(fpp)
+        loadings = network.factor_loadings(fpp, firms=firms)
+        residuals = network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings))
+        cov = network.residual_covariance(residuals, firms=firms, min_months=3)
+        for r in network.competition_edges(network.sparse_covariance(cov)).collect():
+            want[(z, r.src, r.dst)] = r.weight
+    assert got.keys() == want.keys() and got
+    for k in got:
+        assert abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])), k
