@@ -204,8 +204,13 @@ def panel_month_coverage(panel: DataFrame) -> DataFrame:
 # ---- standardized measures and their densities ------------------------------
 
 def standardized_measures(panel: DataFrame) -> DataFrame:
-    """Z-scored serving price and servings, stacked with a label; NULL x gives NULL."""
-    z = standardize(panel.select("store", "month", "upc", "price", "quant"), ["price", "quant"], suffix="_z")
+    """Z-scored serving price and servings, stacked with a label; NULL x gives NULL.
+
+    The deviations and the values both read the same five columns, so that
+    projection is kept (memory, then disk) and the current-row pick runs once.
+    """
+    narrow = panel.select("store", "month", "upc", "price", "quant").persist(StorageLevel.MEMORY_AND_DISK)
+    z = standardize(narrow, ["price", "quant"], suffix="_z")
     return unpivot(z.select("store", "month", "upc", F.col("price_z").alias("price"),
                             F.col("quant_z").alias("quantity")),
                    ["store", "month", "upc"], ["price", "quantity"], "label", "value")
