@@ -20,9 +20,10 @@ and only the fitted coefficients travel back as constants.  With ``by``
 market columns (a pricing zone) every stage keeps the markets apart and
 both fits run per market in one grouped stage over per-market moment
 summaries; the coefficients come back as a small table joined to the
-rows, one row per market.  The first stage
-omits the second stage's controls and the second-stage errors are plain OLS
-errors, not corrected for the generated regressor.
+rows, one row per market.
+
+The first stage omits the second stage's controls and the second-stage
+errors are plain OLS errors, not corrected for the generated regressor.
 """
 
 from __future__ import annotations
