@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from scanpanel.operators.frames import typed_frame
+from scanpanel.operators.frames import spread_groups, typed_frame
 from scanpanel.operators.tso import TC_DELTA, detect
 from scanpanel.plans.panel import over_panel
 
@@ -31,9 +31,14 @@ BRAND = ("brandname",)
 
 
 def brand_price_series(brand_month: DataFrame, keys: Sequence[str] = BRAND) -> DataFrame:
-    """(keys..., position, month, price): position 1 is the series' earliest month."""
+    """(keys..., position, month, price): position 1 is the series' earliest month.
+
+    Rows are spread over the shuffle partitions by series, so the detector
+    that follows runs on all of them in parallel.
+    """
     w = Window.partitionBy(*keys).orderBy("month")
-    return brand_month.select(*keys, F.row_number().over(w).alias("position"), "month", "price")
+    return spread_groups(brand_month, keys) \
+        .select(*keys, F.row_number().over(w).alias("position"), "month", "price")
 
 
 def store_brand_month_prices(panel: DataFrame) -> DataFrame:
