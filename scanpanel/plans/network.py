@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanpanel.operators.frames import typed_frame
+from scanpanel.operators.frames import spread_groups, typed_frame
 from scanpanel.operators.linalg import graphical_lasso, leading_eigen
 from scanpanel.operators.moments import moments, moments_from_row
 from scanpanel.plans.panel import over_panel
@@ -181,7 +181,8 @@ def sparse_covariance(cov: DataFrame, rho: float = DEFAULT_RHO, by: Sequence[str
 
     if not by:
         return cov.withColumn("_all", F.lit(1)).groupBy("_all").applyInPandas(solve, schema)
-    return cov.groupBy(*by).applyInPandas(solve, schema)
+    # The iterative solve costs CPU, not bytes: spread the markets over tasks.
+    return spread_groups(cov, by).groupBy(*by).applyInPandas(solve, schema)
 
 
 def competition_edges(w: DataFrame, by: Sequence[str] = (), rel_tol: float = 1e-12) -> DataFrame:
