@@ -243,7 +243,8 @@ def elasticities_by_market(table: DataFrame, by: Sequence[str]) -> DataFrame:
         *by, "brandname", "alpha", "fit_rows", "market_share",
         (-a * (F.lit(1.0) - s) * p).alias("own_price_elast"), (a * s * p).alias("cross_price_elast"))
     means = rows.groupBy(*by, "brandname").agg(
-        F.first("alpha").alias("alpha"), F.first("fit_rows").alias("fit_rows"),
+        # One alpha and fit size per market: max just carries it through.
+        F.max("alpha").alias("alpha"), F.max("fit_rows").alias("fit_rows"),
         F.avg("own_price_elast").alias("mean_own"), F.avg("cross_price_elast").alias("mean_cross"),
         F.avg("market_share").alias("mean_share"), F.count("own_price_elast").alias("months"))
     return means.select(*by, "brandname", "alpha", "fit_rows", "mean_own", "mean_cross", "mean_share",
