@@ -160,6 +160,21 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
 
 
+def without_near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """One document of each near-duplicate group: the one with the smallest doc_id, all its columns unchanged.
+
+    Of rows that repeat both doc_id and text, one stays; rows without doc_id
+    and texts without words all stay.
+    """
+    labels = staged(near_duplicates(docs, percent).select("doc_id", "kept"), "near_duplicates")
+    left = docs.join(labels.where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    repeated = labels.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    if repeated.isEmpty():
+        return left
+    once = left.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, "doc_id", "left_anti").select(docs.columns).union(once)
+
+
 def document_near_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate groups over all documents."""
     return near_duplicates(table(spark, source_dir, "documents"))
