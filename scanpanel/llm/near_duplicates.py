@@ -28,32 +28,34 @@ BAND_ROWS = 4
 SKETCH_WORDS = 8
 #: Differing sketch bits above which a pair is rejected: about five standard deviations above the mean at similarity 0.75.
 SKETCH_LIMIT = 100
+#: The same for the few texts whose buckets stay open: more samples, a longer sketch, so a sharper estimate.
+FINE_SAMPLES, FINE_WORDS, FINE_LIMIT = 1024, 64, 590
 PERCENT = 75
 
-_SEEDS = mix(np.arange(1, SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
-_OFFSETS = mix(np.arange(1001, SAMPLES + 1001, dtype=np.uint64))
-_SAMPLE_NO = np.arange(SAMPLES, dtype=np.uint64) << np.uint64(32)
+_SEEDS = mix(np.arange(1, FINE_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
+_OFFSETS = mix(np.arange(10_001, FINE_SAMPLES + 10_001, dtype=np.uint64))
+_SAMPLE_NO = np.arange(FINE_SAMPLES, dtype=np.uint64) << np.uint64(32)
 
 
-def minhash(shingles: np.ndarray) -> np.ndarray:
-    """The smallest of each of SAMPLES 32-bit rehashes over a text's shingles."""
-    low = np.full(SAMPLES, 2**32 - 1, dtype=np.uint64)
+def minhash(shingles: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
+    """The smallest of each of several 32-bit rehashes over a text's shingles."""
+    low = np.full(samples, 2**32 - 1, dtype=np.uint64)
     for i in range(0, len(shingles), 2048):
-        part = shingles[None, i : i + 2048] * _SEEDS[:, None]
-        part += _OFFSETS[:, None]
+        part = shingles[None, i : i + 2048] * _SEEDS[:samples, None]
+        part += _OFFSETS[:samples, None]
         low = np.minimum(low, part.min(axis=1) >> np.uint64(32))
     return low
 
 
 def band_keys(samples: np.ndarray) -> np.ndarray:
-    tagged = mix(samples | _SAMPLE_NO).reshape(-1, BAND_ROWS)
+    tagged = mix(samples | _SAMPLE_NO[: len(samples)]).reshape(-1, BAND_ROWS)
     return mix(tagged.sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
-def odd_sketch(samples: np.ndarray) -> np.ndarray:
-    """Parity of the number of samples that hash to each of 512 bits, as eight integers."""
-    bits = mix((samples | _SAMPLE_NO) ^ np.uint64(0x5BD1E995)) % np.uint64(SKETCH_WORDS * 64)
-    odd = np.bincount(bits.astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
+def odd_sketch(samples: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
+    """Parity of the number of samples that hash to each bit of a bitmap of so many 64-bit words."""
+    bits = mix((samples | _SAMPLE_NO[: len(samples)]) ^ np.uint64(0x5BD1E995)) % np.uint64(words * 64)
+    odd = np.bincount(bits.astype(np.int64), minlength=words * 64) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -82,8 +84,19 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"doc_id": batch["doc_id"].iloc[first : first + len(texts)].to_numpy(), "shingles": sets})
 
 
+def _fine_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for sets in _shingle_sets(batches):
+        fine = [odd_sketch(minhash(own.view(np.uint64), FINE_SAMPLES), FINE_WORDS) for own in sets["shingles"]]
+        yield pd.DataFrame({"doc_id": sets["doc_id"], "fine": fine})
+
+
 def _differing_bits(a: str, b: str) -> Column:
-    return reduce(Column.__add__, (F.bit_count(F.col(a)[i].bitwiseXOR(F.col(b)[i])) for i in range(SKETCH_WORDS)))
+    return reduce(Column.__add__, (F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_WORDS)))
+
+
+def _differing_fine_bits(a: str, b: str) -> Column:
+    """The same for long sketches: a loop, as unrolled code would be too large to be compiled."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, n: total + n)
 
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
@@ -98,6 +111,44 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared * 100 >= union * percent).select("a", "b")
 
 
+def _screened(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches differ in few enough bits."""
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias("sketch_" + name))
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT).select("a", "b")
+
+
+def _to_smallest_hub(docs: DataFrame, shared: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each member with the smallest of its buckets' hubs: one pair a document."""
+    return _screened(shared.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"), sketches)
+
+
+def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
+    """The buckets whose members are still in different components, with those components."""
+    labelled = shared.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
+    labelled = staged(labelled, "labelled_buckets")
+    split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
+    return labelled.join(split, "band", "left_semi")
+
+
+def _to_other_hubs(docs: DataFrame, buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Each member with every hub of its buckets that is in another component."""
+    hubs = buckets.where("doc_id = hub").select("band", F.col("component").alias("hub_component"))
+    apart = buckets.join(hubs, "band").where("component <> hub_component")
+    return _screened(apart.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches)
+
+
+def _across_components(docs: DataFrame, buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of a bucket's members in different components that pass both sketches."""
+    buckets = staged(buckets.select("band", "doc_id", "component"), "open_buckets")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    fine = docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_fine_sketches, f"doc_id {id_type}, fine array<bigint>")
+    members = staged(buckets.join(sketches, "doc_id").join(fine, "doc_id"), "open_members")
+    left, right = (members.select("band", *(F.col(c).alias(c + end) for c in members.columns if c != "band")) for end in ("_a", "_b"))
+    apart = (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT)
+    close = left.join(right, apart & (_differing_fine_bits("fine_a", "fine_b") <= FINE_LIMIT))
+    return close.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Label documents (doc_id, text) whose shingle sets have a Jaccard similarity of at least percent / 100.
 
@@ -105,9 +156,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links) and kept (doc_id is its component's smallest), one row per input row.
 
     Texts with equal sets are one class from the start, so thousands of copies
-    cost one row each.  Every band bucket first links its members to its
-    smallest one; only members of a bucket that are still in different
-    components afterwards are compared with each other, behind the sketch.
+    cost one row each.  Members of a band bucket are first compared with one
+    hub, its smallest member; only those still in different components
+    afterwards are compared with further hubs and then with each other, behind
+    the sketch.
 
     Null or blank texts have no shingles and are linked with nothing.  A row
     without doc_id is linked with nothing either, has no component and is
@@ -123,32 +175,24 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         known.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"), F.first("sketch").alias("sketch")), "classes"
     )
     members = classes.select(F.explode("bands").alias("band"), "doc_id")
-    hubs = members.groupBy("band").agg(F.min("doc_id").alias("a"), F.count("*").alias("n")).where("n > 1").drop("n")
-    starred = members.join(hubs, "band").where("doc_id <> a").select("a", F.col("doc_id").alias("b")).distinct()
-    sketch = lambda name: classes.select(F.col("doc_id").alias(name), F.col("sketch").alias("sketch_" + name))
-    starred = starred.join(sketch("a"), "a").join(sketch("b"), "b").where(_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT)
-    starred = staged(starred.select("a", "b"), "candidates")
+    hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
+    shared = staged(members.join(hubs, "band"), "shared_buckets")
+    sketches = classes.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch")
+    sketches = staged(sketches, "sketches")
+
     repeated = known.groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")
     same_id = known.join(repeated, "doc_id", "left_semi").join(classes.select("set_id", F.col("doc_id").alias("a")), "set_id")
-    same_id = same_id.select("a", F.col("doc_id").alias("b"))
-    links = staged(_confirmed(docs, starred, percent).union(same_id), "confirmed")
-    components = connected_components(links)
+    links = same_id.select("a", F.col("doc_id").alias("b"))
+    components = tested = None
+    for pairs_of in (_to_smallest_hub, _to_other_hubs, _across_components):
+        pairs = pairs_of(docs, shared if components is None else _open_buckets(shared, components), sketches)
+        pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
+        if components is None or not pairs.isEmpty():
+            links = staged(links.union(_confirmed(docs, pairs, percent)), "confirmed")
+            components = connected_components(links)
+            tested = pairs if tested is None else tested.union(pairs)
 
     label = lambda df: df.join(components.withColumnRenamed("node", "doc_id"), "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id"))
-    labelled = label(classes.select("doc_id", "bands", "sketch")).select(F.explode("bands").alias("band"), "doc_id", "component", "sketch")
-    split = labelled.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("band")
-    open_members = staged(labelled.join(split, "band", "left_semi"), "open_buckets")
-    left = open_members.select("band", *(F.col(c).alias(c + "_a") for c in ("doc_id", "component", "sketch")))
-    right = open_members.select("band", *(F.col(c).alias(c + "_b") for c in ("doc_id", "component", "sketch")))
-    crossed = left.join(
-        right, (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT)
-    )
-    pair = [F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")]
-    crossed = staged(crossed.select(*pair).distinct().join(starred, ["a", "b"], "left_anti"), "candidates")
-    if not crossed.isEmpty():
-        links = links.union(_confirmed(docs, crossed, percent))
-        components = connected_components(links)
-
     found = signed.select("doc_id", "n_shingles", "set_id").join(
         label(classes.select("doc_id", "set_id")).select("set_id", "component"), "set_id", "left"
     )
