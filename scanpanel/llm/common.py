@@ -7,11 +7,12 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from scanpanel.session import run_folder, ship_package
 
 #: Text bytes that one vectorised step holds at once; one longer text forms a step of its own.
-STEP_BYTES = 2_000_000
+STEP_BYTES = 1_000_000
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -30,6 +31,12 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def bounded_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """All rows, or about so many of a larger table, chosen by a hash of a column; small enough to broadcast."""
+    share = min(1.0, rows / max(1, df.count()))
+    return F.broadcast(df.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000)))
+
+
 def with_package(df: DataFrame) -> DataFrame:
     """The same table, once the package can be imported by the session's Python workers."""
     ship_package(df.sparkSession)

@@ -24,7 +24,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanpanel.llm.common import staged, steps, table, with_package
+from scanpanel.llm.common import bounded_sample, staged, steps, table, with_package
 from scanpanel.llm.shingles import shingle_rows, word_hashes
 
 #: Letters of other scripts, digits and symbols that are written for Latin letters, each above its reading.
@@ -33,6 +33,8 @@ READ_AS___ = "aeopcyxijsdhaeoptuvikoieastbas"
 #: Phrases in which a listed stem is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "worthless check", "path to", "pathology")
 STEM_LENGTHS = (4, 5, 6)
+#: Labelled documents that a fit reads at most.
+SAMPLE = 40_000
 #: Evidence in nats that a stem's share of toxic texts lies above the base rate, and above one half.
 ABOVE_BASE, ABOVE_HALF = 18.0, 4.0
 
@@ -175,10 +177,10 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
 
 
-def learning_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxic label, without the held-out documents."""
-    marks = labels.select("doc_id", "toxic").where("toxic is not null").dropDuplicates(["doc_id"])
-    return docs.select("doc_id", "text").where(~held_out()).join(marks, "doc_id").select("text", "toxic")
+def learning_rows(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> DataFrame:
+    """Texts with their toxic label, of at most about `sample` labelled documents, without the held-out ones."""
+    marks = labels.select("doc_id", "toxic").where("toxic is not null").where(~held_out()).dropDuplicates(["doc_id"])
+    return docs.select("doc_id", "text").join(bounded_sample(marks, "doc_id", sample), "doc_id").select("text", "toxic")
 
 
 def document_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
