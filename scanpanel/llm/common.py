@@ -13,6 +13,8 @@ from scanpanel.session import run_folder, ship_package
 
 #: Text bytes that one vectorised step holds at once; one longer text forms a step of its own.
 STEP_BYTES = 1_000_000
+#: Rows that Spark hands to a Python worker at once.
+BATCH_ROWS = 2000
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -38,8 +40,14 @@ def bounded_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
 
 
 def with_package(df: DataFrame) -> DataFrame:
-    """The same table, once the package can be imported by the session's Python workers."""
-    ship_package(df.sparkSession)
+    """The same table, once the session's Python workers can import the package.
+
+    Texts are long, so the session also hands them over in smaller batches.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if not 0 < int(spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")) <= BATCH_ROWS:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
     return df
 
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 import re
-from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -77,8 +76,7 @@ class Encoder:
         return [b"".join(map(ids, words)) for words in split]
 
 
-@lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """The encoder of a tokenizer definition, kept for the next task of the same Python worker."""
+    """An encoder for one task; tasks already run side by side, so it uses no threads of its own."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(definition)
