@@ -28,9 +28,11 @@ from scanpanel.llm.tokens import encoder, tokenizer_text
 CAPACITY = 4096
 END_ID = 1
 #: Rounded sizes of the linear program.
-GROUPS = 32
+GROUPS = 128
+#: Steps of length that the linear program tells apart in a whole sequence.
+UNITS = 256
 #: Pieces longer than this share of a sequence are large.
-LARGE = 1 / 8
+LARGE = 1 / 3
 #: Exchanges of combinations after which the linear program stops improving its plan, which is valid at any time.
 EXCHANGES = 2000
 
@@ -99,8 +101,9 @@ def packing_plan(histogram: dict[int, int], capacity: int = CAPACITY) -> tuple[l
         ends = np.cumsum([left[length] for length in large])
         group = np.minimum((ends - 1) * GROUPS // ends[-1], GROUPS - 1)
         groups = [[length for length, g in zip(large, group) if g == k] for k in np.unique(group)]
-        sizes = np.array([g[0] for g in groups])
-        patterns, amounts = combinations(sizes, np.array([sum(left[x] for x in g) for g in groups], dtype=float), capacity)
+        unit = max(1, capacity // UNITS)
+        sizes = -(-np.array([g[0] for g in groups]) // unit)
+        patterns, amounts = combinations(sizes, np.array([sum(left[x] for x in g) for g in groups], dtype=float), capacity // unit)
         for pattern, amount in zip(patterns.T, np.floor(amounts + 1e-6).astype(np.int64)):
             parts = [(sequences, int(amount), capacity)]
             sequences += int(amount)
