@@ -17,7 +17,7 @@ from scanpanel.plans.panel import (
     CURRENT_COLUMNS, PANEL_COLUMNS, PANEL_CSV_SCHEMA, current_panel, panel_from_scans, quarantine_rows,
     servings_panel,
 )
-from scanpanel.plans.store import PanelStore, full_load, load_id_of, merge_delivery
+from scanpanel.plans.store import PanelStore, every_month, full_load, load_id_of, merge_delivery
 from scanpanel.operators.tables import broadcast_if_small
 from scanpanel.session import run_folder, ship_package
 from scanpanel.sources.csv_io import read_csv, write_csv
@@ -366,11 +366,12 @@ def refresh_monthly_reports(spark: SparkSession, source_dir: str, cutoff: str =
     if touched:
         fresh = market.manufacturer_revenue_share(servings_panel(store.panel_months(touched)))
         staging = store.staging_path()
-        fresh.write.mode("overwrite").parquet(staging)
+        every_month(fresh, touched).write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("month").parquet(report_path)
     return spark.read.schema("manufacturername string, sales double, share double, month int") \
-        .parquet(report_path).select("month", "manufacturername", "sales", "share")
+        .parquet(report_path).select("month", "manufacturername", "sales", "share") \
+        .where("manufacturername IS NOT NULL OR sales IS NOT NULL OR share IS NOT NULL")
 
 
 def stream_scan_panel(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -18,6 +18,8 @@ import numpy as np
 from scanpanel.operators.moments import Moments
 
 INTERCEPT = "(Intercept)"
+# Relative difference below which two correlations are equal.
+TIE = 1e-11
 
 
 @dataclass
@@ -68,7 +70,8 @@ def _path_from_gram(g: np.ndarray, c0: np.ndarray, live: np.ndarray, max_steps:
     scale = lambdas[0]
     active: list[int] = []
     ignored = set(j for j in range(p) if not live[j])
-    to_enter = [max(usable, key=lambda j: abs(c0[j]))]
+    to_enter = [j for j in usable if abs(c0[j]) >= scale * (1 - TIE)]
+    dropped = None
     for _ in range(max_steps):
         for j in to_enter:
             if active:
@@ -87,22 +90,33 @@ def _path_from_gram(g: np.ndarray, c0: np.ndarray, live: np.ndarray, max_steps:
         big_c = float(np.max(np.abs(c[active])))
         if big_c <= eps * scale:
             break
-        inactive = [j for j in range(p) if j not in active and j not in ignored]
-        sgn = np.sign(c[active])
-        sgn[sgn == 0] = 1.0
-        ga = g[np.ix_(active, active)]
-        ginv_s = np.linalg.solve(ga, sgn)
+        waiting = {dropped}
+        while True:
+            sgn = np.sign(c[active])
+            sgn[sgn == 0] = 1.0
+            ginv_s = np.linalg.solve(g[np.ix_(active, active)], sgn)
+            # A column that has only just tied must not leave zero against its correlation.
+            against = [j for j, s, v in zip(active, sgn, ginv_s) if beta[j] == 0 and s * v < 0]
+            if not against:
+                break
+            waiting.update(against)
+            active = [j for j in active if j not in against]
         aa = 1.0 / np.sqrt(float(sgn @ ginv_s))
         w = aa * ginv_s
         a = g[:, active] @ w
         gamma = big_c / aa
-        enter = None
-        for j in inactive:
+        reach = {}
+        for j in range(p):
+            if j in active or j in ignored or j in waiting:
+                continue
             for num, den in ((big_c - c[j], aa - a[j]), (big_c + c[j], aa + a[j])):
-                if den > 1e-300:
-                    cand = num / den
-                    if 1e-12 * gamma < cand < gamma:
-                        gamma, enter = cand, j
+                if den > 1e-12 * aa:
+                    reach[j] = min(reach.get(j, gamma), max(num, 0.0) / den)
+        enter = [j for j, at in reach.items() if at < gamma * (1 - TIE)]
+        if enter:
+            first = min(reach[j] for j in enter)
+            enter = [j for j in enter if reach[j] <= first + TIE * gamma]
+            gamma = first
         # Lasso modification: a coefficient reaching zero leaves the active set.
         drop = None
         for pos, j in enumerate(active):
@@ -112,18 +126,21 @@ def _path_from_gram(g: np.ndarray, c0: np.ndarray, live: np.ndarray, max_steps:
                     gamma, drop = cand, pos
         for pos, j in enumerate(active):
             beta[j] += gamma * w[pos]
+        dropped = None
         if drop is not None:
-            j = active.pop(drop)
-            beta[j] = 0.0
-        elif enter is not None:
-            to_enter = [enter]
-        steps.append(beta.copy())
-        cnew = c0 - g @ beta
-        rest = [j for j in range(p) if j not in ignored]
-        lambdas.append(float(np.max(np.abs(cnew[rest]))) if rest else 0.0)
-        if drop is None and enter is None:
+            dropped = active.pop(drop)
+            beta[dropped] = 0.0
+        else:
+            to_enter = enter
+        if gamma > 0:
+            steps.append(beta.copy())
+            rest = [j for j in range(p) if j not in ignored]
+            lambdas.append(float(np.max(np.abs((c0 - g @ beta)[rest]))) if rest else 0.0)
+        if drop is None and not enter:
             # The step ran to the least-squares fit on the active set.
             break
+    else:
+        raise ArithmeticError(f"the lasso path did not reach its end in {max_steps} steps")
     return np.array(lambdas), np.array(steps)
 
 

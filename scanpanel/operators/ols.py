@@ -30,6 +30,12 @@ from scanpanel.operators.moments import (
 INTERCEPT = "(Intercept)"
 
 
+# Shares that rounding alone can leave: of a constant column's square sum as
+# spread, and of a column's spread once an exact combination is taken out.
+CONSTANT = 1e-24
+COLLINEAR = 1e-11
+
+
 @dataclass
 class OlsFit:
     terms: list[str]
@@ -87,7 +93,7 @@ class OlsFit:
         return linear_predictor(self.slopes(), self.intercept)
 
 
-def fit_from_moments(m: Moments, y: str, xs: Sequence[str], tol: float = 1e-7) -> OlsFit:
+def fit_from_moments(m: Moments, y: str, xs: Sequence[str], tol: float = COLLINEAR) -> OlsFit:
     """OLS of y on xs with intercept from centred moments; aliased terms dropped in order."""
     xs = list(xs)
     terms = [INTERCEPT] + xs
@@ -104,7 +110,7 @@ def fit_from_moments(m: Moments, y: str, xs: Sequence[str], tol: float = 1e-7) -
     kept: list[int] = []
     for k in range(len(xs)):
         own = sxx[k, k]
-        if own <= 0:
+        if own <= CONSTANT * (own + n * m.mean[ix[k]] ** 2):
             continue
         if kept:
             a = sxx[np.ix_(kept, kept)]
@@ -139,7 +145,7 @@ def fit_from_moments(m: Moments, y: str, xs: Sequence[str], tol: float = 1e-7) -
     return OlsFit(terms, est, se, n, rss, tss, df_resid, p_kept)
 
 
-def fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-7) -> OlsFit:
+def fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = COLLINEAR) -> OlsFit:
     """Fit on the complete rows of df: one distributed aggregate, then a p x p solve."""
     cols = [y, *xs]
     return fit_from_moments(collect_moments(df, cols), y, xs, tol)
@@ -169,7 +175,7 @@ class StandardizedFit:
         return expr
 
 
-def standardized_fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-7) -> StandardizedFit:
+def standardized_fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = COLLINEAR) -> StandardizedFit:
     """OLS with intercept of z(y) on z(xs), each column z-scored over its own non-null values.
 
     One aggregate pass gives every column's mean and sample deviation and the
@@ -183,7 +189,7 @@ def standardized_fit(df: DataFrame, y: str, xs: Sequence[str], tol: float = 1e-7
     row = df.agg(*spread, *moment_columns(cols, where=all_present(cols))).first()
     mean = {c: row[f"_a{i}"] for i, c in enumerate(cols)}
     sd = {c: row[f"_s{i}"] for i, c in enumerate(cols)}
-    live = [x for x in xs if sd[x] is not None and sd[x] > 0]
+    live = [x for x in xs if sd[x] is not None and sd[x] ** 2 > CONSTANT * (sd[x] ** 2 + mean[x] ** 2)]
     if sd[y] is None or not sd[y] > 0:
         return StandardizedFit(OlsFit([INTERCEPT, *xs], {t: None for t in [INTERCEPT, *xs]}), mean, sd, live)
     used = [y, *live]
@@ -219,7 +225,7 @@ def summary_frame(spark, model: OlsFit, extra_rows: Sequence[tuple] = ()) -> Dat
     return spark.createDataFrame(rows + list(extra_rows), schema)
 
 
-def grouped_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], tol: float = 1e-7) -> DataFrame:
+def grouped_fit(df: DataFrame, y: str, xs: Sequence[str], by: Sequence[str], tol: float = COLLINEAR) -> DataFrame:
     """One fit per group of ``by``, all groups in parallel.
 
     Returns (by..., term, estimate, std_error, n).  The moments are computed

@@ -292,11 +292,16 @@ def pivot_prefixed(df: DataFrame, ids: Sequence[str], key: str, measures: Mappin
     keys = list(keys) if keys is not None else distinct_sorted(df, key)
     aggs = [expr.alias(name) for name, expr in measures.items()]
     wide = df.groupBy(*ids).pivot(key, keys).agg(*aggs)
+    safe = [_safe_name(k) for k in keys]
     renames = {}
-    for k in keys:
+    for i, k in enumerate(keys):
+        # Keys that differ only in signs are told apart by a number, in key order.
+        label = safe[i] if safe.index(safe[i]) == i else f"{safe[i]}_{safe[:i].count(safe[i]) + 1}"
+        while label != safe[i] and label in safe:
+            label += "_"
         for name in measures:
             src = f"{k}_{name}" if len(measures) > 1 else str(k)
-            renames[src] = f"{name}{sep}{_safe_name(k)}"
+            renames[src] = f"{name}{sep}{label}"
     return wide.withColumnsRenamed(renames)
 
 

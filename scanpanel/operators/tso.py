@@ -28,6 +28,8 @@ import numpy as np
 
 TYPES = ("AO", "LS", "TC")
 TC_DELTA = 0.7
+#: First points that the longest model needs to start from.
+SKIPPED = 3
 
 
 @dataclass
@@ -58,24 +60,24 @@ def pattern(kind: str, n: int, t0: int, delta: float = TC_DELTA) -> np.ndarray:
 
 
 def _fit_ar(y: np.ndarray, p: int, d: int):
-    """CLS fit; returns (filter a with a[0] = 1, constant, residuals, bic, first valid index)."""
+    """CLS fit; returns (filter a with a[0] = 1, constant, bic, first valid index).
+
+    Every candidate is fitted and scored on the same points, from SKIPPED on,
+    so the choice does not depend on the unit of the series.
+    """
     w = np.diff(y, n=d) if d else y
-    m = len(w)
-    if m <= p + 3:
+    m, first = len(w), SKIPPED - d
+    if m - first <= p + 2:
         return None
-    target = w[p:]
-    design = [np.ones(m - p)] + [w[p - i:m - i] for i in range(1, p + 1)]
-    x = np.column_stack(design)
+    target = w[first:]
+    x = np.column_stack([np.ones(m - first)] + [w[first - i:m - i] for i in range(1, p + 1)])
     coef, *_ = np.linalg.lstsq(x, target, rcond=None)
     resid = target - x @ coef
-    s2 = float(resid @ resid) / len(resid)
-    if s2 <= 0:
-        s2 = 1e-300
+    s2 = max(float(resid @ resid) / len(resid), 1e-30 * float(y @ y) / len(y), 1e-300)
     bic = len(resid) * np.log(s2) + (p + 1) * np.log(len(resid))
     phi = np.concatenate([[1.0], -coef[1:]])
     diff = np.array([1.0]) if d == 0 else np.array([1.0, -1.0])
-    a = np.convolve(phi, diff)
-    return a, float(coef[0]), bic, p + d
+    return np.convolve(phi, diff), float(coef[0]), bic, p + d
 
 
 def choose_model(y: np.ndarray):
@@ -98,11 +100,11 @@ def _scale(e: np.ndarray) -> float:
     return 1.483 * float(np.median(np.abs(e - med)))
 
 
-def _locate(y: np.ndarray, cval: float, delta: float, max_rounds: int = 6) -> list[Event]:
+def _locate(y: np.ndarray, cval: float, delta: float) -> list[Event]:
     n = len(y)
     adjusted = y.copy()
     found: dict[int, Event] = {}
-    for _ in range(max_rounds):
+    while len(found) < n:
         model = choose_model(adjusted)
         if model is None:
             break

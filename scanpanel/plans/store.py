@@ -147,5 +147,15 @@ def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, l
         best.unpersist()
 
 
+def every_month(report: DataFrame, months: list[int]) -> DataFrame:
+    """The report with an otherwise NULL row for each month that has none.
+
+    Written over the stored months, it also clears those that a delivery has
+    emptied; readers of the report leave the NULL rows out.
+    """
+    wanted = report.sparkSession.createDataFrame([(m,) for m in months], "month int")
+    return wanted.join(report, "month", "left").select(report.columns)
+
+
 def run_root(base: str, *names: str) -> str:
     return os.path.join(base, *names)

@@ -24,17 +24,21 @@ from pyspark.sql import functions as F
 
 from scanpanel.plans.market import monthly_sales
 from scanpanel.plans.panel import servings_panel
-from scanpanel.plans.store import PanelStore, merge_delivery
+from scanpanel.plans.store import PanelStore, every_month, merge_delivery
 from scanpanel.sources.scans import SCAN_SCHEMA, check_schema, nan_as_null
 
 
 def scan_stream(spark: SparkSession, folder: str, glob: str = "cereal_scans*.parquet",
                 files_per_batch: int | None = None) -> DataFrame:
-    """Scan rows of the Parquet files arriving in a folder, with the declared schema."""
-    reader = spark.readStream.schema(SCAN_SCHEMA).option("pathGlobFilter", glob)
+    """Scan rows arriving in a folder, with the declared schema.
+
+    Whatever matches the name counts: single Parquet files, and tables stored
+    as folders of part files.
+    """
+    reader = spark.readStream.schema(SCAN_SCHEMA)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return nan_as_null(reader.parquet(folder))
+    return nan_as_null(reader.parquet(f"{folder.rstrip('/')}/{glob}"))
 
 
 def check_stream_schema(spark: SparkSession, path: str) -> None:
@@ -73,7 +77,7 @@ def maintain_monthly_sales(stream: DataFrame, catalog: DataFrame, store: PanelSt
             return
         fresh = monthly_sales(servings_panel(store.panel_months(months)))
         staging = store.staging_path()
-        fresh.write.mode("overwrite").parquet(staging)
+        every_month(fresh, months).write.mode("overwrite").parquet(staging)
         spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
             .partitionBy("month").parquet(sales_path)
 

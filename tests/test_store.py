@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from helpers import catalog_frame, rows_of, scan_row, scans_frame
+from scanpanel import jobs
 from scanpanel.plans.panel import CURRENT_COLUMNS, current_panel
 from scanpanel.plans.store import PanelStore, full_load, merge_delivery
 from scanpanel.sources.csv_io import read_csv, write_csv
@@ -88,3 +89,11 @@ def test_csv_round_trip_keeps_text_and_doubles(spark, scratch):
     assert glob.glob(os.path.join(folder, "*.csv"))
     back = read_csv(spark, folder, df.schema)
     assert rows_of(back) == rows_of(df)
+
+
+def test_stream_reads_a_table_stored_as_a_folder(spark, sf0001, scratch):
+    for name in ("cereal_scans", "product_catalog"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    want = {r["month"]: round(r["sales"], 4) for r in jobs.monthly_sales(spark, sf0001).collect()}
+    got = {r["month"]: round(r["sales"], 4) for r in jobs.stream_monthly_sales(spark, scratch).collect()}
+    assert want and got == want
