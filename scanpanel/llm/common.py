@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from scanpanel.session import run_folder, ship_package
 
 #: Text bytes that one vectorised step holds at once; one longer text forms a step of its own.
-STEP_BYTES = 1_000_000
+STEP_BYTES = 300_000
 #: Rows that Spark hands to a Python worker at once.
-BATCH_ROWS = 2000
+BATCH_ROWS = 500
 
 
 def table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

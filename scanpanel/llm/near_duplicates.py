@@ -40,8 +40,8 @@ _SAMPLE_NO = np.arange(FINE_SAMPLES, dtype=np.uint64) << np.uint64(32)
 def minhash(shingles: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     """The smallest of each of several 32-bit rehashes over a text's shingles."""
     low = np.full(samples, 2**32 - 1, dtype=np.uint64)
-    for i in range(0, len(shingles), 2048):
-        part = shingles[None, i : i + 2048] * _SEEDS[:samples, None]
+    for i in range(0, len(shingles), 512):
+        part = shingles[None, i : i + 512] * _SEEDS[:samples, None]
         part += _OFFSETS[:samples, None]
         low = np.minimum(low, part.min(axis=1) >> np.uint64(32))
     return low

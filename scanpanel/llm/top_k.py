@@ -29,16 +29,21 @@ DEPTHS = (1 / 8, 1 / 2, 1)
 def _blocks(size: int):
     """Pack the scaled vectors of a task into blocks of ids and values."""
 
+    def packed(part: pd.DataFrame) -> pd.DataFrame:
+        values = np.floor(SCALE * np.stack(part["vector"]).astype(np.float64)).astype(np.int64)
+        return pd.DataFrame({"dims": [values.shape[1]], "ids": [part["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [values.tobytes()]})
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting: dict[int, pd.DataFrame] = {}
         for batch in batches:
-            usable = [v is not None and len(v) > 0 and bool(np.isfinite(np.asarray(v, dtype=float)).all()) for v in batch["vector"]]
-            batch = batch[usable]
-            width = batch["vector"].map(len)
-            for dims, part in batch.groupby(width):
-                for i in range(0, len(part), size):
-                    some = part.iloc[i : i + size]
-                    values = np.floor(SCALE * np.stack(some["vector"]).astype(np.float64)).astype(np.int64)
-                    yield pd.DataFrame({"dims": [int(dims)], "ids": [some["vec_id"].to_numpy(np.int64).tobytes()], "vectors": [values.tobytes()]})
+            batch = batch[[len(v) > 0 and bool(np.isfinite(np.asarray(v, dtype=float)).all()) for v in batch["vector"]]]
+            for dims, part in batch.groupby(batch["vector"].map(len)):
+                part = pd.concat((waiting.pop(dims), part)) if dims in waiting else part
+                for i in range(0, len(part) - size + 1, size):
+                    yield packed(part.iloc[i : i + size])
+                if len(part) % size:
+                    waiting[dims] = part.iloc[len(part) - len(part) % size :]
+        yield from map(packed, waiting.values())
 
     return run
 

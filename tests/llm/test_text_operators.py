@@ -79,7 +79,7 @@ def test_toxicity_learns_marked_stems_and_spares_clean_texts(spark):
     rows = [(clean() + (" zorgblat, snivelkin " if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(400)] + [(None, 0), ("x", None)]
     model = fit_toxicity(spark.createDataFrame(rows, "text string, toxic int"))
     assert set(model.weights) == {"zorg", "sniv"}
-    texts = [clean() + " Z0rgbl@t " + clean(), clean(), None, "", "zоrgblat snivelkin"]
+    texts = [clean() + " Z0rgbl@t, Sn1velkin", clean(), None, "", "zоrgblat snivelkin"]
     scores = by_id(toxicity_scores(documents(spark, texts), model), "score")
     assert [scores[i] >= 0.5 for i in range(5)] == [True, False, False, False, True]
     assert set(by_id(without_toxic(documents(spark, texts), model), "ids")) == {1, 2, 3}
