@@ -23,6 +23,8 @@ FEATURES = 1 << 18
 #: Rated texts that a fit reads at most, chosen by a hash of the text.
 SAMPLE = 20_000
 ROUNDS, STEP, SHRINK = 150, 0.3, 1e-5
+#: Sampled texts whose gradient is computed at once.
+PART = 1000
 
 #: Letters by case and digits as one sign each, so that a word's shape remains.
 _SHAPES = bytes(117 if 65 <= b <= 90 else 108 if 97 <= b <= 122 or b >= 128 else 48 if 48 <= b <= 57 else b for b in range(256))
@@ -85,18 +87,23 @@ def fit_ordinal(rated: DataFrame, sample: int = SAMPLE) -> OrdinalModel:
     top = int(grades.max()) if len(rows) else 0
     if top == 0:
         return OrdinalModel(np.zeros(FEATURES), np.zeros(0))
-    numbers, amounts = np.concatenate(rows["numbers"]), np.concatenate(rows["amounts"])
-    owner = np.repeat(np.arange(len(rows)), rows["numbers"].map(len))
+    parts = []
+    for at in range(0, len(rows), PART):
+        some = rows.iloc[at : at + PART]
+        owner = np.repeat(np.arange(at, at + len(some), dtype=np.int32), some["numbers"].map(len))
+        parts.append((np.concatenate(some["numbers"]), np.concatenate(some["amounts"]), owner))
+    n = len(rows)
+    del rows
     reached = np.array([(grades > k).mean() for k in range(top)]).clip(0.001, 0.999)
     thresholds, weights = np.maximum.accumulate(-np.log(reached / (1 - reached))), np.zeros(FEATURES)
     moved, moved_thresholds = np.full(FEATURES, 1e-8), np.full(top, 1e-8)
     for _ in range(ROUNDS):
-        line = np.bincount(owner, weights[numbers] * amounts, minlength=len(rows))
-        below = np.column_stack((np.zeros(len(rows)), _sigmoid(thresholds[None, :] - line[:, None]), np.ones(len(rows))))
-        low, high = below[np.arange(len(rows)), grades], below[np.arange(len(rows)), grades + 1]
+        line = sum(np.bincount(owner, weights[numbers] * amounts, minlength=n) for numbers, amounts, owner in parts)
+        below = np.column_stack((np.zeros(n), _sigmoid(thresholds[None, :] - line[:, None]), np.ones(n)))
+        low, high = below[np.arange(n), grades], below[np.arange(n), grades + 1]
         chance = np.maximum(high - low, 1e-9)
         pull = high + low - 1
-        slope = np.bincount(numbers, pull[owner] * amounts, minlength=FEATURES) / len(rows) - SHRINK * weights
+        slope = sum(np.bincount(numbers, pull[owner] * amounts, minlength=FEATURES) for numbers, amounts, owner in parts) / n - SHRINK * weights
         edge = np.array([(np.where(grades == k, high * (1 - high), 0) / chance - np.where(grades == k + 1, low * (1 - low), 0) / chance).mean() for k in range(top)])
         moved += slope**2
         moved_thresholds += edge**2

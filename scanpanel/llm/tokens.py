@@ -9,7 +9,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Words whose ids an encoder remembers; beyond that it starts anew.
-REMEMBERED = 150_000
+REMEMBERED = 500_000
 #: Words that such a tokenizer reads as one piece, with at most one mark after them.
 _PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,]?)")
 
