@@ -91,7 +91,7 @@ def fit_ordinal(rated: DataFrame, sample: int = SAMPLE) -> OrdinalModel:
     for at in range(0, len(rows), PART):
         some = rows.iloc[at : at + PART]
         owner = np.repeat(np.arange(at, at + len(some), dtype=np.int32), some["numbers"].map(len))
-        parts.append((np.concatenate(some["numbers"]), np.concatenate(some["amounts"]), owner))
+        parts.append((np.concatenate(list(some["numbers"])), np.concatenate(list(some["amounts"])), owner))
     n = len(rows)
     del rows
     reached = np.array([(grades > k).mean() for k in range(top)]).clip(0.001, 0.999)
