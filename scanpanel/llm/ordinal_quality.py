@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scanpanel.llm.common import steps, with_package
+from scanpanel.llm.common import staged, steps, with_package
 from scanpanel.llm.shingles import word_hashes
 
 #: Hashed features.
@@ -80,20 +81,20 @@ def fit_ordinal(rated: DataFrame, sample: int = SAMPLE) -> OrdinalModel:
             for first, texts in steps(batch["text"]):
                 found = text_features(texts)
                 grades = batch["grade"].iloc[first : first + len(texts)].to_numpy()
-                yield pd.DataFrame({"grade": grades, "numbers": [n.astype(np.int32) for n, _ in found], "amounts": [v.astype(np.float32) for _, v in found]})
-
-    rows = chosen.mapInPandas(featured, "grade int, numbers array<int>, amounts array<float>").toPandas()
-    grades = rows["grade"].to_numpy(int)
-    top = int(grades.max()) if len(rows) else 0
+                yield pd.DataFrame({"grade": grades, "numbers": [n.astype("<i4").tobytes() for n, _ in found], "amounts": [v.astype("<f4").tobytes() for _, v in found]})
+
+    # Fetched part by part, so the driver holds the sampled features once.
+    rows = staged(chosen.mapInPandas(featured, "grade int, numbers binary, amounts binary"), "rated_features").toLocalIterator()
+    known, parts = [], []
+    while some := list(islice(rows, PART)):
+        numbers = [np.frombuffer(r["numbers"], "<i4") for r in some]
+        owner = np.repeat(np.arange(len(known), len(known) + len(some), dtype=np.int32), [len(x) for x in numbers])
+        parts.append((np.concatenate(numbers), np.concatenate([np.frombuffer(r["amounts"], "<f4") for r in some]), owner))
+        known += [r["grade"] for r in some]
+    n, grades = len(known), np.array(known, dtype=int)
+    top = int(grades.max()) if n else 0
     if top == 0:
         return OrdinalModel(np.zeros(FEATURES), np.zeros(0))
-    parts = []
-    for at in range(0, len(rows), PART):
-        some = rows.iloc[at : at + PART]
-        owner = np.repeat(np.arange(at, at + len(some), dtype=np.int32), some["numbers"].map(len))
-        parts.append((np.concatenate(list(some["numbers"])), np.concatenate(list(some["amounts"])), owner))
-    n = len(rows)
-    del rows
     reached = np.array([(grades > k).mean() for k in range(top)]).clip(0.001, 0.999)
     thresholds, weights = np.maximum.accumulate(-np.log(reached / (1 - reached))), np.zeros(FEATURES)
     moved, moved_thresholds = np.full(FEATURES, 1e-8), np.full(top, 1e-8)
