@@ -23,7 +23,7 @@ _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
 
-def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64."""
     if not _POWERS or len(_POWERS["up"]) < n:
         for name, base in (("up", _BASE), ("down", pow(_BASE, -1, 2**64))):
@@ -38,7 +38,7 @@ def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     raw = np.frombuffer(b"\n".join([*texts, b""]).lower(), dtype=np.uint8)
     if not len(raw):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
-    up, down = _powers(len(raw))
+    up, down = powers(len(raw))
     space = _SPACE[raw]
     before = np.concatenate(([True], space[:-1]))
     start = np.flatnonzero(~space & before)
