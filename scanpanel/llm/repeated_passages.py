@@ -2,12 +2,13 @@
 
 A suffix array of a whole corpus fits no task, so the windows of the given
 length are first divided into groups that can be judged apart.  Each window
-belongs to the byte string of KEY_BYTES in it with the smallest hash; equal
+belongs to the shorter byte string in it with the smallest hash, its key; equal
 windows have the same one, so they meet in its group.  Neighbouring windows
 mostly share it and travel as one fragment.  Groups of one fragment are done,
 copies of a fragment count as one, and the different fragments of a group are
 put in a block whose suffix array shows which windows share their whole length
-with a neighbour.
+with a neighbour.  A group too large for a block is divided again by a longer
+key; a key as long as the window leaves nothing to compare.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanpanel.llm.common import mix, staged, table, with_package
@@ -24,8 +25,9 @@ from scanpanel.llm.shingles import powers
 from scanpanel.llm.suffixes import neighbour_prefixes, suffix_array
 
 LENGTH = 400
-KEY_BYTES = 128
-#: Fragment bytes that one suffix array holds; the windows of a larger group are counted instead.
+#: Lengths of the keys that divide the windows, one after the other, as shares of the window's length.
+KEY_SHARES = (0.32, 0.8, 0.96, 1.0)
+#: Fragment bytes that one suffix array holds; a larger group is divided further.
 BLOCK_BYTES = 400_000
 #: A byte that UTF-8 never uses ends every fragment of a block.
 _END = b"\xff"
@@ -54,11 +56,10 @@ def _window_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(since[: n - width + 1], upto[width - 1 : n])
 
 
-def fragments(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fragments of one text: hash of the group's string, hash of the fragment, and its span."""
+def fragments(raw: bytes, length: int, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The fragments of one text by keys of width bytes: hash of the key, hash of the fragment, and its span."""
     if len(raw) < length:
         return (np.zeros(0, dtype=np.int64),) * 3
-    width = min(KEY_BYTES, length)
     sums, down = _prefix_sums(raw)
     keys = mix((sums[width:] - sums[:-width]) * down[: len(raw) - width + 1])
     ranked = (keys & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(keys), dtype=np.uint64)
@@ -69,12 +70,12 @@ def fragments(raw: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return keys[chosen[first]].view(np.int64), own.view(np.int64), first * _SPAN + end
 
 
-def _fragments(length: int):
+def _fragments(length: int, width: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [fragments(text.encode("utf-8", "surrogatepass"), length) for text in batch["text"]]
+            found = [fragments(raw, length, width) for raw in batch["raw"]]
             keys, own, spans = ([row[i] for row in found] for i in range(3))
-            yield pd.DataFrame({"text_id": batch["text_id"], "place": batch["place"], "keys": keys, "fragments": own, "spans": spans})
+            yield batch[["text_id", "place", "copies"]].assign(keys=keys, fragments=own, spans=spans)
 
     return run
 
@@ -82,8 +83,7 @@ def _fragments(length: int):
 def _cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """The bytes of the wanted fragments of each text."""
     for batch in batches:
-        for text, keys, own, copies, spans in zip(*(batch[c] for c in ("text", "keys", "fragments", "copies", "spans"))):
-            raw = text.encode("utf-8", "surrogatepass")
+        for raw, keys, own, copies, spans in zip(*(batch[c] for c in ("raw", "keys", "fragments", "copies", "spans"))):
             pieces = [raw[span // _SPAN : span % _SPAN] for span in spans.tolist()]
             yield pd.DataFrame({"key": keys, "fragment": own, "copies": copies, "piece": pieces})
 
@@ -116,59 +116,67 @@ def _block(length: int):
     return run
 
 
-def _windows(length: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            hashes = []
-            for piece in batch["piece"]:
-                sums, down = _prefix_sums(piece)
-                hashes.append(mix((sums[length:] - sums[:-length]) * down[: len(piece) - length + 1]).view(np.int64))
-            yield pd.DataFrame({"key": batch["key"], "fragment": batch["fragment"], "windows": hashes})
-
-    return run
-
-
-def _in_large_groups(pieces: DataFrame, length: int) -> DataFrame:
-    """Repeated windows of groups too large for one block: each window's hash is counted, so no task holds a group."""
-    hashed = pieces.mapInPandas(_windows(length), "key bigint, fragment bigint, windows array<bigint>")
-    windows = staged(hashed, "windows").select("key", "fragment", F.posexplode("windows").alias("at", "window"))
-    again = windows.groupBy("key", "window").count().where("count > 1").select("key", "window")
-    span = F.col("at") * F.lit(_SPAN) + F.col("at") + length
-    return windows.join(again, ["key", "window"]).groupBy("key", "fragment").agg(F.collect_list(span).alias("found"))
-
-
-def _in_mixed_groups(docs: DataFrame, mixed: DataFrame, length: int) -> DataFrame:
+def _in_mixed_groups(texts: DataFrame, mixed: DataFrame, length: int, widths: list[int]) -> DataFrame:
     """(key, fragment, found): repeated spans within the fragments of groups that hold different ones."""
-    spark = docs.sparkSession
     different = mixed.groupBy("key", "fragment").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("text_id", "place", "span")).alias("source")
     )
     wanted = different.groupBy("source.text_id", "source.place").agg(
         F.collect_list(F.struct("key", "fragment", "copies", F.col("source.span").alias("span"))).alias("items")
     )
-    texts = docs.join(wanted, ["text_id", "place"]).select(
-        "text",
+    sources = texts.drop("copies").join(wanted, ["text_id", "place"]).select(
+        "raw",
         F.col("items.key").alias("keys"),
         F.col("items.fragment").alias("fragments"),
         F.col("items.copies").alias("copies"),
         F.col("items.span").alias("spans"),
     )
-    pieces = texts.mapInPandas(_cut, "key bigint, fragment bigint, copies bigint, piece binary")
-    pieces = staged(pieces, "pieces")
+    pieces = staged(sources.mapInPandas(_cut, "key bigint, fragment bigint, copies bigint, piece binary"), "pieces")
 
     large = staged(pieces.groupBy("key").agg(F.sum(F.length("piece")).alias("size")).where(F.col("size") > BLOCK_BYTES), "large_groups")
     small = pieces.join(large, "key", "left_anti")
     size = small.agg(F.sum(F.length("piece"))).first()[0] or 0
-    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = small.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(1 + 2 * size // BLOCK_BYTES))).repartition(tasks, "block")
     found = blocks.groupBy("block").applyInPandas(_block(length), "key bigint, fragment bigint, found array<bigint>")
     if not large.isEmpty():
-        found = found.union(_in_large_groups(pieces.join(large, "key", "left_semi"), length))
+        rest = pieces.join(large, "key", "left_semi").select(
+            "key", "fragment", "copies", F.unhex(F.md5("piece")).alias("text_id"), F.lit(0).cast("long").alias("place"), F.col("piece").alias("raw")
+        )
+        rest = staged(rest, "large_group_pieces")
+        spans = _repeated_spans(rest.select("text_id", "place", "copies", "raw"), length, widths)
+        found = found.union(rest.join(spans, "text_id").select("key", "fragment", F.col("spans").alias("found")))
     whole = F.array(F.length("piece").cast("long"))
     copied = pieces.where("copies > 1").select("key", "fragment", whole.alias("found"))
     return staged(found.where(F.size("found") > 0).union(copied), "repeated_fragments")
 
 
+def _repeated_spans(texts: DataFrame, length: int, widths: list[int]) -> DataFrame:
+    """(text_id, spans): what repeats in each different text of (text_id, place, copies, raw), dividing by the first width."""
+    found = texts.where(F.length("raw") >= length).mapInPandas(
+        _fragments(length, widths[0]),
+        "text_id binary, place bigint, copies bigint, keys array<bigint>, fragments array<bigint>, spans array<bigint>",
+    )
+    once = found.groupBy("text_id").agg(
+        F.sum("copies").alias("copies"), F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("keys", "fragments", "spans"))
+    )
+    once = staged(once, "fragments")
+    each = once.select("text_id", "place", "copies", F.inline(F.arrays_zip("keys", "fragments", "spans")).alias("key", "fragment", "span"))
+
+    groups = each.groupBy("key").agg(F.sum("copies").alias("n"), F.min("fragment").alias("low"), F.max("fragment").alias("high"))
+    groups = staged(groups.where("n > 1").select("key", (F.col("low") < F.col("high")).alias("mixed")), "shared_keys")
+    shared = staged(each.join(groups, "key"), "shared_fragments")
+
+    spans = shared.where("not mixed").select("text_id", F.array("span").alias("spans"))
+    mixed = shared.where("mixed")
+    if not mixed.isEmpty():
+        inside = _in_mixed_groups(texts, mixed, length, widths[1:])
+        start = F.shiftright("span", 32)
+        moved = F.transform("found", lambda span: span + start * F.lit(_SPAN + 1))
+        spans = spans.union(mixed.join(inside, ["key", "fragment"]).select("text_id", moved.alias("spans")))
+    return staged(spans.groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("spans")), "repeated_spans")
+
+
 def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     rows = []
     for text, found in zip(texts, spans):
@@ -184,10 +192,6 @@ def _without_spans(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["kept", "starts", "ends"], dtype=object)
 
 
-def _text_id(text: Column) -> Column:
-    return F.unhex(F.md5(text))
-
-
 def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Cut every byte covered by a string of length bytes that starts more than once in the documents' texts.
 
@@ -201,28 +205,9 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     Texts must be shorter than 2**31 bytes, as Spark's strings are.
     """
     docs = with_package(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    docs = docs.withColumn("text_id", _text_id(F.col("text"))).withColumn("place", F.xxhash64("doc_id"))
-    found = docs.where(F.octet_length("text") >= length).select("text_id", "place", "text")
-    found = found.mapInPandas(
-        _fragments(length), "text_id binary, place bigint, keys array<bigint>, fragments array<bigint>, spans array<bigint>"
-    )
-    once = found.groupBy("text_id").agg(
-        F.count("*").alias("copies"), F.min("place").alias("place"), *(F.first(c).alias(c) for c in ("keys", "fragments", "spans"))
-    )
-    once = staged(once, "fragments")
-    each = once.select("text_id", "place", "copies", F.inline(F.arrays_zip("keys", "fragments", "spans")).alias("key", "fragment", "span"))
-
-    groups = each.groupBy("key").agg(F.sum("copies").alias("n"), F.min("fragment").alias("low"), F.max("fragment").alias("high"))
-    groups = groups.where("n > 1").select("key", (F.col("low") < F.col("high")).alias("mixed"))
-    shared = staged(each.join(groups, "key"), "shared_fragments")
-
-    mixed = shared.where("mixed")
-    inside = _in_mixed_groups(docs, mixed, length)
-    start = F.shiftright("span", 32)
-    moved = F.transform("found", lambda span: span + start * F.lit(_SPAN + 1))
-    spans = shared.where("not mixed").select("text_id", F.array("span").alias("spans"))
-    spans = spans.union(mixed.join(inside, ["key", "fragment"]).select("text_id", moved.alias("spans")))
-    spans = spans.groupBy("text_id").agg(F.flatten(F.collect_list("spans")).alias("spans"))
+    docs = docs.withColumn("text_id", F.unhex(F.md5("text")))
+    texts = docs.select("text_id", F.xxhash64("doc_id").alias("place"), F.lit(1).cast("long").alias("copies"), F.col("text").cast("binary").alias("raw"))
+    spans = _repeated_spans(texts, length, [max(1, round(length * share)) for share in KEY_SHARES])
 
     joined = docs.join(spans, "text_id", "left")
     without_spans = F.pandas_udf(_without_spans, "kept binary, starts array<bigint>, ends array<bigint>")
