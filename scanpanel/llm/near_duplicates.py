@@ -6,6 +6,10 @@ once in 200,000 times.  The samples are also folded into an odd sketch, a
 bitmap of 512 parities: the bits that differ between two sketches estimate how
 many samples differ, which rejects candidates well below the threshold without
 touching their texts.  What is left is decided on the full shingle sets.
+
+Where many texts share a bucket and still differ, all their shingles are folded
+into a second bitmap.  Two such bitmaps never differ in more bits than the sets
+do in shingles, so it rejects texts just below the threshold and loses no link.
 """
 
 from __future__ import annotations
@@ -53,8 +57,13 @@ def band_keys(samples: np.ndarray) -> np.ndarray:
 
 
 def odd_sketch(samples: np.ndarray, words: int = SKETCH_WORDS) -> np.ndarray:
-    """Parity of the number of samples that hash to each bit of a bitmap of so many 64-bit words."""
-    bits = mix((samples | _SAMPLE_NO[: len(samples)]) ^ np.uint64(0x5BD1E995)) % np.uint64(words * 64)
+    """The parities of MinHash samples, each told apart by its number."""
+    return parities(samples | _SAMPLE_NO[: len(samples)], words)
+
+
+def parities(values: np.ndarray, words: int) -> np.ndarray:
+    """Parity of the number of values that hash to each bit of a bitmap of so many 64-bit words."""
+    bits = mix(values ^ np.uint64(0x5BD1E995)) % np.uint64(words * 64)
     odd = np.bincount(bits.astype(np.int64), minlength=words * 64) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -87,7 +96,8 @@ def _shingle_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _fine_sketches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for sets in _shingle_sets(batches):
         fine = [odd_sketch(minhash(own.view(np.uint64), FINE_SAMPLES), FINE_WORDS) for own in sets["shingles"]]
-        yield pd.DataFrame({"doc_id": sets["doc_id"], "fine": fine})
+        whole = [parities(own.view(np.uint64), FINE_WORDS) for own in sets["shingles"]]
+        yield pd.DataFrame({"doc_id": sets["doc_id"], "size": sets["shingles"].map(len), "fine": fine, "whole": whole})
 
 
 def _differing_bits(a: str, b: str) -> Column:
@@ -117,7 +127,7 @@ def _screened(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT).select("a", "b")
 
 
-def _to_smallest_hub(docs: DataFrame, shared: DataFrame, sketches: DataFrame) -> DataFrame:
+def _to_smallest_hub(docs: DataFrame, shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each member with the smallest of its buckets' hubs: one pair a document."""
     return _screened(shared.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"), sketches)
 
@@ -130,22 +140,25 @@ def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
     return labelled.join(split, "band", "left_semi")
 
 
-def _to_other_hubs(docs: DataFrame, buckets: DataFrame, sketches: DataFrame) -> DataFrame:
+def _to_other_hubs(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each member with every hub of its buckets that is in another component."""
     hubs = buckets.where("doc_id = hub").select("band", F.col("component").alias("hub_component"))
     apart = buckets.join(hubs, "band").where("component <> hub_component")
     return _screened(apart.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches)
 
 
-def _across_components(docs: DataFrame, buckets: DataFrame, sketches: DataFrame) -> DataFrame:
-    """All pairs of a bucket's members in different components that pass both sketches."""
+def _across_components(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
+    """The pairs of a bucket's members in different components that pass all sketches."""
     buckets = staged(buckets.select("band", "doc_id", "component"), "open_buckets")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    fine = docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi").mapInPandas(_fine_sketches, f"doc_id {id_type}, fine array<bigint>")
+    fine = docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    fine = fine.mapInPandas(_fine_sketches, f"doc_id {id_type}, size bigint, fine array<bigint>, whole array<bigint>")
     members = staged(buckets.join(sketches, "doc_id").join(fine, "doc_id"), "open_members")
     left, right = (members.select("band", *(F.col(c).alias(c + end) for c in members.columns if c != "band")) for end in ("_a", "_b"))
     apart = (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT)
-    close = left.join(right, apart & (_differing_fine_bits("fine_a", "fine_b") <= FINE_LIMIT))
+    # Sets of a and b shingles that differ in d have a similarity of (a + b - d) / (a + b + d).
+    may_reach = _differing_fine_bits("whole_a", "whole_b") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
+    close = left.join(right, apart & may_reach & (_differing_fine_bits("fine_a", "fine_b") <= FINE_LIMIT))
     return close.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
@@ -185,7 +198,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = same_id.select("a", F.col("doc_id").alias("b"))
     components = tested = None
     for pairs_of in (_to_smallest_hub, _to_other_hubs, _across_components):
-        pairs = pairs_of(docs, shared if components is None else _open_buckets(shared, components), sketches)
+        pairs = pairs_of(docs, shared if components is None else _open_buckets(shared, components), sketches, percent)
         pairs = staged(pairs if tested is None else pairs.join(tested, ["a", "b"], "left_anti"), "candidates")
         if components is None or not pairs.isEmpty():
             links = staged(links.union(_confirmed(docs, pairs, percent)), "confirmed")

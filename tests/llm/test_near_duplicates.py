@@ -3,7 +3,9 @@
 import random
 import re
 
-from scanpanel.llm.near_duplicates import near_duplicates
+import numpy as np
+
+from scanpanel.llm.near_duplicates import near_duplicates, parities
 
 SCHEMA = "doc_id long, text string, kept string"
 
@@ -68,3 +70,12 @@ def test_null_and_repeated_ids_and_empty_table(spark):
     assert sorted((r["doc_id"] or -1, r["component_id"], r["kept"]) for r in out if r["doc_id"]) == [(1, 1, True), (1, 1, True), (2, 1, False)]
     assert [(r["component_id"], r["kept"]) for r in out if r["doc_id"] is None] == [(None, True)]
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_parities_never_differ_in_more_bits_than_the_sets():
+    rng = np.random.default_rng(5)
+    for size in (1, 40, 3000):
+        own = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
+        other = np.unique(np.concatenate([own[size // 5 :], rng.integers(0, 2**63, size // 5, dtype=np.uint64)]))
+        bits = np.bitwise_count((parities(own, 64) ^ parities(other, 64)).view(np.uint64)).sum()
+        assert bits <= len(np.setxor1d(own, other))
