@@ -32,7 +32,7 @@ LOOK_ALIKE = "аеорсухіјѕԁһαεορτυνικ0134578@$"
 READ_AS___ = "aeopcyxijsdhaeoptuvikoieastbas"
 #: Phrases in which a listed stem is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "worthless check", "path to", "pathology")
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = (4, 5, 6, 7, 8)
 #: Labelled documents that a fit reads at most.
 SAMPLE = 40_000
 #: Evidence in nats that a stem's share of toxic texts lies above the base rate, and above one half.
