@@ -5,6 +5,8 @@ and ``store_roster`` Parquet tables.  Each job reads what it needs, builds
 its plan and returns the result DataFrame without running it, except jobs
 whose purpose is to write tables (loads, merges, streams): those write under
 the session's shared checkpoint folder and return the table they wrote.
+Given a ``root`` folder they keep their tables there instead, so that a later
+call adds to them and a stream resumes where it ended.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from scanpanel.plans.panel import (
     CURRENT_COLUMNS, PANEL_COLUMNS, PANEL_CSV_SCHEMA, current_panel, panel_from_scans, quarantine_rows,
     servings_panel,
 )
-from scanpanel.plans.store import PanelStore, every_month, full_load, load_id_of, merge_delivery
+from scanpanel.plans.store import PanelStore, delivery_id, every_month, full_load, load_id_of, merge_delivery
 from scanpanel.operators.tables import broadcast_if_small
 from scanpanel.session import run_folder, ship_package
 from scanpanel.sources.csv_io import read_csv, write_csv
@@ -311,27 +313,27 @@ def flagged_brands(spark: SparkSession, source_dir: str) -> DataFrame:
 DEFAULT_CUTOFF = "2022-01-01 00:00:00"
 
 
-def _store(spark: SparkSession, job: str) -> PanelStore:
-    return PanelStore(spark, run_folder(spark, job))
+def _store(spark: SparkSession, job: str, root: str | None = None) -> PanelStore:
+    return PanelStore(spark, root or run_folder(spark, job))
 
 
 def _cutoff(cutoff: str):
     return F.to_timestamp_ntz(F.lit(cutoff))
 
 
-def load_scan_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def load_scan_panel(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Validate, quarantine and write the current panel under the checkpoint folder; return it."""
     scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
-    store = _store(spark, "load_scan_panel")
-    panel = full_load(store, scans, catalog, load_id_of("full", table_path(source_dir, "cereal_scans")))
+    store = _store(spark, "load_scan_panel", root)
+    panel = full_load(store, scans, catalog, delivery_id(spark, "full", table_path(source_dir, "cereal_scans")))
     return panel.select(*CURRENT_COLUMNS)
 
 
-def scan_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
+def scan_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the rejected rows to the quarantine table of a load; return that load's rows."""
     scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
-    store = _store(spark, "scan_quarantine")
-    load_id = load_id_of("quarantine", table_path(source_dir, "cereal_scans"))
+    store = _store(spark, "scan_quarantine", root)
+    load_id = delivery_id(spark, "quarantine", table_path(source_dir, "cereal_scans"))
     store.write_quarantine(quarantine_rows(scans, catalog), load_id)
     return store.quarantine().where(F.col("load_id") == load_id).drop("load_id")
 
@@ -374,24 +376,24 @@ def refresh_monthly_reports(spark: SparkSession, source_dir: str, cutoff: str =
         .where("manufacturername IS NOT NULL OR sales IS NOT NULL OR share IS NOT NULL")
 
 
-def stream_scan_panel(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_scan_panel(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run the streaming upsert over the delivery folder until it is drained; return the panel."""
     scans_path = table_path(source_dir, "cereal_scans")
     check_stream_schema(spark, scans_path)
     ship_package(spark)
-    store = _store(spark, "stream_scan_panel")
+    store = _store(spark, "stream_scan_panel", root)
     query = maintain_panel(scan_stream(spark, source_dir), read_catalog(spark, source_dir), store,
                            f"{store.root}/checkpoint")
     query.awaitTermination()
     return store.panel().select(*CURRENT_COLUMNS)
 
 
-def stream_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Keep monthly revenue current from the scan stream; return the report once drained."""
     scans_path = table_path(source_dir, "cereal_scans")
     check_stream_schema(spark, scans_path)
     ship_package(spark)
-    store = _store(spark, "stream_monthly_sales")
+    store = _store(spark, "stream_monthly_sales", root)
     sales_path = f"{store.root}/monthly_sales"
     query = maintain_monthly_sales(scan_stream(spark, source_dir), read_catalog(spark, source_dir), store,
                                    sales_path, f"{store.root}/checkpoint")

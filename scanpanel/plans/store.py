@@ -2,22 +2,25 @@
 
 Layout under one root folder:
 
-    panel/        current panel, every source column, partitioned by month
+    panel/        rows partitioned by version and month, each version written once
+    current/      numbered lists of the version that holds each month; the last one counts
     quarantine/   rejected rows with their reason, partitioned by load_id
-    staging/      merged months waiting to replace their partitions
-
-Restart safety.  A full load rewrites the panel as one committed Spark job;
-re-running it gives the same table.  Quarantine rows go to their load's own
-partition with dynamic partition overwrite, so re-running a load replaces
-its rows instead of repeating them and never touches earlier loads.  A
-merge writes the merged months to a fresh staging folder first and then
-replaces only those month partitions; merging the same delivery again
-changes nothing because the pick of the current row is a total order.
+    staging/      refreshed reports waiting to replace their partitions
+
+Restart safety.  Loads and merges write their months as a new version beside
+the stored ones and then publish a new list in one rename, so a stop at any
+point leaves the panel as it was and the load can simply run again.  Merging
+the same delivery again changes nothing, because the pick of the current row
+is a total order.  Quarantine rows go to their load's own partition with
+dynamic partition overwrite, so re-running a load replaces its rows instead
+of repeating them and never touches earlier loads.  Replaced versions stay
+on disk for readers that still use them.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import uuid
 from collections.abc import Sequence
@@ -40,25 +43,9 @@ QUARANTINE_SCHEMA = T.StructType([
 class PanelStore:
     """Paths and read/write steps of one stored panel."""
 
-    def __init__(self, spark: SparkSession, root: str, files_per_month: int | None = None):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        if files_per_month is None:
-            parts = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-            files_per_month = max(1, parts // 8)
-        self.files_per_month = files_per_month
-
-    def _by_month(self, df: DataFrame) -> DataFrame:
-        """Cluster rows by month before a month-partitioned write.
-
-        Without it every task writes a file into every month.  Each month is
-        spread over ``files_per_month`` hash buckets of the row key, so a
-        large month still splits across tasks.
-        """
-        if self.files_per_month <= 1:
-            return df.repartition("month")
-        bucket = F.pmod(F.xxhash64("store", "upc"), F.lit(self.files_per_month))
-        return df.repartition(F.col("month"), bucket)
 
     @property
     def panel_path(self) -> str:
@@ -74,14 +61,39 @@ class PanelStore:
     # ---- reading ------------------------------------------------------------
 
     def panel(self) -> DataFrame:
-        return self.spark.read.schema(SCAN_SCHEMA).parquet(self.panel_path).select(*SCAN_SCHEMA.names)
+        return self.panel_months(None)
 
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
-    def panel_months(self, months: Sequence[int]) -> DataFrame:
-        """Stored rows of some months only; the month filter prunes partitions."""
-        return self.panel().where(F.col("month").isin(list(months)))
+    def panel_months(self, months: Sequence[int] | None) -> DataFrame:
+        """Stored rows of some months (None: all); only their folders are read."""
+        versions = self.versions()
+        paths = [f"{self.panel_path}/version={v}/month={m}" for m, v in versions.items() if months is None or m in months]
+        if not paths:
+            return self.spark.createDataFrame([], SCAN_SCHEMA)
+        reader = self.spark.read.schema(SCAN_SCHEMA).option("basePath", self.panel_path)
+        return reader.parquet(*paths).select(*SCAN_SCHEMA.names)
+
+    def _listed(self, folder: str) -> list[str]:
+        """Names in a folder of the store, in order; none if it does not exist."""
+        fs, path = self._located(folder)
+        return sorted(f.getPath().getName() for f in fs.listStatus(path)) if fs.exists(path) else []
+
+    def _located(self, path: str):
+        located = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        return located.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), located
+
+    def _lists(self) -> list[str]:
+        return [name for name in self._listed(f"{self.root}/current") if name.endswith(".json")]
+
+    def versions(self) -> dict[int, str]:
+        """The version that holds each stored month."""
+        lists = self._lists()
+        if not lists:
+            return {}
+        text = self.spark.read.text(f"{self.root}/current/{lists[-1]}", wholetext=True).first()[0]
+        return {int(month): version for month, version in json.loads(text).items()}
 
     # ---- writing ------------------------------------------------------------
 
@@ -91,22 +103,38 @@ class PanelStore:
             .partitionBy("load_id").parquet(self.quarantine_path)
 
     def write_full(self, current: DataFrame) -> None:
-        self._by_month(current.select(*SCAN_SCHEMA.names)).write.mode("overwrite") \
-            .partitionBy("month").parquet(self.panel_path)
+        """Make these rows the whole panel."""
+        self._publish(self._write_version(current))
 
     def replace_months(self, rows: DataFrame) -> None:
-        """Replace the month partitions present in rows, through a staging folder."""
-        staging = self.staging_path()
-        rows.select(*SCAN_SCHEMA.names).write.mode("overwrite").parquet(staging)
-        staged = self.spark.read.schema(SCAN_SCHEMA).parquet(staging).select(*SCAN_SCHEMA.names)
-        self._by_month(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("month").parquet(self.panel_path)
+        """Replace the months present in rows; all others stay as they are."""
+        fresh = self._write_version(rows)
+        self._publish(self.versions() | fresh)
 
-    def exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        path = jvm.org.apache.hadoop.fs.Path(self.panel_path)
-        return path.getFileSystem(conf).exists(path)
+    def _write_version(self, rows: DataFrame) -> dict[int, str]:
+        """Write rows beside the stored ones; returns the months written with their version.
+
+        Rows are clustered by month, so that a task writes few files; the
+        hint lets Spark split a large month and join small ones.
+        """
+        version = f"v{uuid.uuid4().hex}"
+        folder = f"{self.panel_path}/version={version}"
+        rows.select(*SCAN_SCHEMA.names).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
+        return {int(name.removeprefix("month=")): version for name in self._listed(folder) if name.startswith("month=")}
+
+    def _publish(self, versions: dict[int, str]) -> None:
+        """Put a new list in place in one step; fails if another writer took its number first."""
+        lists = self._lists()
+        number = int(lists[-1].removesuffix(".json")) + 1 if lists else 0
+        fs, draft = self._located(f"{self.root}/current/{uuid.uuid4().hex}.draft")
+        out = fs.create(draft, False)
+        try:
+            out.write(bytearray(json.dumps(versions).encode()))
+        finally:
+            out.close()
+        _, target = self._located(f"{self.root}/current/{number:012d}.json")
+        if fs.exists(target) or not fs.rename(draft, target):
+            raise RuntimeError(f"another load changed the panel under {self.root}; run this one again")
 
 
 def load_id_of(*parts: str) -> str:
@@ -114,6 +142,13 @@ def load_id_of(*parts: str) -> str:
     return hashlib.sha1("|".join(parts).encode()).hexdigest()[:16]
 
 
+def delivery_id(spark: SparkSession, kind: str, path: str) -> str:
+    """A load's identifier from the files at path: the same for a re-run, another once they have changed."""
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return load_id_of(kind, path, str(fs.getFileStatus(located).getModificationTime()), str(fs.getContentSummary(located).getLength()))
+
+
 def full_load(store: PanelStore, scans: DataFrame, catalog: DataFrame, load_id: str) -> DataFrame:
     """Validate, quarantine and write the whole current panel; returns the stored panel."""
     checked = with_reason(scans, catalog)
@@ -137,11 +172,7 @@ def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, l
         touched = sorted(r[0] for r in best.select("month").distinct().collect())
         if not touched:
             return []
-        if store.exists():
-            merged = pick_current(store.panel_months(touched).unionByName(best))
-        else:
-            merged = best
-        store.replace_months(merged)
+        store.replace_months(pick_current(store.panel_months(touched).unionByName(best)))
         return touched
     finally:
         best.unpersist()

@@ -10,8 +10,8 @@ the stored table itself rather than a bounded in-memory state.
 
 Progress lives in the checkpoint: after a stop the query resumes with the
 first unfinished batch.  A batch that ran partly is run again in full, and
-since both writes are overwrites of the batch's own partitions and the merge
-is idempotent, nothing is lost or counted twice.
+since its quarantine rows replace those of the first try and the merge is
+idempotent, nothing is lost or counted twice.
 
 ``monthly_sales`` runs the same upsert and then recomputes total revenue of
 the touched months into a report table partitioned by month.
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from scanpanel.plans.market import monthly_sales
 from scanpanel.plans.panel import servings_panel
-from scanpanel.plans.store import PanelStore, every_month, merge_delivery
+from scanpanel.plans.store import PanelStore, every_month, load_id_of, merge_delivery
 from scanpanel.sources.scans import SCAN_SCHEMA, check_schema, nan_as_null
 
 
@@ -45,8 +45,9 @@ def check_stream_schema(spark: SparkSession, path: str) -> None:
     check_schema(spark.read.parquet(path).schema, SCAN_SCHEMA, "cereal_scans")
 
 
-def _upsert_batch(store: PanelStore, catalog: DataFrame, batch: DataFrame, batch_id: int) -> list[int]:
-    return merge_delivery(store, batch, catalog, load_id=f"batch-{batch_id:08d}")
+def _upsert_batch(store: PanelStore, catalog: DataFrame, batch: DataFrame, batch_id: int, checkpoint: str) -> list[int]:
+    # Batch numbers start anew with every checkpoint, so its path tells two streams apart.
+    return merge_delivery(store, batch, catalog, load_id=f"{load_id_of('stream', checkpoint)}-{batch_id:08d}")
 
 
 def maintain_panel(stream: DataFrame, catalog: DataFrame, store: PanelStore, checkpoint: str,
@@ -55,7 +56,7 @@ def maintain_panel(stream: DataFrame, catalog: DataFrame, store: PanelStore, che
     catalog = catalog.select("upc")
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _upsert_batch(store, catalog, batch, batch_id)
+        _upsert_batch(store, catalog, batch, batch_id, checkpoint)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if query_name:
@@ -71,7 +72,7 @@ def maintain_monthly_sales(stream: DataFrame, catalog: DataFrame, store: PanelSt
     spark = stream.sparkSession
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        touched = _upsert_batch(store, catalog, batch, batch_id)
+        touched = _upsert_batch(store, catalog, batch, batch_id, checkpoint)
         months = [m for m in touched if m > 0]
         if not months:
             return

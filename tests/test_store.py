@@ -4,6 +4,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from helpers import catalog_frame, rows_of, scan_row, scans_frame
 from scanpanel import jobs
@@ -42,6 +43,43 @@ def test_merge_equals_full_reload_for_every_cutoff_and_is_idempotent(spark, scra
         assert store.quarantine().count() == 1
 
 
+def test_a_merge_stopped_before_it_ends_changes_nothing_and_can_run_again(spark, scratch, monkeypatch):
+    scans, catalog = scans_frame(spark, _rows()), catalog_frame(spark)
+    cutoff = dt.datetime(2017, 3, 20)
+    store = PanelStore(spark, scratch)
+    full_load(store, scans.where(scans.loaded_at < cutoff), catalog, "before")
+    before = rows_of(store.panel())
+    delivery = scans.where(scans.loaded_at >= cutoff)
+
+    def stop(versions):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(store, "_publish", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge_delivery(store, delivery, catalog, "delivery")
+    assert before and rows_of(store.panel()) == before
+    merge_delivery(store, delivery, catalog, "delivery")
+    assert rows_of(store.panel()) == rows_of(current_panel(scans, catalog))
+
+
+def test_a_store_without_good_rows_is_an_empty_panel(spark, scratch):
+    bad = scans_frame(spark, [scan_row(price_mon=-1.0)])
+    store = PanelStore(spark, scratch)
+    assert merge_delivery(store, bad, catalog_frame(spark), "bad") == []
+    assert store.panel().columns == SCAN_SCHEMA.names and store.panel().count() == 0
+    assert full_load(store, bad, catalog_frame(spark), "bad").count() == 0
+
+
+def test_a_stream_with_its_own_root_resumes(spark, sf0001, scratch):
+    for name in ("cereal_scans", "product_catalog"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(f"{scratch}/in/{name}.parquet")
+    first = rows_of(jobs.stream_scan_panel(spark, f"{scratch}/in", root=f"{scratch}/kept"))
+    versions = PanelStore(spark, f"{scratch}/kept").versions()
+    assert rows_of(jobs.stream_scan_panel(spark, f"{scratch}/in", root=f"{scratch}/kept")) == first
+    assert PanelStore(spark, f"{scratch}/kept").versions() == versions
+
+
 def test_quarantine_keeps_earlier_loads(spark, scratch):
     store = PanelStore(spark, scratch)
     scans = scans_frame(spark, _rows())
