@@ -217,8 +217,8 @@ def competition_network(spark: SparkSession, source_dir: str, rho: float = netwo
     return network.competition_edges(sparse_covariance(spark, source_dir, rho).persist())
 
 
-def competition_vertices(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
-    return network.competition_vertices(sparse_covariance(spark, source_dir, rho))
+def competition_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
+    return network.competition_vertices(firm_price_panel(spark, source_dir))
 
 
 def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFrame:

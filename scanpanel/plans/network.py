@@ -193,9 +193,9 @@ def competition_edges(w: DataFrame, by: Sequence[str] = (), rel_tol: float = 1e-
         .select(*by, F.col("firm_a").alias("src"), F.col("firm_b").alias("dst"), F.col("w").alias("weight"))
 
 
-def competition_vertices(w: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Every firm of the market, isolated ones included."""
-    return w.select(*by, F.col("firm_a").alias("name")).distinct()
+def competition_vertices(fpp: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Every firm of the price panel, isolated ones included; needs no solved network."""
+    return fpp.select(*by, F.col(FIRM).alias("name")).distinct()
 
 
 # ---- DuckDB statements, over the panel CTE ----------------------------------

@@ -17,7 +17,8 @@ def test_edges_and_isolated_vertices(spark):
     w = spark.createDataFrame([("a", "a", 2.3, 1.0), ("a", "b", 0.0, 0.0), ("b", "a", 0.0, 0.0), ("b", "b", 1.3, 1.0)],
                               "firm_a string, firm_b string, w double, precision double")
     assert network.competition_edges(w).count() == 0
-    assert sorted(r.name for r in network.competition_vertices(w).collect()) == ["a", "b"]
+    prices = spark.createDataFrame([(1, "a", 2.0), (2, "a", 2.5), (2, "b", 3.0)], "month int, manufacturername string, price double")
+    assert sorted(r.name for r in network.competition_vertices(prices).collect()) == ["a", "b"]
 
 
 def test_factor_laws(spark, sf001):
