@@ -28,11 +28,26 @@ ISO_DATE = r"\d{4}-\d{2}-\d{2}(?![\w-])"
 DOTTED_DATE = r"\d{2}\.\d{2}\.\d{4}(?![\w]|\.\d)"
 SLASHED_DATE = r"\d{2}/\d{2}/\d{4}(?![\w/])"
 SOCIAL = r"\d{3}-\d{2}-\d{4}(?![\w-])"
-CARD = r"\d(?:[ -]?\d){12,18}(?![\w-])"
+#: Card numbers in their usual groups or unbroken; a further number may follow.
+GROUPED_CARDS = (r"\d{4}(?:[ -]\d{4}){3}(?!\w)", r"\d{4}[ -]\d{6}[ -]\d{4,5}(?!\w)", r"\d{13,19}(?!\w)", r"\d{4}(?:[ -]\d{4}){3}[ -]\d{3}(?!\w)")
+#: Phone numbers that stand out among other numbers.
+PLAIN_PHONE = r"(?:\d{3}[ .-]\d{3}[ .-]\d{4}|\d{2,4}(?:-\d{3,4}){2})(?![\w-])"
+#: A digit of a number in any other groups, which ends where a clearer value begins.
+NEXT_DIGIT = r"(?:\d|[ -](?!" + "|".join((ISO_DATE, SOCIAL, PLAIN_PHONE, *GROUPED_CARDS)) + r")\d)"
+LOOSE_CARDS = tuple(rf"(?!{PLAIN_PHONE})\d{NEXT_DIGIT}{end}" for end in (r"{12,18}(?![ -]?\w)", r"{15}(?![\w-])"))
+#: Where a card number may begin, also after another number and a hyphen.
+CARD_START = rf"(?<![\w.+@])(?<!\D-)(?!{EMAIL}|{ISO_DATE}|{SOCIAL})(?=\d(?:[ -]?\d){{12}})"
+#: Noncharacters, which texts do not use, set before card numbers of 13 to 19 digits with a right check digit.
+MARKS = "".join(map(chr, range(0xFDD0, 0xFDD7)))
+CARD = "(?:" + "|".join(rf"{mark}\d(?:[ -]?[{MARKS}]?\d){{{n}}}" for n, mark in enumerate(MARKS, 12)) + ")"
+#: Other long numbers, which stay as they are.
+NUMBER = rf"\d{NEXT_DIGIT}{{12,18}}(?![\w-])"
 PHONE = r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?|\d{2,4}[ .-])\d{3,4}[ .-]\d{3,4}(?![\w-])|\+\d(?:[ .-]?\d){7,13}(?![\w-])"
 ACCESS_KEY = r"AKIA[0-9A-Z]{16}(?!\w)"
 #: Any of the formats, where no word, number or address runs on from before.
-VALUE = r"(?<![\w.+@-])(?:" + "|".join((EMAIL, ISO_DATE, DOTTED_DATE, SLASHED_DATE, ADDRESS, SOCIAL, CARD, PHONE, ACCESS_KEY)) + ")"
+VALUE = rf"{CARD}|(?<![\w.+@-])(?:" + "|".join(
+    (EMAIL, ISO_DATE, DOTTED_DATE, SLASHED_DATE, ADDRESS, SOCIAL, PLAIN_PHONE, NUMBER, rf"(?!\d+ {PLAIN_PHONE})(?:{PHONE})", ACCESS_KEY)
+) + ")"
 
 #: Dates are permuted among the 270 x 271 days from this one on (to the year 2100).
 FIRST_DAY = "1900-01-01"
@@ -101,6 +116,32 @@ def _check_digit(digits: Column) -> Column:
     return F.pmod(-_check_sum(digits), F.lit(10)).cast("string")
 
 
+def _has_check_digit(digits: Column) -> Column:
+    return _check_digit(F.substring(digits, F.lit(1), F.length(digits) - 1)) == F.substring(digits, -1, 1)
+
+
+def _with_marked_cards(text: Column) -> Column:
+    """The text with a mark before each card number, which tells its length.
+
+    Only the check digit tells a card number from the numbers beside it, so
+    every place where one may begin is tried, in the usual groups first.
+    """
+
+    def mark(ahead: Column) -> Column:
+        forms = F.array(*(F.regexp_extract(ahead, f"^(?:{form})", 0) for form in GROUPED_CARDS + LOOSE_CARDS))
+        valid = F.filter(F.transform(forms, _digits), lambda digits: (digits != "") & _has_check_digit(digits))
+        # After a year or the like, four groups may pass by chance when the card begins with the second.
+        later = _digits(F.regexp_extract(ahead, r"^(?:[01789]\d|2[0189])\d\d[ -]([2-6]\d{3}(?:[ -]\d{4}){3})(?!\w)", 1))
+        found = F.when((later != "") & _has_check_digit(later), F.lit(None)).otherwise(F.get(valid, F.lit(0)))
+        return F.coalesce(F.substring(F.lit(MARKS), F.length(found) - 12, F.lit(1)), F.lit(""))
+
+    # A blank before the text keeps a first piece before a card at its very start.
+    pieces = F.split(F.concat(F.lit(" "), text), CARD_START, -1)
+    marks = F.transform(F.regexp_extract_all(text, F.lit(CARD_START + r"(?=((?s:.{13,70})))"), F.lit(1)), mark)
+    marked = F.array_join(F.zip_with(pieces, F.concat(F.array(F.lit("")), marks), lambda piece, sign: F.concat(sign, piece)), "")
+    return F.when(text.rlike(CARD_START), F.substring(marked, F.lit(2), F.length(marked))).otherwise(text)
+
+
 def _date(value: Column, key: Column, form: str) -> Column:
     """The pseudonym of a date between FIRST_DAY and the end of the range; null for any other text."""
     high, low = DAY_HALVES
@@ -130,7 +171,7 @@ def pseudonym(value: Column, key: Column) -> Column:
         .when(is_a(SLASHED_DATE), F.coalesce(_date(value, key, "MM/dd/yyyy"), _date(value, key, "dd/MM/yyyy")))
         .when(is_a(ADDRESS), F.when(F.forall(octets, lambda o: o <= 255), dotted))
         .when(is_a(SOCIAL), F.when(~value.rlike("^(000|666|9)|-00-|0000$"), _in_layout(value, _text_feistel(key, "social", digits))))
-        .when(is_a(CARD) & (_check_digit(payload) == F.substring(digits, -1, 1)), _in_layout(value, F.concat(card, _check_digit(card))))
+        .when(is_a(CARD) & _has_check_digit(digits), _in_layout(F.regexp_replace(value, f"[{MARKS}]", ""), F.concat(card, _check_digit(card))))
         .when(is_a(PHONE), F.concat(country, _in_layout(local, _text_feistel(key, "phone", _digits(local)))))
         .when(is_a(ACCESS_KEY), F.concat(F.lit("AKIA"), _text_feistel(key, "access", F.substring(value, 5, 16))))
     )
@@ -144,6 +185,7 @@ def pseudonymised(docs: DataFrame, key: str | None = None) -> DataFrame:
     empty.  key is the secret that links pseudonyms across runs: by default the
     session's KEY_SETTING, else a fresh one that links them within this run.
     """
+    docs = docs.withColumn("text", _with_marked_cards(F.col("text")))
     secret = F.lit(key or docs.sparkSession.conf.get(KEY_SETTING, None) or uuid.uuid4().hex)
     values = F.regexp_extract_all("text", F.lit(VALUE), F.lit(0))
     fresh = F.transform(values, lambda value: pseudonym(value, secret))

@@ -52,6 +52,26 @@ def test_pseudonyms_keep_formats_and_link_equal_values(spark):
     assert out == by_id(pseudonymised(documents(spark, texts), "key"), "text") != by_id(pseudonymised(documents(spark, texts), "other"), "text")
 
 
+def test_cards_and_phones_are_found_beside_other_numbers(spark):
+    # Made-up personal values; {} stands for the card or phone number.
+    cards = ["4111 1111 1111 1111", "4111-1111-1111-1111", "4111111111111111", "41111111 11111111"]
+    phones = ["555-123-4567", "555 123 4567"]
+    around = ["{} 12/27", "{} 123", "no 12 {}", "7 {} 123 Main St", "{}", "2024 {} 2027", "12 {}, 2024-01-15", "{} {}"]
+    cases = [(value, form) for value in cards + phones for form in around]
+    cases += [("3782 822463 10005", form) for form in around] + [("4111-1111-1111-1111", form) for form in ("12-{}", "{}-123")]
+    out = by_id(pseudonymised(documents(spark, [form.replace("{}", value) for value, form in cases]), "key"), "text")
+    alone = {value: out[i] for i, (value, form) in enumerate(cases) if form == "{}"}
+    assert all(new != value for value, new in alone.items())
+    wrong = [(value, form, out[i]) for i, (value, form) in enumerate(cases) if "2024-01-15" not in form and out[i] != form.replace("{}", alone[value])]
+    assert not wrong
+    assert all(out[i].startswith(f"12 {alone[value]}, ") for i, (value, form) in enumerate(cases) if "2024-01-15" in form)
+
+
+def test_long_numbers_without_a_check_digit_stay(spark):
+    texts = ["4111 1111 1111 1112", "100 200 300 400 500 600", "\ufdd3 1 \ufdd3", "4111 1111 1111 1112 12/27"]
+    assert list(by_id(pseudonymised(documents(spark, texts), "key"), "text").values()) == texts
+
+
 def test_pseudonyms_are_a_permutation_of_their_format(spark):
     texts = [f"123-45-{n:04d}" for n in range(1, 400)]
     out = by_id(pseudonymised(documents(spark, texts), "key"), "text")
