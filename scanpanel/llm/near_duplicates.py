@@ -2,7 +2,7 @@
 
 Each text's set of word shingles gives 128 MinHash samples.  Bands of four
 samples find candidate pairs; at a similarity of 0.75 all 32 bands miss a pair
-once in 200,000 times.  The samples are also folded into an odd sketch, a
+once in 200,000 times.  Lower thresholds take shorter bands and wider limits.  The samples are also folded into an odd sketch, a
 bitmap of 512 parities: the bits that differ between two sketches estimate how
 many samples differ, which rejects candidates well below the threshold without
 touching their texts.  What is left is decided on the full shingle sets.
@@ -15,8 +15,9 @@ do in shingles, so it rejects texts just below the threshold and loses no link.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -35,6 +36,8 @@ SKETCH_LIMIT = 100
 #: The same for the few texts whose buckets stay open: more samples, a longer sketch, so a sharper estimate.
 FINE_SAMPLES, FINE_WORDS, FINE_LIMIT = 1024, 64, 590
 PERCENT = 75
+#: Share of pairs at the threshold that all bands together may miss.
+MISSED = 1e-5
 
 _SEEDS = mix(np.arange(1, FINE_SAMPLES + 1, dtype=np.uint64)) | np.uint64(1)
 _OFFSETS = mix(np.arange(10_001, FINE_SAMPLES + 10_001, dtype=np.uint64))
@@ -51,8 +54,25 @@ def minhash(shingles: np.ndarray, samples: int = SAMPLES) -> np.ndarray:
     return low
 
 
-def band_keys(samples: np.ndarray) -> np.ndarray:
-    tagged = mix(samples | _SAMPLE_NO[: len(samples)]).reshape(-1, BAND_ROWS)
+def band_rows(percent: int) -> int:
+    """Samples in a band, as many as find nearly all pairs of this similarity."""
+    for rows in (BAND_ROWS, 2, 1):
+        if (1 - (percent / 100) ** rows) ** (SAMPLES // rows) <= MISSED:
+            return rows
+    raise ValueError(f"{SAMPLES} samples do not find pairs of {percent} percent similarity")
+
+
+def sketch_limit(percent: int, samples: int, words: int, least: int) -> int:
+    """Differing sketch bits that pairs of this similarity hardly ever exceed: six standard deviations above the mean."""
+    bits, apart = words * 64, 1 - percent / 100
+    thrown = 2 * samples * apart
+    even, both = (1 - 2 / bits) ** thrown, (1 - 4 / bits) ** thrown
+    variance = (bits + bits * (bits - 1) * both - (bits * even) ** 2) / 4 + 4 * samples * apart * (1 - apart) * even**2
+    return max(least, math.ceil(bits / 2 * (1 - even) + 6 * math.sqrt(variance))) if percent < PERCENT else least
+
+
+def band_keys(samples: np.ndarray, rows: int = BAND_ROWS) -> np.ndarray:
+    tagged = mix(samples | _SAMPLE_NO[: len(samples)]).reshape(-1, rows)
     return mix(tagged.sum(axis=1, dtype=np.uint64)).view(np.int64)
 
 
@@ -68,7 +88,7 @@ def parities(values: np.ndarray, words: int) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _signatures(batches: Iterator[pd.DataFrame], band: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = []
         for first, texts in steps(batch["text"]):
@@ -77,7 +97,7 @@ def _signatures(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 own = np.unique(shingle_rows(words[bounds[i] : bounds[i + 1]]))
                 if len(own):
                     samples = minhash(own)
-                    rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), band_keys(samples), odd_sketch(samples)))
+                    rows.append((len(own), hashlib.blake2b(own.tobytes(), digest_size=16).digest(), band_keys(samples, band), odd_sketch(samples)))
                 else:
                     rows.append((0, None, None, None))
         made = pd.DataFrame(rows, columns=["n_shingles", "set_id", "bands", "sketch"], dtype=object)
@@ -121,15 +141,16 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(shared * 100 >= union * percent).select("a", "b")
 
 
-def _screened(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+def _screened(pairs: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sketches differ in few enough bits."""
+    limit = sketch_limit(percent, SAMPLES, SKETCH_WORDS, SKETCH_LIMIT)
     side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias("sketch_" + name))
-    return pairs.join(side("a"), "a").join(side("b"), "b").where(_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT).select("a", "b")
+    return pairs.join(side("a"), "a").join(side("b"), "b").where(_differing_bits("sketch_a", "sketch_b") <= limit).select("a", "b")
 
 
 def _to_smallest_hub(docs: DataFrame, shared: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Each member with the smallest of its buckets' hubs: one pair a document."""
-    return _screened(shared.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"), sketches)
+    return _screened(shared.where("doc_id <> hub").groupBy(F.col("doc_id").alias("b")).agg(F.min("hub").alias("a")).select("a", "b"), sketches, percent)
 
 
 def _open_buckets(shared: DataFrame, components: DataFrame) -> DataFrame:
@@ -144,7 +165,7 @@ def _to_other_hubs(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, per
     """Each member with every hub of its buckets that is in another component."""
     hubs = buckets.where("doc_id = hub").select("band", F.col("component").alias("hub_component"))
     apart = buckets.join(hubs, "band").where("component <> hub_component")
-    return _screened(apart.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches)
+    return _screened(apart.select(F.col("hub").alias("a"), F.col("doc_id").alias("b")).distinct(), sketches, percent)
 
 
 def _across_components(docs: DataFrame, buckets: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
@@ -155,10 +176,11 @@ def _across_components(docs: DataFrame, buckets: DataFrame, sketches: DataFrame,
     fine = fine.mapInPandas(_fine_sketches, f"doc_id {id_type}, size bigint, fine array<bigint>, whole array<bigint>")
     members = staged(buckets.join(sketches, "doc_id").join(fine, "doc_id"), "open_members")
     left, right = (members.select("band", *(F.col(c).alias(c + end) for c in members.columns if c != "band")) for end in ("_a", "_b"))
-    apart = (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= SKETCH_LIMIT)
+    limit, fine_limit = sketch_limit(percent, SAMPLES, SKETCH_WORDS, SKETCH_LIMIT), sketch_limit(percent, FINE_SAMPLES, FINE_WORDS, FINE_LIMIT)
+    apart = (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= limit)
     # Sets of a and b shingles that differ in d have a similarity of (a + b - d) / (a + b + d).
     may_reach = _differing_fine_bits("whole_a", "whole_b") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
-    close = left.join(right, apart & may_reach & (_differing_fine_bits("fine_a", "fine_b") <= FINE_LIMIT))
+    close = left.join(right, apart & may_reach & (_differing_fine_bits("fine_a", "fine_b") <= fine_limit))
     return close.select(F.least("doc_id_a", "doc_id_b").alias("a"), F.greatest("doc_id_a", "doc_id_b").alias("b")).distinct()
 
 
@@ -174,6 +196,8 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     afterwards are compared with further hubs and then with each other, behind
     the sketch.
 
+    A percent too low for the samples to find its pairs (under 9) is an error.
+
     Null or blank texts have no shingles and are linked with nothing.  A row
     without doc_id is linked with nothing either, has no component and is
     kept.  Rows that repeat a doc_id share one component.
@@ -181,7 +205,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = with_package(docs.select("doc_id", "text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {id_type}, n_shingles bigint, set_id binary, bands array<bigint>, sketch array<bigint>"
-    signed = staged(docs.mapInPandas(_signatures, schema), "signatures")
+    signed = staged(docs.mapInPandas(partial(_signatures, band=band_rows(percent)), schema), "signatures")
 
     known = signed.where("doc_id is not null and set_id is not null")
     classes = staged(

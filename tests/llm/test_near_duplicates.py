@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pytest
 
 from scanpanel.llm.near_duplicates import near_duplicates, parities
 
@@ -64,6 +65,19 @@ def test_large_group_of_copies_is_one_component(spark):
     assert [i for i, (_, _, kept) in got.items() if kept] == [0]
 
 
+def test_lower_thresholds_find_their_pairs(spark):
+    rng = random.Random(8)
+    words = lambda n: [f"w{rng.randrange(10**9)}" for _ in range(n)]
+    rows = []
+    for i in range(0, 200, 2):
+        shared = words(204)
+        rows += [(i, " ".join(shared + words(100)), None), (i + 1, " ".join(shared + words(100)), None)]
+    out = near_duplicates(spark.createDataFrame(rows, SCHEMA), 50).collect()
+    assert {r["doc_id"]: r["component_id"] for r in out} == {i: i - i % 2 for i in range(200)}
+    with pytest.raises(ValueError):
+        near_duplicates(spark.createDataFrame(rows, SCHEMA), 5)
+
+
 def test_null_and_repeated_ids_and_empty_table(spark):
     rows = [(None, "a b c d e f", None), (1, "a b c d e f", None), (1, "x y z", None), (2, "x y z", None)]
     out = near_duplicates(spark.createDataFrame(rows, SCHEMA)).collect()
