@@ -1,7 +1,7 @@
 """Toxicity scores from a weighted lexicon of word stems, learned from labelled texts.
 
 Texts are folded first: look-alike letters, accents, digits and symbols that
-stand for letters become plain letters.  Stems that mark toxic texts get
+stand for letters become plain letters; l becomes i, as 1 is written for both.  Stems that mark toxic texts get
 log-odds weights; an Aho-Corasick automaton finds them at word starts in one
 pass over a text, and known harmless phrases cancel the stem they contain.  The
 weights found, in total and per word of text, give the probability.
@@ -28,8 +28,8 @@ from scanpanel.llm.common import bounded_sample, staged, steps, table, with_pack
 from scanpanel.llm.shingles import shingle_rows, word_hashes
 
 #: Letters of other scripts, digits and symbols that are written for Latin letters, each above its reading.
-LOOK_ALIKE = "аеорсухіјѕԁһαεορτυνικ0134578@$"
-READ_AS___ = "aeopcyxijsdhaeoptuvikoieastbas"
+LOOK_ALIKE = "аеорсухіјѕԁһαεορτυνικ0134578@$l"
+READ_AS___ = "aeopcyxijsdhaeoptuvikoieastbasi"
 #: Phrases in which a listed stem is harmless.
 EXCEPTIONS = ("trash can", "trash bin", "trash bag", "clown fish", "worthless check", "path to", "pathology")
 STEM_LENGTHS = (4, 5, 6, 7, 8)
@@ -38,7 +38,7 @@ SAMPLE = 40_000
 #: Evidence in nats that a stem's share of toxic texts lies above the base rate, and above one half.
 ABOVE_BASE, ABOVE_HALF = 18.0, 4.0
 
-_FOLD = {c: unicodedata.normalize("NFD", chr(c))[0] for c in range(0xC0, 0x180)} | dict(zip(map(ord, LOOK_ALIKE), READ_AS___, strict=True))
+_FOLD = {c: unicodedata.normalize("NFD", chr(c))[0].replace("l", "i") for c in range(0xC0, 0x180)} | dict(zip(map(ord, LOOK_ALIKE), READ_AS___, strict=True))
 _GAPS = re.compile(r"[\W\d_]+")
 _TRAILING_SYMBOL = re.compile(r"[@$]+(?![^\W_])")
 
@@ -87,9 +87,10 @@ class ToxicityModel:
         """A function of a text: log of one plus the weights found, and weights found per hundred words."""
         automaton = ahocorasick.Automaton()
         for phrase in self.exceptions:
-            automaton.add_word(f" {phrase} ", (len(phrase) + 2, None))
+            plain = folded(phrase)
+            automaton.add_word(plain, (len(plain), None))
         for stem, weight in self.weights.items():
-            automaton.add_word(" " + stem, (len(stem) + 1, weight))
+            automaton.add_word(" " + stem.translate(_FOLD), (len(stem) + 1, weight))
         if len(automaton):
             automaton.make_automaton()
 

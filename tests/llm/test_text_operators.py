@@ -112,6 +112,13 @@ def test_harmless_phrases_cancel_the_stem_they_hold():
     assert folded("  1DÏOT, $tupid$ ") == " idiot stupid "
 
 
+def test_one_is_read_as_i_and_as_l():
+    measured = ToxicityModel({"clow": 3.0, "lose": 3.0, "idio": 3.0}, ("clown fish",)).measure()
+    for text in ("c1own", "1oser", "1diot", "clown", "loser", "idiot", "ĺoser"):
+        assert measured(text)[0] > 0, text
+    assert measured("a clown fish")[0] == measured("a c1own fish")[0] == 0
+
+
 def test_encoder_equals_the_tokenizer():
     definition = tokenizer_text()
     plain = Tokenizer.from_str(definition)
