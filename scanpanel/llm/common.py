@@ -13,6 +13,8 @@ from scanpanel.session import run_folder, ship_package
 
 #: Text bytes that one vectorised step holds at once; one longer text forms a step of its own.
 STEP_BYTES = 300_000
+#: Words of 64 bits in the bitmap of wanted keys at most, some 40 MB as a table in memory.
+FILTER_WORDS = 1 << 20
 #: Rows that Spark hands to a Python worker at once.
 BATCH_ROWS = 500
 
@@ -39,6 +41,22 @@ def bounded_sample(df: DataFrame, column: str, rows: int) -> DataFrame:
     return F.broadcast(df.where(F.pmod(F.xxhash64(column), F.lit(1_000_000)) < int(share * 1_000_000)))
 
 
+def possible(df: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows whose value may be among the keys, found before anything is shuffled.
+
+    All matching rows stay, and a few others: keys are marked in a bitmap of
+    sixteen bits a key, up to FILTER_WORDS words of 64 bits, which every task
+    gets.  A join with the keys afterwards moves little more than it returns.
+    Keys are read twice, so they should be a stored table.
+    """
+    keys = keys.select(F.col(column).alias("_key"))
+    words = min(FILTER_WORDS, 1 << (1 + keys.count() // 4).bit_length())
+    word, bit = (f"pmod(shiftright(xxhash64({{0}}), 6), {words}L)", "shiftleft(1L, cast(pmod(xxhash64({0}), 64L) as int))")
+    marks = keys.groupBy(F.expr(word.format("_key")).alias("_word")).agg(F.bit_or(F.expr(bit.format("_key"))).alias("_bits"))
+    found = (F.expr(word.format(column)) == F.col("_word")) & (F.expr(bit.format(column)).bitwiseAND(F.col("_bits")) != 0)
+    return df.join(F.broadcast(marks), found, "left_semi")
+
+
 def with_package(df: DataFrame) -> DataFrame:
     """The same table, once the session's Python workers can import the package.
 

@@ -24,7 +24,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanpanel.llm.common import mix, staged, steps, table, with_package
+from scanpanel.llm.common import mix, possible, staged, steps, table, with_package
 from scanpanel.llm.components import connected_components
 from scanpanel.llm.shingles import shingle_rows, word_hashes
 
@@ -36,6 +36,8 @@ SKETCH_LIMIT = 100
 #: The same for the few texts whose buckets stay open: more samples, a longer sketch, so a sharper estimate.
 FINE_SAMPLES, FINE_WORDS, FINE_LIMIT = 1024, 64, 590
 PERCENT = 75
+#: Members of a bucket that one task compares with the bucket.
+BUCKET_PART = 256
 #: Share of pairs at the threshold that all bands together may miss.
 MISSED = 1e-5
 
@@ -131,9 +133,9 @@ def _differing_fine_bits(a: str, b: str) -> Column:
 
 def _confirmed(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    wanted = staged(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "compared")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.join(wanted, "doc_id", "left_semi").mapInPandas(_shingle_sets, f"doc_id {id_type}, shingles array<bigint>")
+    sets = possible(docs, wanted, "doc_id").join(wanted, "doc_id", "left_semi").mapInPandas(_shingle_sets, f"doc_id {id_type}, shingles array<bigint>")
     sets = staged(sets, "shingle_sets")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias("set_" + name))
     shared = F.size(F.array_intersect("set_a", "set_b"))
@@ -172,12 +174,17 @@ def _across_components(docs: DataFrame, buckets: DataFrame, sketches: DataFrame,
     """The pairs of a bucket's members in different components that pass all sketches."""
     buckets = staged(buckets.select("band", "doc_id", "component"), "open_buckets")
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    fine = docs.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+    wanted = staged(buckets.select("doc_id").distinct(), "open_documents")
+    fine = possible(docs, wanted, "doc_id").join(wanted, "doc_id", "left_semi")
     fine = fine.mapInPandas(_fine_sketches, f"doc_id {id_type}, size bigint, fine array<bigint>, whole array<bigint>")
-    members = staged(buckets.join(sketches, "doc_id").join(fine, "doc_id"), "open_members")
-    left, right = (members.select("band", *(F.col(c).alias(c + end) for c in members.columns if c != "band")) for end in ("_a", "_b"))
+    parts = buckets.groupBy("band").agg(F.ceil(F.count("*") / BUCKET_PART).cast("int").alias("parts"))
+    members = staged(buckets.join(parts, "band").join(sketches, "doc_id").join(fine, "doc_id"), "open_members")
+    # A large bucket is dealt over tasks: its members stand on the left in one part each, on the right in every part.
+    part = {"_a": F.pmod(F.xxhash64("doc_id"), "parts").cast("int"), "_b": F.explode(F.sequence(F.lit(0), F.col("parts") - 1))}
+    kept = [c for c in members.columns if c not in ("band", "parts")]
+    left, right = (members.select("band", *(F.col(c).alias(c + end) for c in kept), part[end].alias("part")) for end in ("_a", "_b"))
     limit, fine_limit = sketch_limit(percent, SAMPLES, SKETCH_WORDS, SKETCH_LIMIT), sketch_limit(percent, FINE_SAMPLES, FINE_WORDS, FINE_LIMIT)
-    apart = (left["band"] == right["band"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= limit)
+    apart = (left["band"] == right["band"]) & (left["part"] == right["part"]) & (F.col("component_a") < F.col("component_b")) & (_differing_bits("sketch_a", "sketch_b") <= limit)
     # Sets of a and b shingles that differ in d have a similarity of (a + b - d) / (a + b + d).
     may_reach = _differing_fine_bits("whole_a", "whole_b") * (100 + percent) <= (F.col("size_a") + F.col("size_b")) * (100 - percent)
     close = left.join(right, apart & may_reach & (_differing_fine_bits("fine_a", "fine_b") <= fine_limit))
@@ -213,8 +220,10 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     )
     members = classes.select(F.explode("bands").alias("band"), "doc_id")
     hubs = members.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count("*").alias("n")).where("n > 1").drop("n")
-    shared = staged(members.join(hubs, "band"), "shared_buckets")
-    sketches = classes.join(shared.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", "sketch")
+    hubs = staged(hubs, "hubs")
+    shared = staged(possible(members, hubs, "band").join(hubs, "band"), "shared_buckets")
+    sketched = staged(shared.select("doc_id").distinct(), "sketched")
+    sketches = possible(classes.select("doc_id", "sketch"), sketched, "doc_id").join(sketched, "doc_id", "left_semi")
     sketches = staged(sketches, "sketches")
 
     repeated = known.groupBy("doc_id").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low < high")

@@ -1,12 +1,14 @@
 """Word shingles of texts as 64-bit hashes, computed for many texts at once.
 
 Words are the runs between ASCII white space, with A-Z lower-cased.  A text's
-shingles are its runs of five words; a shorter text is one shingle, a text
-without words has none.
+shingles are its runs of five words, or of another width of up to five; a
+shorter text is one shingle, a text without words has none.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 
 from scanpanel.llm.common import mix
@@ -14,11 +16,13 @@ from scanpanel.llm.common import mix
 WIDTH = 5
 
 _RANDOM = np.random.default_rng(20240229)
-_BYTE_VALUES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _PLACES = _RANDOM.integers(1, 2**63, WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
-_BYTE_VALUES[_SPACE] = 0
+#: Words of more bytes are rare and hashed one by one.
+LONG_WORD = 256
+#: Masks that keep the first 0 to 8 bytes of a little-endian number.
+_FIRST_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _POWERS: dict[str, np.ndarray] = {}
 
@@ -33,28 +37,47 @@ def powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _POWERS["up"][:n], _POWERS["down"][:n]
 
 
+def span_hashes(raw: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of byte strings raw[start:end], eight bytes a round; very long ones get a digest each.
+
+    Every round scrambles the state, so strings that are alike in structure do not
+    cancel out as they can in a polynomial.
+    """
+    size = end - start
+    state = mix(size.astype(np.uint64) + np.uint64(_BASE))
+    padded = np.concatenate((raw, np.zeros(8, dtype=np.uint8)))
+    eight = np.ndarray((len(raw) + 1,), dtype="<u8", buffer=padded, strides=(1,))
+    left = np.flatnonzero(size <= LONG_WORD)
+    at = 0
+    while len(left):
+        part = eight[start[left] + at] & _FIRST_BYTES[np.minimum(size[left] - at, 8)]
+        state[left] = mix((state[left] ^ part) * np.uint64(_BASE))
+        at += 8
+        left = left[size[left] > at]
+    for i in np.flatnonzero(size > LONG_WORD):
+        state[i] = int.from_bytes(hashlib.blake2b(raw[start[i] : end[i]].tobytes(), digest_size=8).digest(), "little")
+    return state
+
+
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all words in order, and where each text's words begin (one more entry than texts)."""
     raw = np.frombuffer(b"\n".join([*texts, b""]).lower(), dtype=np.uint8)
     if not len(raw):
         return np.zeros(0, dtype=np.uint64), np.zeros(len(texts) + 1, dtype=np.int64)
-    up, down = powers(len(raw))
     space = _SPACE[raw]
     before = np.concatenate(([True], space[:-1]))
     start = np.flatnonzero(~space & before)
     end = np.flatnonzero(space & ~before)
-    sums = np.concatenate((np.zeros(1, dtype=np.uint64), np.cumsum(_BYTE_VALUES[raw] * up, dtype=np.uint64)))
-    words = mix((sums[end] - sums[start]) * down[start])
     bounds = np.concatenate(([0], np.cumsum([len(t) + 1 for t in texts])))
-    return words, np.searchsorted(start, bounds)
+    return span_hashes(raw, start, end), np.searchsorted(start, bounds)
 
 
-def shingle_rows(words: np.ndarray) -> np.ndarray:
+def shingle_rows(words: np.ndarray, width: int = WIDTH) -> np.ndarray:
     """The shingle at each position of one text, in order, repeats included."""
     n = len(words)
     if n == 0:
         return words
-    width = min(n, WIDTH)
+    width = min(n, width)
     total = np.full(n - width + 1, np.uint64(width), dtype=np.uint64)
     for k in range(width):
         total += words[k : n - width + 1 + k] * _PLACES[k]
