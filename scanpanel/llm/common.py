@@ -69,12 +69,12 @@ def with_package(df: DataFrame) -> DataFrame:
     return df
 
 
-def steps(texts: pd.Series) -> Iterator[tuple[int, list[bytes]]]:
-    """Consecutive texts as UTF-8 bytes, a null one as empty, in steps of about STEP_BYTES: (first index, texts)."""
+def steps(texts: pd.Series, most: int = STEP_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """Consecutive texts as UTF-8 bytes, a null one as empty, in steps of about so many bytes: (first index, texts)."""
     first, size, out = 0, 0, []
     for i, text in enumerate(texts):
         raw = text.encode("utf-8", "surrogatepass") if isinstance(text, str) else b""
-        if out and size + len(raw) > STEP_BYTES:
+        if out and size + len(raw) > most:
             yield first, out
             first, size, out = i, 0, []
         out.append(raw)
