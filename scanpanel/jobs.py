@@ -21,7 +21,7 @@ from scanpanel.plans.panel import (
 )
 from scanpanel.plans.store import PanelStore, delivery_id, every_month, full_load, load_id_of, merge_delivery
 from scanpanel.operators.tables import broadcast_if_small
-from scanpanel.session import run_folder, ship_package
+from scanpanel.session import ensure_checkpoint_dir, run_folder, ship_package
 from scanpanel.sources.csv_io import read_csv, write_csv
 from scanpanel.sources.scans import SCAN_SCHEMA, read_catalog, read_roster, read_scans, table_path
 from scanpanel.streaming.panel_stream import (
@@ -177,44 +177,47 @@ def firm_price_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     return network.firm_price_panel(servings_panel_of(spark, source_dir))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    """A small table that many later steps read, written to the checkpoint folder so that their plans begin there."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
 def _factor_inputs(spark: SparkSession, source_dir: str):
-    # The month x firm table is tiny and feeds every later stage: keep it.
-    fpp = network.firm_price_panel(servings_panel_of(spark, source_dir)).persist()
-    firms = network.firm_list(fpp)
-    return fpp, network.factor_loadings(fpp, firms=firms).persist(), firms
+    fpp = _stored(network.firm_price_panel(servings_panel_of(spark, source_dir)))
+    return fpp, _stored(network.factor_loadings(fpp))
 
 
 def market_factor(spark: SparkSession, source_dir: str) -> DataFrame:
-    fpp, loadings, _ = _factor_inputs(spark, source_dir)
+    fpp, loadings = _factor_inputs(spark, source_dir)
     return network.market_factor(fpp, loadings=loadings)
 
 
 def market_factor_loadings(spark: SparkSession, source_dir: str) -> DataFrame:
-    _, loadings, _ = _factor_inputs(spark, source_dir)
+    _, loadings = _factor_inputs(spark, source_dir)
     return loadings.select("manufacturername", "loading", "explained")
 
 
-def _residuals(spark: SparkSession, source_dir: str):
-    fpp, loadings, firms = _factor_inputs(spark, source_dir)
-    return network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings)), firms
+def _residuals(spark: SparkSession, source_dir: str) -> DataFrame:
+    fpp, loadings = _factor_inputs(spark, source_dir)
+    return _stored(network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings)))
 
 
 def factor_residuals(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _residuals(spark, source_dir)[0]
+    return _residuals(spark, source_dir)
 
 
 def residual_covariance(spark: SparkSession, source_dir: str) -> DataFrame:
-    residuals, firms = _residuals(spark, source_dir)
-    return network.residual_covariance(residuals, firms=firms)
+    return network.residual_covariance(_residuals(spark, source_dir))
 
 
 def sparse_covariance(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
-    return network.sparse_covariance(residual_covariance(spark, source_dir), rho)
+    return network.sparse_covariance(_stored(residual_covariance(spark, source_dir)), rho)
 
 
 def competition_network(spark: SparkSession, source_dir: str, rho: float = network.DEFAULT_RHO) -> DataFrame:
     # The k x k result feeds both the peak and the edges: solve it once.
-    return network.competition_edges(sparse_covariance(spark, source_dir, rho).persist())
+    return network.competition_edges(_stored(sparse_covariance(spark, source_dir, rho)))
 
 
 def competition_vertices(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -225,18 +228,17 @@ def residual_covariance_by_zone(spark: SparkSession, source_dir: str) -> DataFra
     """The co-movement covariance run separately for every pricing zone, all zones at once."""
     panel = zoned_panel(spark, source_dir)
     by = ["zone"]
-    fpp = network.firm_price_panel(panel, by).persist()
-    firms = network.firm_list(fpp)
-    loadings = network.factor_loadings(fpp, by, firms=firms).persist()
+    fpp = _stored(network.firm_price_panel(panel, by))
+    loadings = _stored(network.factor_loadings(fpp, by))
     scores = network.market_factor(fpp, by, loadings=loadings)
-    residuals = network.factor_residuals(fpp, by, scores=scores)
-    return network.residual_covariance(residuals, by, firms=firms, min_months=3)
+    residuals = _stored(network.factor_residuals(fpp, by, scores=scores))
+    return network.residual_covariance(residuals, by, min_months=3)
 
 
 def competition_network_by_zone(spark: SparkSession, source_dir: str,
                                 rho: float = network.DEFAULT_RHO) -> DataFrame:
     """The co-movement network of every pricing zone: shrunk covariance and edges, all zones at once."""
-    w = network.sparse_covariance(residual_covariance_by_zone(spark, source_dir), rho, ["zone"]).persist()
+    w = _stored(network.sparse_covariance(_stored(residual_covariance_by_zone(spark, source_dir)), rho, ["zone"]))
     return network.competition_edges(w, ["zone"])
 
 
@@ -286,6 +288,11 @@ def _series_kept(spark: SparkSession, source_dir: str) -> DataFrame:
     return brand_price_series(spark, source_dir).persist()
 
 
+def price_series_models(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A time-series model of every brand's monthly price, with the price expected next."""
+    return outliers.price_series_models(brand_price_series(spark, source_dir))
+
+
 def price_outlier_events(spark: SparkSession, source_dir: str) -> DataFrame:
     return outliers.outlier_events(brand_price_series(spark, source_dir))
 

@@ -9,6 +9,10 @@ from __future__ import annotations
 import numpy as np
 
 
+#: Duality gap per series up to which a graphical lasso counts as solved.
+GAP = 1e-6
+
+
 def leading_eigen(cov: np.ndarray) -> tuple[float, np.ndarray]:
     """Largest eigenvalue and its unit eigenvector, largest-magnitude entry made positive."""
     vals, vecs = np.linalg.eigh((cov + cov.T) / 2.0)
@@ -42,6 +46,9 @@ def graphical_lasso(s: np.ndarray, rho: float, tol: float = 1e-12, max_sweeps: i
     Maximises log det(Theta) - tr(S Theta) - rho * sum |Theta_ij| by block
     coordinate descent on W = inverse(Theta) (Friedman, Hastie and Tibshirani,
     2008).  Returns (W, Theta); W has diagonal S_ii + rho.
+
+    The duality gap of the result bounds its distance from the optimum; a
+    gap that is still wide when the sweeps run out is an error.
     """
     s = (np.asarray(s, float) + np.asarray(s, float).T) / 2.0
     k = s.shape[0]
@@ -70,4 +77,7 @@ def graphical_lasso(s: np.ndarray, rho: float, tol: float = 1e-12, max_sweeps: i
         theta[j, j] = t22
         theta[idx, j] = -beta * t22
     theta = (theta + theta.T) / 2.0
+    gap = float((s * theta).sum() + rho * np.abs(theta).sum()) - k
+    if not abs(gap) <= GAP * k:
+        raise RuntimeError(f"the graphical lasso of {k} series did not converge: duality gap {gap:.3g}; take a larger rho")
     return w, theta

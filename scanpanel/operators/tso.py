@@ -6,9 +6,12 @@ Three event types, each a pattern P added to the series at time t0:
     LS  level shift         P = 1 from t0 on
     TC  temporary change    P = delta^k at t0 + k (delta = 0.7)
 
-The series is filtered by an autoregressive model chosen by BIC among
-ARIMA(p, d, 0), p in 0..2, d in 0..1, fitted by conditional least squares.
+The series is filtered by a model chosen by BIC: by default one with
+autoregressive and moving-average terms, fitted by exact maximum likelihood
+(``operators.arma``), or, for very many series, an autoregressive one of at
+most two terms and one difference, fitted by conditional least squares.
 Each event's effect on the residuals is the filter applied to its pattern;
+one pass from the last month to the first gives the effects of all months;
 the t statistic of the best-fitting effect at each time is compared with a
 critical value (3 for n <= 50, 4 for n >= 450, linear between), residuals
 being scaled by 1.483 x MAD.  Events above it are removed from the series
@@ -22,10 +25,13 @@ return no events.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 
+from scanpanel.operators.arma import fit
+
 TYPES = ("AO", "LS", "TC")
 TC_DELTA = 0.7
 #: First points that the longest model needs to start from.
@@ -59,8 +65,24 @@ def pattern(kind: str, n: int, t0: int, delta: float = TC_DELTA) -> np.ndarray:
     return p
 
 
-def _fit_ar(y: np.ndarray, p: int, d: int):
-    """CLS fit; returns (filter a with a[0] = 1, constant, bic, first valid index).
+@dataclass
+class Filter:
+    """Turns a series into its residuals, which are valid from the position start on."""
+
+    weights: np.ndarray
+    base: np.ndarray | float
+    constant: float
+    start: int
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        return np.convolve(values, self.weights)[: len(values)]
+
+    def residuals(self, y: np.ndarray) -> np.ndarray:
+        return (self(y - self.base) - self.constant)[self.start :]
+
+
+def _fit_ar(y: np.ndarray, p: int, d: int) -> tuple[float, Filter] | None:
+    """Criterion and filter of an autoregressive model by conditional least squares.
 
     Every candidate is fitted and scored on the same points, from SKIPPED on,
     so the choice does not depend on the unit of the series.
@@ -77,22 +99,25 @@ def _fit_ar(y: np.ndarray, p: int, d: int):
     bic = len(resid) * np.log(s2) + (p + 1) * np.log(len(resid))
     phi = np.concatenate([[1.0], -coef[1:]])
     diff = np.array([1.0]) if d == 0 else np.array([1.0, -1.0])
-    return np.convolve(phi, diff), float(coef[0]), bic, p + d
+    return bic, Filter(np.convolve(phi, diff), 0.0, float(coef[0]), p + d)
 
 
-def choose_model(y: np.ndarray):
-    best = None
-    for d in (0, 1):
-        for p in (0, 1, 2):
-            fit = _fit_ar(y, p, d)
-            if fit is not None and (best is None or fit[2] < best[2]):
-                best = fit
-    return best
+def autoregressive(y: np.ndarray) -> Filter | None:
+    """The filter of the best model with at most two autoregressive terms and one difference."""
+    fits = [fit for d in (0, 1) for p in (0, 1, 2) if (fit := _fit_ar(y, p, d)) is not None]
+    return min(fits, key=lambda fit: fit[0])[1] if fits else None
 
 
-def _residuals(y: np.ndarray, a: np.ndarray, c: float, start: int) -> np.ndarray:
-    full = np.convolve(y, a)[:len(y)] - c
-    return full[start:]
+def moving_average(y: np.ndarray) -> Filter | None:
+    """The filter of the best model with up to three autoregressive and moving-average terms."""
+    model = fit(y, max_terms=3, starts=2)
+    if model.bic is None:
+        return autoregressive(y)
+    # Without its first points' line a differenced series starts at zero, as the filter assumes.
+    base = model.mean if model.d == 0 else y[0] + (np.arange(len(y)) * (y[1] - y[0]) if model.d == 2 else 0.0)
+    weights = model.weights(len(y))
+    last = int(np.flatnonzero(np.abs(weights) > 1e-12)[-1])
+    return Filter(weights[: last + 1], base, 0.0, model.p + model.d)
 
 
 def _scale(e: np.ndarray) -> float:
@@ -100,35 +125,54 @@ def _scale(e: np.ndarray) -> float:
     return 1.483 * float(np.median(np.abs(e - med)))
 
 
-def _locate(y: np.ndarray, cval: float, delta: float) -> list[Event]:
+def _running(values: np.ndarray, decay: float) -> np.ndarray:
+    """Each value plus the decayed total of those before it."""
+    out, total = np.empty_like(values), 0.0
+    for i, value in enumerate(values.tolist()):
+        total = value + decay * total
+        out[i] = total
+    return out
+
+
+def month_statistics(e: np.ndarray, weights: np.ndarray, start: int, delta: float) -> tuple[np.ndarray, np.ndarray]:
+    """Best effect and its size in residual units for each event type and month, from residuals after start.
+
+    An event's trace in the residuals is the filter applied to its pattern.
+    Summing residuals backwards first, as the pattern runs forwards, leaves
+    only the filter's few terms for each month.
+    """
+    n = start + len(e)
+    back = np.concatenate([np.zeros(start), e])[::-1]
+    unit = np.zeros(n)
+    unit[: len(weights)] = weights[:n]
+    effects, sizes = np.zeros((3, n)), np.zeros((3, n))
+    for row, decay in enumerate((0.0, 1.0, delta)):
+        summed = np.concatenate([_running(back, decay)[::-1], np.zeros(len(weights) - 1)])
+        product = np.correlate(summed, weights, "valid")
+        norm = np.cumsum(_running(unit, decay) ** 2)[::-1]
+        effects[row] = np.divide(product, norm, out=np.zeros(n), where=norm > 0)
+        sizes[row] = effects[row] * np.sqrt(norm)
+    effects[:, :start] = sizes[:, :start] = 0.0
+    return effects, sizes
+
+
+def _locate(y: np.ndarray, cval: float, delta: float, choose: Callable) -> list[Event]:
     n = len(y)
     adjusted = y.copy()
     found: dict[int, Event] = {}
     while len(found) < n:
-        model = choose_model(adjusted)
+        model = choose(adjusted)
         if model is None:
             break
-        a, c, _, start = model
-        e = _residuals(adjusted, a, c, start)
+        e = model.residuals(adjusted)
         sigma = _scale(e)
         if not sigma > 0:
             break
-        new: list[Event] = []
-        for t0 in range(start, n):
-            if t0 in found:
-                continue
-            best = None
-            for kind in TYPES:
-                r = np.convolve(pattern(kind, n, t0, delta), a)[:n][start:]
-                rr = float(r @ r)
-                if rr <= 0:
-                    continue
-                omega = float(r @ e) / rr
-                tau = omega * np.sqrt(rr) / sigma
-                if best is None or abs(tau) > abs(best.tstat):
-                    best = Event(t0, kind, omega, tau)
-            if best is not None and abs(best.tstat) > cval:
-                new.append(best)
+        effects, sizes = month_statistics(e, model.weights, model.start, delta)
+        kinds = np.abs(sizes).argmax(axis=0)
+        strong = np.flatnonzero(np.abs(sizes).max(axis=0) > cval * sigma)
+        new = [Event(t, TYPES[kinds[t]], float(effects[kinds[t], t]), float(sizes[kinds[t], t] / sigma))
+               for t in strong.tolist() if t not in found]
         if not new:
             break
         # Keep the strongest event among neighbours; the others are echoes of it.
@@ -143,20 +187,19 @@ def _locate(y: np.ndarray, cval: float, delta: float) -> list[Event]:
     return sorted(found.values(), key=lambda ev: ev.position)
 
 
-def _joint(y: np.ndarray, events: list[Event], cval: float, delta: float) -> list[Event]:
+def _joint(y: np.ndarray, events: list[Event], cval: float, delta: float, choose: Callable) -> list[Event]:
     n = len(y)
     events = list(events)
     while events:
         cleaned = y.copy()
         for ev in events:
             cleaned -= ev.effect * pattern(ev.kind, n, ev.position, delta)
-        model = choose_model(cleaned)
+        model = choose(cleaned)
         if model is None:
             return []
-        a, _, _, start = model
-        z = np.convolve(y, a)[:n][start:]
-        cols = [np.ones(n - start)] + [np.convolve(pattern(ev.kind, n, ev.position, delta), a)[:n][start:]
-                                       for ev in events]
+        start = model.start
+        z = model(y - model.base)[start:]
+        cols = [np.ones(n - start)] + [model(pattern(ev.kind, n, ev.position, delta))[start:] for ev in events]
         x = np.column_stack(cols)
         coef, *_ = np.linalg.lstsq(x, z, rcond=None)
         resid = z - x @ coef
@@ -178,12 +221,13 @@ def _joint(y: np.ndarray, events: list[Event], cval: float, delta: float) -> lis
     return []
 
 
-def detect(y: np.ndarray, cval: float | None = None, delta: float = TC_DELTA, min_length: int = 12) -> list[Event]:
-    """Events of one series, ordered by position."""
+def detect(y: np.ndarray, cval: float | None = None, delta: float = TC_DELTA, min_length: int = 12,
+           choose: Callable = moving_average) -> list[Event]:
+    """Events of one series, ordered by position; choose picks the model that filters it."""
     y = np.asarray(y, dtype=float)
     n = len(y)
     if n < min_length or not np.all(np.isfinite(y)) or np.ptp(y) <= 0:
         return []
     cval = critical_value(n) if cval is None else cval
-    located = _locate(y, cval, delta)
-    return _joint(y, located, cval, delta) if located else []
+    located = _locate(y, cval, delta, choose)
+    return _joint(y, located, cval, delta, choose) if located else []

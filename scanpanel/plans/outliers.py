@@ -15,14 +15,15 @@ the panel) makes a large group.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scanpanel.operators.arma import fit
 from scanpanel.operators.frames import spread_groups, typed_frame
-from scanpanel.operators.tso import TC_DELTA, detect
+from scanpanel.operators.tso import TC_DELTA, autoregressive, detect, moving_average
 from scanpanel.plans.panel import over_panel
 
 EVENT_COLUMNS = "month int, position int, type string, effect double, tstat double"
@@ -65,7 +66,7 @@ def pooled_brand_price_series(monthly: DataFrame) -> DataFrame:
 
 
 def outlier_events(series: DataFrame, delta: float = TC_DELTA, min_length: int = 12,
-                   keys: Sequence[str] = BRAND) -> DataFrame:
+                   keys: Sequence[str] = BRAND, choose: Callable = moving_average) -> DataFrame:
     """AO, LS and TC events of every series: (keys..., month, position, type, effect, tstat)."""
     keys = list(keys)
     key_types = {f.name: f.dataType.simpleString() for f in series.schema.fields}
@@ -73,7 +74,7 @@ def outlier_events(series: DataFrame, delta: float = TC_DELTA, min_length: int =
 
     def screen(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("position")
-        events = detect(pdf["price"].to_numpy(float), delta=delta, min_length=min_length)
+        events = detect(pdf["price"].to_numpy(float), delta=delta, min_length=min_length, choose=choose)
         months = pdf["month"].to_numpy()
         positions = pdf["position"].to_numpy()
         key = {k: pdf[k].iloc[0] for k in keys}
@@ -87,14 +88,37 @@ def outlier_events(series: DataFrame, delta: float = TC_DELTA, min_length: int =
     return series.where(present).groupBy(*keys).applyInPandas(screen, schema)
 
 
+MODEL_SCHEMA = "brandname string, n bigint, d int, p int, q int, bic double, next_price double"
+
+
+def price_series_models(series: DataFrame) -> DataFrame:
+    """The time-series model of every brand's price and its forecast for the next month.
+
+    d differences make the series move around a constant level; p
+    autoregressive and q moving-average terms are chosen by the Bayesian
+    information criterion over exact likelihoods.  A series that is constant
+    by then has no criterion and goes on as it did.
+    """
+
+    def chosen(pdf: pd.DataFrame) -> pd.DataFrame:
+        prices = pdf.sort_values("position")["price"].to_numpy(float)
+        model = fit(prices)
+        return typed_frame([{"brandname": pdf["brandname"].iloc[0], "n": len(prices), "d": model.d, "p": model.p, "q": model.q,
+                             "bic": model.bic, "next_price": model.forecast}], MODEL_SCHEMA)
+
+    return series.where("price is not null").groupBy("brandname").applyInPandas(chosen, MODEL_SCHEMA)
+
+
 def store_outlier_events(store_series: DataFrame, brand_events: DataFrame, delta: float = TC_DELTA,
                          min_length: int = 12) -> DataFrame:
     """Events of every (store, brand) series, each marked brand_wide when the brand's own
     series has an event in the same month (a chain-wide price move rather than a local one).
 
     The brand events are a few rows per brand; the join is on (brandname, month).
+    There are as many series as stores have brands, so they are filtered by
+    autoregressive models, which take a thousandth of the time.
     """
-    events = outlier_events(store_series, delta, min_length, ("store", "brandname"))
+    events = outlier_events(store_series, delta, min_length, ("store", "brandname"), autoregressive)
     brand_months = brand_events.select("brandname", "month").distinct().withColumn("brand_wide", F.lit(True))
     return events.join(brand_months, ["brandname", "month"], "left").select(
         "store", "brandname", "month", "position", "type", "effect", "tstat",

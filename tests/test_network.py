@@ -1,4 +1,6 @@
 import numpy as np
+import pandas as pd
+import pytest
 
 from scanpanel import jobs
 from scanpanel.operators.linalg import graphical_lasso
@@ -75,13 +77,59 @@ def test_zone_networks_equal_one_market_per_zone(spark, sf001):
     assert len(zones) > 1
     want = {}
     for z in zones:
-        fpp = network.firm_price_panel(zoned.where(F.col("zone") == z).drop("zone"))
-        firms = network.firm_list(fpp)
-        loadings = network.factor_loadings(fpp, firms=firms)
-        residuals = network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings))
-        cov = network.residual_covariance(residuals, firms=firms, min_months=3)
+        fpp = network.firm_price_panel(zoned.where(F.col("zone") == z).drop("zone")).checkpoint()
+        loadings = network.factor_loadings(fpp).checkpoint()
+        residuals = network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=loadings)).checkpoint()
+        cov = network.residual_covariance(residuals, min_months=3).checkpoint()
         for r in network.competition_edges(network.sparse_covariance(cov)).collect():
             want[(z, r.src, r.dst)] = r.weight
     assert got.keys() == want.keys() and got
     for k in got:
         assert abs(got[k] - want[k]) <= 1e-9 * max(1.0, abs(want[k])), k
+
+
+def test_many_firms_equal_dense_matrices(spark, monkeypatch):
+    monkeypatch.setattr(network, "TILE", 300)
+    rng = np.random.default_rng(3)
+    months, firms = 24, 2000
+    prices = 5 + rng.normal(size=(months, 1)) * rng.uniform(0.5, 1.5, firms) + 0.3 * rng.normal(size=(months, firms))
+    rows = [(m, f"f{j:04d}", float(prices[m, j])) for m in range(months) for j in range(firms)]
+    fpp = spark.createDataFrame(rows, "month int, manufacturername string, price double").checkpoint()
+    centred = prices - prices.mean(axis=0)
+    _, sizes, rows = np.linalg.svd(centred, full_matrices=False)
+    loading = rows[0] * np.sign(rows[0][np.abs(rows[0]).argmax()])
+    found = network.factor_loadings(fpp).checkpoint()
+    got = {r.manufacturername: r for r in found.collect()}
+    assert np.allclose([got[f"f{j:04d}"].loading for j in range(firms)], loading)
+    assert np.isclose(got["f0000"].explained, sizes[0] ** 2 / (sizes**2).sum())
+    residuals = network.factor_residuals(fpp, scores=network.market_factor(fpp, loadings=found)).checkpoint()
+    found = network.residual_covariance(residuals)
+    cov = pd.DataFrame(found.where("firm_a < 'f0010'").collect(), columns=found.columns)
+    score = centred @ loading
+    rest = centred - np.outer(score, score @ centred / (score @ score))
+    assert found.count() == firms**2 and len(cov) == 10 * firms
+    a, b = (cov[c].str[1:].astype(int) for c in ("firm_a", "firm_b"))
+    assert np.allclose(cov["cov"], (rest.T @ rest / (months - 1))[a, b])
+
+
+def test_blocks_equal_the_undivided_solve(spark):
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(40, 7))
+    x[:, 1] += x[:, 0]
+    x[:, 4] += x[:, 3] - x[:, 2]
+    s = np.cov(x.T)
+    rho = 0.45
+    rows = [(f"f{i}", f"f{j}", float(s[i, j])) for i in range(7) for j in range(7)]
+    solved = network.sparse_covariance(spark.createDataFrame(rows, "firm_a string, firm_b string, cov double"), rho).collect()
+    w, theta = graphical_lasso(s, rho)
+    assert len(solved) == 49 and (np.abs(theta) < 1e-12).any()
+    for r in solved:
+        i, j = int(r.firm_a[1]), int(r.firm_b[1])
+        assert np.isclose(r.w, w[i, j], atol=1e-8) or theta[i, j] == 0 == r.precision
+        assert np.isclose(r.precision, theta[i, j], atol=1e-8)
+
+
+def test_unfinished_solve_is_an_error():
+    x = np.random.default_rng(1).normal(size=(12, 10))
+    with pytest.raises(RuntimeError, match="did not converge"):
+        graphical_lasso(np.cov(x.T), 1e-4, max_sweeps=1, inner_iter=1)

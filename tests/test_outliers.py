@@ -37,7 +37,7 @@ def test_short_and_constant_series_have_no_events(spark):
 
 
 def test_store_series_screen_equals_detector_per_series(spark):
-    from scanpanel.operators.tso import detect
+    from scanpanel.operators.tso import autoregressive, detect
     rows = []
     for store, name in enumerate(["ao", "clean", "ls"], start=1):
         rows += [(store, b, p, m, v) for b, p, m, v in _series() if b == name]
@@ -50,7 +50,7 @@ def test_store_series_screen_equals_detector_per_series(spark):
     want = set()
     for key in {(r[0], r[1]) for r in rows}:
         s = sorted((r[2], r[3], r[4]) for r in rows if (r[0], r[1]) == key)
-        for e in detect(np.array([v for _, _, v in s])):
+        for e in detect(np.array([v for _, _, v in s]), choose=autoregressive):
             month = s[e.position][1]
             want.add((*key, month, e.kind, key[1] == "ls" and month == 50))
     assert got == want
