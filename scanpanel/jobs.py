@@ -11,6 +11,8 @@ call adds to them and a stream resumes where it ended.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,10 @@ from scanpanel.streaming.panel_stream import (
 )
 
 
+#: Deliveries that are merged at the same time.
+LOADERS = 3
+
+
 def _scans(spark: SparkSession, source_dir: str) -> DataFrame:
     ship_package(spark)
     return read_scans(spark, source_dir)
@@ -361,6 +367,27 @@ def merge_scan_delivery(spark: SparkSession, source_dir: str, cutoff: str = DEFA
     return store.panel().select(*CURRENT_COLUMNS)
 
 
+def merge_concurrent_deliveries(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Merge every retail chain's rows into one stored panel, several chains at the same time; return the table.
+
+    Stores missing from the roster form one more delivery.  A merge that finds
+    the panel changed since it read it starts again from the new one.
+    """
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    store = _store(spark, "merge_concurrent_deliveries", root)
+    roster = read_roster(spark, source_dir).select("store", "chain")
+    chained = scans.join(broadcast_if_small(roster, bound=roster), "store", "left")
+    names = [r["chain"] for r in chained.select("chain").distinct().collect()]
+
+    def merge(chain: str | None) -> None:
+        delivery = chained.where(F.col("chain").eqNullSafe(chain)).drop("chain").select(*scans.columns)
+        merge_delivery(PanelStore(spark, store.root), delivery, catalog, load_id_of("chain", str(chain)))
+
+    with ThreadPoolExecutor(LOADERS) as loaders:
+        list(loaders.map(merge, names))
+    return store.panel().select(*CURRENT_COLUMNS)
+
+
 def refresh_monthly_reports(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Revenue shares stored before a delivery, with only the delivery's months recomputed."""
     scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)

@@ -21,6 +21,7 @@ from scanpanel.operators.tables import (
 )
 from scanpanel.sources.scans import HOLIDAY_FLAGS
 from scanpanel.plans.panel import over_panel
+from scanpanel.session import ensure_checkpoint_dir
 
 GRAINS = ["corn_g", "wheat_g", "rice_g", "barley_g", "oat_g"]
 
@@ -217,55 +218,88 @@ def standardized_measures(panel: DataFrame) -> DataFrame:
 
 
 DENSITY_POINTS = 512
-DENSITY_BINS = 1 << 14
+#: Bins in one bandwidth; values are moved by less than this part of it.
+BINS_PER_BANDWIDTH = 20
+#: Bins of one pass of the search for an order statistic.
+SEARCH_BINS = 4096
 
 
-def kernel_density(values: DataFrame, label: str = "label", value: str = "value",
-                   points: int = DENSITY_POINTS, bins: int = DENSITY_BINS) -> DataFrame:
+def order_statistics(rows: DataFrame, ranks: dict[str, list[int]]) -> dict[tuple[str, int], float]:
+    """The values (label, v) at some ranks from 0 of each label, exactly.
+
+    Every pass counts the values of the bin that holds a rank in finer bins,
+    until all of them are equal; a pass returns a few numbers a bin, and no
+    values are collected or sorted.
+    """
+    spark = rows.sparkSession
+    bounds = rows.groupBy("label").agg(F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
+    open_ranks = {(r["label"], rank): (r["lo"], r["hi"], 0) for r in bounds for rank in ranks[r["label"]]}
+    found = {}
+    while open_ranks:
+        found |= {key: lo for key, (lo, hi, _) in open_ranks.items() if lo == hi}
+        open_ranks = {key: span for key, span in open_ranks.items() if span[0] < span[1]}
+        if not open_ranks:
+            break
+        spans = spark.createDataFrame([(*key, lo, hi) for key, (lo, hi, _) in open_ranks.items()], "label string, rank long, lo double, hi double")
+        place = F.least(F.floor((F.col("v") - F.col("lo")) / (F.col("hi") - F.col("lo")) * SEARCH_BINS), F.lit(SEARCH_BINS - 1))
+        inside = rows.join(F.broadcast(spans), "label").where("v between lo and hi")
+        counts = inside.groupBy("label", "rank", place.alias("bin")).agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi"))
+        for r in sorted(counts.collect(), key=lambda r: r["bin"]):
+            key = (r["label"], r["rank"])
+            if key in open_ranks and len(open_ranks[key]) == 3:
+                below = open_ranks[key][2] + r["n"]
+                open_ranks[key] = (r["lo"], r["hi"], below - r["n"], True) if below > r["rank"] else (*open_ranks[key][:2], below)
+        open_ranks = {key: span[:3] for key, span in open_ranks.items()}
+    return found
+
+
+def _bandwidths(rows: DataFrame) -> dict[str, tuple[int, float]]:
+    """Number of values and kernel bandwidth of each label, from interpolated quartiles."""
+    stats = {r["label"]: r for r in rows.groupBy("label").agg(F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd")).collect()}
+    ranks = {label: sorted({k for q in (1, 3) for k in ((r["n"] - 1) * q // 4, min(r["n"] - 1, (r["n"] - 1) * q // 4 + 1))}) for label, r in stats.items()}
+    values, out = order_statistics(rows, ranks), {}
+    for label, r in stats.items():
+        low, high = ((lambda k, part: values[label, k] + part / 4 * (values[label, min(r["n"] - 1, k + 1)] - values[label, k]))(*divmod((r["n"] - 1) * q, 4)) for q in (1, 3))
+        spread = min(x for x in (r["sd"] or 0.0, (high - low) / 1.34, np.inf) if x > 0)
+        out[label] = (r["n"], 0.9 * (spread if np.isfinite(spread) else 1.0) * r["n"] ** -0.2)
+    return out
+
+
+def kernel_density(values: DataFrame, label: str = "label", value: str = "value", points: int = DENSITY_POINTS) -> DataFrame:
     """Gaussian kernel density per label on a shared grid of equally spaced points.
 
     Bandwidth 0.9 * min(sd, IQR / 1.34) * n^(-1/5) per label (sample sd,
-    interpolated quartiles).  Values are first reduced to at most ``bins``
-    weighted bin means per label with one aggregate, so the kernel sums cost
-    bins x points per label whatever the row count.  Binning moves each value
-    by at most range / bins, far below the bandwidth.
+    interpolated quartiles).  Values are first reduced to the means of bins
+    that are a small part of the bandwidth, so a far outlier makes no bin
+    wider, and only bins that hold values count.
     """
     rows = values.where(F.col(value).isNotNull()).select(F.col(label).alias("label"), F.col(value).alias("v"))
-    # Both passes read the narrow (label, value) rows; keep them rather than rebuild them.
+    # Several passes read the narrow (label, value) rows; they are kept until the bins are stored.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    stats = rows.groupBy("label").agg(
-        F.count(F.lit(1)).alias("n"), F.stddev_samp("v").alias("sd"),
-        F.percentile_approx("v", [0.25, 0.75], 100_000).alias("q"),
-        F.min("v").alias("lo"), F.max("v").alias("hi")).persist()
-    rng = stats.agg(F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    width = F.greatest((F.col("hi") - F.col("lo")) / F.lit(float(bins)), F.lit(1e-300))
-    idx = F.least(F.floor((F.col("v") - F.col("lo")) / width), F.lit(bins - 1)).cast("int")
-    binned = attach_scalar(rows, rng).withColumn("bin", idx) \
-        .groupBy("label", "bin").agg(F.count(F.lit(1)).alias("w"), F.avg("v").alias("c"))
-    grouped = attach_scalar(binned.join(stats.select("label", "n", "sd", "q"), "label"), rng)
+    schema = "label string, x double, density double"
+    ensure_checkpoint_dir(rows.sparkSession)
+    try:
+        bandwidths = _bandwidths(rows)
+        if not bandwidths:
+            return rows.sparkSession.createDataFrame([], schema)
+        lo, hi = rows.agg(F.min("v"), F.max("v")).first()
+        sizes = F.broadcast(rows.sparkSession.createDataFrame([(k, h) for k, (_, h) in bandwidths.items()], "label string, h double"))
+        place = F.floor((F.col("v") - lo) / F.col("h") * BINS_PER_BANDWIDTH)
+        binned = rows.join(sizes, "label").groupBy("label", place.alias("bin")).agg(F.count(F.lit(1)).alias("w"), F.avg("v").alias("c")).checkpoint()
+    finally:
+        rows.unpersist()
 
     def density(pdf: pd.DataFrame) -> pd.DataFrame:
-        lo, hi = float(pdf["lo"].iloc[0]), float(pdf["hi"].iloc[0])
-        n = float(pdf["n"].iloc[0])
-        sd = pdf["sd"].iloc[0]
-        q = pdf["q"].iloc[0]
-        iqr = float(q[1] - q[0]) if q is not None else 0.0
-        sd = float(sd) if sd is not None and not pd.isna(sd) else 0.0
-        spread = min(sd, iqr / 1.34) if iqr > 0 else sd
-        if spread <= 0:
-            spread = sd if sd > 0 else 1.0
-        h = 0.9 * spread * n ** (-0.2)
-        x = np.linspace(lo, hi, points)
-        c = pdf["c"].to_numpy(float)
-        w = pdf["w"].to_numpy(float)
-        dens = np.zeros(points)
-        for start in range(0, len(c), 2048):
-            u = (x[:, None] - c[None, start:start + 2048]) / h
-            dens += (np.exp(-0.5 * u * u) * w[None, start:start + 2048]).sum(axis=1)
-        dens /= n * h * np.sqrt(2 * np.pi)
-        return pd.DataFrame({"label": pdf["label"].iloc[0], "x": x, "density": dens})
-
-    return grouped.groupBy("label").applyInPandas(density, "label string, x double, density double")
+        name = pdf["label"].iloc[0]
+        n, h = bandwidths[name]
+        pdf = pdf.sort_values("c")
+        x, c, w = np.linspace(lo, hi, points), pdf["c"].to_numpy(float), pdf["w"].to_numpy(float)
+        # Beyond nine bandwidths a kernel adds nothing.
+        near = np.searchsorted(c, x - 9 * h), np.searchsorted(c, x + 9 * h)
+        dens = [float((np.exp(-0.5 * ((at - c[a:b]) / h) ** 2) * w[a:b]).sum()) for at, a, b in zip(x, *near)]
+        return pd.DataFrame({"label": name, "x": x, "density": np.array(dens) / (n * h * np.sqrt(2 * np.pi))})
+
+    return binned.groupBy("label").applyInPandas(density, schema)
 
 
 def price_quantity_density(panel: DataFrame) -> DataFrame:

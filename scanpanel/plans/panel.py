@@ -12,11 +12,11 @@ Among the good rows of one (store, month, upc) the current row is the one
 with the latest loaded_at; ties go to the larger quant_mon (NULL lowest),
 then the larger price_mon (NULL lowest), then the smaller trimmed brandname
 (NULL first).  Rows that tie on all of these are copies of one record
-delivered more than once; they are merged column by column, each column
-taking its smallest non-NULL value among the copies.  So exact repeats count
-once, a copy that lost a value in transit is completed by another, and the
-result never depends on row order.  The merge is a per-column aggregate, so
-a query that reads few columns still scans only those.
+delivered more than once.  A stored panel keeps one whole row of them: the one
+with fewest missing values, then the smallest by its columns in order, so the
+result never depends on row order.  Studies that read a few columns take each
+column's smallest non-NULL value among the copies instead, which lets them
+scan only those columns.
 
 Scale: the current-row pick is one shuffle on the fine (store, month, upc)
 key, which no skew can concentrate; Spark's window group limit keeps only
@@ -27,12 +27,15 @@ broadcast only after a bounded row count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from scanpanel.functions.scalar import safe_div, trim_label
 from scanpanel.operators.tables import broadcast_if_small
+from scanpanel.sources.scans import SCAN_SCHEMA
 
 KEY = ["store", "month", "upc"]
 REASONS = ["missing_key", "unknown_upc", "negative_quantity", "bad_pack_size", "bad_price"]
@@ -90,20 +93,25 @@ def current_order() -> list:
     ]
 
 
-def pick_current(rows: DataFrame) -> DataFrame:
+def pick_current(rows: DataFrame, whole: bool = True) -> DataFrame:
     """One row per (store, month, upc): the current one, by the rules above.
 
-    ``rows`` must already be good rows with normalised labels.
+    ``rows`` must already be good rows with normalised labels.  Without
+    ``whole``, copies of the current row are merged column by column.
     """
     w = Window.partitionBy(*KEY).orderBy(*current_order())
     top = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
     others = [c for c in rows.columns if c not in KEY]
-    return top.groupBy(*KEY).agg(*[F.min(c).alias(c) for c in others]).select(*rows.columns)
+    if not whole:
+        return top.groupBy(*KEY).agg(*[F.min(c).alias(c) for c in others]).select(*rows.columns)
+    missing = reduce(Column.__add__, (F.col(c).isNull().cast("int") for c in others), F.lit(0))
+    best = top.groupBy(*KEY).agg(F.min(F.struct(missing.alias("_missing"), *others)).alias("_row"))
+    return best.select(*KEY, "_row.*").select(*rows.columns)
 
 
-def current_panel(scans: DataFrame, catalog: DataFrame) -> DataFrame:
+def current_panel(scans: DataFrame, catalog: DataFrame, whole: bool = True) -> DataFrame:
     """The current panel: every source column of each key's current row."""
-    return pick_current(normalize_labels(good_rows(scans, catalog)))
+    return pick_current(normalize_labels(good_rows(scans, catalog)), whole)
 
 
 def servings_panel(current: DataFrame) -> DataFrame:
@@ -119,15 +127,14 @@ def servings_panel(current: DataFrame) -> DataFrame:
 
 
 def panel_from_scans(scans: DataFrame, catalog: DataFrame) -> DataFrame:
-    return servings_panel(current_panel(scans, catalog))
+    return servings_panel(current_panel(scans, catalog, whole=False))
 
 
 def _merged_columns_sql() -> str:
-    from scanpanel.sources.scans import SCAN_SCHEMA
     return ", ".join(f"min({c}) AS {c}" for c in SCAN_SCHEMA.names if c not in KEY)
 
 
-# Copies of one record merge column by column, as in pick_current.
+# Studies merge copies of one record column by column, as pick_current does without whole.
 _MERGED_COLUMNS_SQL = _merged_columns_sql()
 
 # DuckDB text of the current panel, for checking the Spark plans.  It expects
@@ -172,9 +179,15 @@ def over_panel(body: str) -> str:
     return PANEL_CTE_SQL + body
 
 
-LOAD_SCAN_PANEL_SQL = PANEL_CTE_SQL + """
+def _whole_row_order_sql() -> str:
+    others = [c for c in SCAN_SCHEMA.names if c not in KEY]
+    return " + ".join(f"({c} IS NULL)::INTEGER" for c in others) + ", " + ", ".join(f"{c} NULLS FIRST" for c in others)
+
+
+LOAD_SCAN_PANEL_SQL = PANEL_CTE_SQL + f"""
 SELECT store, month, upc, brandname, manufacturername, kids, qty, quant_mon, price_mon, loaded_at
-FROM current_rows
+FROM top_rows
+QUALIFY row_number() OVER (PARTITION BY store, month, upc ORDER BY {_whole_row_order_sql()}) = 1
 """
 
 PREPARE_SERVINGS_PANEL_SQL = PANEL_CTE_SQL + """

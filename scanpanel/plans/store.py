@@ -11,9 +11,9 @@ Restart safety.  Loads and merges write their months as a new version beside
 the stored ones and then publish a new list in one rename, so a stop at any
 point leaves the panel as it was and the load can simply run again.  Merging
 the same delivery again changes nothing, because the pick of the current row
-is a total order.  Quarantine rows go to their load's own partition with
-dynamic partition overwrite, so re-running a load replaces its rows instead
-of repeating them and never touches earlier loads.  Replaced versions stay
+is a total order.  Quarantine rows go to their load's own partition, so
+re-running a load replaces its rows instead of repeating them and never
+touches other loads, even those that run at the same time.  Replaced versions stay
 on disk for readers that still use them.
 """
 
@@ -40,6 +40,10 @@ QUARANTINE_SCHEMA = T.StructType([
 ])
 
 
+class PanelChanged(RuntimeError):
+    """Another writer published the panel first."""
+
+
 class PanelStore:
     """Paths and read/write steps of one stored panel."""
 
@@ -66,9 +70,9 @@ class PanelStore:
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
-    def panel_months(self, months: Sequence[int] | None) -> DataFrame:
-        """Stored rows of some months (None: all); only their folders are read."""
-        versions = self.versions()
+    def panel_months(self, months: Sequence[int] | None, versions: dict[int, str] | None = None) -> DataFrame:
+        """Stored rows of some months (None: all), as of now or of a snapshot; only their folders are read."""
+        versions = self.versions() if versions is None else versions
         paths = [f"{self.panel_path}/version={v}/month={m}" for m, v in versions.items() if months is None or m in months]
         if not paths:
             return self.spark.createDataFrame([], SCAN_SCHEMA)
@@ -89,27 +93,34 @@ class PanelStore:
 
     def versions(self) -> dict[int, str]:
         """The version that holds each stored month."""
+        return self.snapshot()[1]
+
+    def snapshot(self) -> tuple[int, dict[int, str]]:
+        """Number of the list that counts now (-1: none yet), and the versions in it."""
         lists = self._lists()
         if not lists:
-            return {}
+            return -1, {}
         text = self.spark.read.text(f"{self.root}/current/{lists[-1]}", wholetext=True).first()[0]
-        return {int(month): version for month, version in json.loads(text).items()}
+        return int(lists[-1].removesuffix(".json")), {int(month): version for month, version in json.loads(text).items()}
 
     # ---- writing ------------------------------------------------------------
 
     def write_quarantine(self, rejected: DataFrame, load_id: str) -> None:
-        rows = rejected.select("store", "month", "upc", "loaded_at", "reason").withColumn("load_id", F.lit(load_id))
-        rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("load_id").parquet(self.quarantine_path)
+        rows = rejected.select("store", "month", "upc", "loaded_at", "reason")
+        rows.write.mode("overwrite").parquet(f"{self.quarantine_path}/load_id={load_id}")
 
     def write_full(self, current: DataFrame) -> None:
         """Make these rows the whole panel."""
-        self._publish(self._write_version(current))
+        number, _ = self.snapshot()
+        self._publish(number, self._write_version(current))
 
-    def replace_months(self, rows: DataFrame) -> None:
-        """Replace the months present in rows; all others stay as they are."""
-        fresh = self._write_version(rows)
-        self._publish(self.versions() | fresh)
+    def replace_months(self, rows: DataFrame, snapshot: tuple[int, dict[int, str]]) -> None:
+        """Replace the months present in rows, which were made from a snapshot; all others stay as they are.
+
+        Raises PanelChanged if the panel is no longer what the snapshot says.
+        """
+        number, versions = snapshot
+        self._publish(number, versions | self._write_version(rows))
 
     def _write_version(self, rows: DataFrame) -> dict[int, str]:
         """Write rows beside the stored ones; returns the months written with their version.
@@ -122,19 +133,17 @@ class PanelStore:
         rows.select(*SCAN_SCHEMA.names).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
         return {int(name.removeprefix("month=")): version for name in self._listed(folder) if name.startswith("month=")}
 
-    def _publish(self, versions: dict[int, str]) -> None:
-        """Put a new list in place in one step; fails if another writer took its number first."""
-        lists = self._lists()
-        number = int(lists[-1].removesuffix(".json")) + 1 if lists else 0
+    def _publish(self, read: int, versions: dict[int, str]) -> None:
+        """Put the list after the one that was read in place in one step; fails if another writer did so first."""
         fs, draft = self._located(f"{self.root}/current/{uuid.uuid4().hex}.draft")
         out = fs.create(draft, False)
         try:
             out.write(bytearray(json.dumps(versions).encode()))
         finally:
             out.close()
-        _, target = self._located(f"{self.root}/current/{number:012d}.json")
+        _, target = self._located(f"{self.root}/current/{read + 1:012d}.json")
         if fs.exists(target) or not fs.rename(draft, target):
-            raise RuntimeError(f"another load changed the panel under {self.root}; run this one again")
+            raise PanelChanged(f"another load changed the panel under {self.root}; run this one again")
 
 
 def load_id_of(*parts: str) -> str:
@@ -162,6 +171,7 @@ def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, l
     """Upsert one delivery into the stored panel; returns the months it touched.
 
     Only months with a good delivered row are read, merged and rewritten.
+    Several deliveries can be merged at the same time.
     """
     checked = with_reason(delivery, catalog)
     store.write_quarantine(checked.where(F.col("reason").isNotNull()), load_id)
@@ -172,8 +182,14 @@ def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, l
         touched = sorted(r[0] for r in best.select("month").distinct().collect())
         if not touched:
             return []
-        store.replace_months(pick_current(store.panel_months(touched).unionByName(best)))
-        return touched
+        while True:
+            snapshot = store.snapshot()
+            try:
+                store.replace_months(pick_current(store.panel_months(touched, snapshot[1]).unionByName(best)), snapshot)
+                return touched
+            except PanelChanged:
+                # Another delivery was merged in the meantime: merge this one with its result.
+                continue
     finally:
         best.unpersist()
 

@@ -83,6 +83,22 @@ def test_density_matches_direct_kernel_sum(spark):
         assert np.abs(mine - exact).max() <= 0.01 * exact.max()
 
 
+def test_density_of_few_values_and_of_a_long_tail(spark):
+    import numpy as np
+    rng = np.random.default_rng(8)
+    groups = {"few": np.array([0.1, 0.4, 0.5, 1.1, 1.3, 1.9, 2.0, 2.2, 3.7, 4.0]), "tail": np.append(rng.normal(size=5000), 300.0), "tied": np.repeat([1.0, 2.0, 3.0], 4)}
+    df = spark.createDataFrame([(k, float(v)) for k, values in groups.items() for v in values], "label string, value double")
+    got = market.kernel_density(df).toPandas()
+    grid = np.linspace(min(v.min() for v in groups.values()), 300.0, 512)
+    for label, x in groups.items():
+        q1, q3 = np.percentile(x, [25, 75])
+        h = 0.9 * min(x.std(ddof=1), (q3 - q1) / 1.34) * len(x) ** -0.2
+        exact = np.exp(-0.5 * ((grid[:, None] - x[None, :]) / h) ** 2).sum(1) / (len(x) * h * np.sqrt(2 * np.pi))
+        mine = got[got["label"] == label].sort_values("x")
+        assert np.allclose(mine["x"], grid, rtol=1e-9) and np.abs(mine["density"] - exact).max() <= 0.01 * exact.max()
+    assert market.kernel_density(df.limit(0)).count() == 0
+
+
 def test_quantiles_within_rank_bound(spark, sf001):
     import numpy as np
     panel = jobs.servings_panel_of(spark, sf001).where(F.col("price").isNotNull())

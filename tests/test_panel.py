@@ -36,8 +36,9 @@ def test_current_row_rules(spark):
         scan_row(upc="000000000024", quant_mon=2.0, price_mon=1.0),       # larger quantity, NULL lowest
         scan_row(upc="000000000031", brandname="  Brand B "),            # trimmed, then smaller name wins
         scan_row(upc="000000000031", brandname="Brand C"),
-        scan_row(store=2, qty=None, age9=0.2),                           # copies complete each other
-        scan_row(store=2, qty=12.0, age9=None),
+        scan_row(store=2, kids=0, qty=9.0, age9=0.2),                    # tied copies: one whole row stays
+        scan_row(store=2, kids=1, qty=5.0, age9=0.1),
+        scan_row(store=2, kids=0, qty=5.0, age9=None),
     ]
     cur = current_panel(nan_as_null(scans_frame(spark, rows)), catalog_frame(spark))
     got = {(r.store, r.upc): r for r in cur.collect()}
@@ -45,7 +46,8 @@ def test_current_row_rules(spark):
     assert got[(1, "000000000017")].quant_mon == 4.0
     assert got[(1, "000000000024")].quant_mon == 2.0
     assert got[(1, "000000000031")].brandname == "Brand B"
-    assert got[(2, "000000000017")].qty == 12.0 and got[(2, "000000000017")].age9 == 0.2
+    kept = got[(2, "000000000017")]
+    assert (kept.kids, kept.qty, kept.age9) == (0, 9.0, 0.2)
 
 
 def test_row_order_does_not_change_the_panel(spark, sf0001):

@@ -51,7 +51,7 @@ def test_a_merge_stopped_before_it_ends_changes_nothing_and_can_run_again(spark,
     before = rows_of(store.panel())
     delivery = scans.where(scans.loaded_at >= cutoff)
 
-    def stop(versions):
+    def stop(read, versions):
         raise KeyboardInterrupt
 
     with monkeypatch.context() as patched:
@@ -63,6 +63,26 @@ def test_a_merge_stopped_before_it_ends_changes_nothing_and_can_run_again(spark,
     assert rows_of(store.panel()) == rows_of(current_panel(scans, catalog))
 
 
+def test_a_delivery_merged_during_another_one_is_not_lost(spark, scratch, monkeypatch):
+    scans, catalog = scans_frame(spark, _rows()), catalog_frame(spark)
+    store, other = PanelStore(spark, scratch), PanelStore(spark, scratch)
+    write, first, second = store._write_version, scans.where("month in (1, 3)"), scans.where("month in (2, 4) or quant_mon = 7")
+
+    def overtaken(rows):
+        monkeypatch.setattr(store, "_write_version", write)
+        merge_delivery(other, second, catalog, "second")
+        return write(rows)
+
+    monkeypatch.setattr(store, "_write_version", overtaken)
+    merge_delivery(store, first, catalog, "first")
+    assert rows_of(store.panel()) == rows_of(current_panel(scans, catalog))
+
+
+def test_chains_merging_at_the_same_time_give_the_whole_panel(spark, sf0001):
+    merged = jobs.merge_concurrent_deliveries(spark, sf0001)
+    assert rows_of(merged) == rows_of(jobs.current_scan_panel(spark, sf0001))
+
+
 def test_a_store_without_good_rows_is_an_empty_panel(spark, scratch):
     bad = scans_frame(spark, [scan_row(price_mon=-1.0)])
     store = PanelStore(spark, scratch)
