@@ -141,7 +141,7 @@ def _in_mixed_groups(texts: DataFrame, mixed: DataFrame, length: int, widths: li
     found = blocks.groupBy("block").applyInPandas(_block(length), "key bigint, fragment bigint, found array<bigint>")
     if not large.isEmpty():
         rest = pieces.join(large, "key", "left_semi").select(
-            "key", "fragment", "copies", F.unhex(F.md5("piece")).alias("text_id"), F.lit(0).cast("long").alias("place"), F.col("piece").alias("raw")
+            "key", "fragment", "copies", F.unhex(F.sha2("piece", 256)).alias("text_id"), F.lit(0).cast("long").alias("place"), F.col("piece").alias("raw")
         )
         rest = staged(rest, "large_group_pieces")
         spans = _repeated_spans(rest.select("text_id", "place", "copies", "raw"), length, widths)
@@ -205,7 +205,7 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
     Texts must be shorter than 2**31 bytes, as Spark's strings are.
     """
     docs = with_package(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
-    docs = docs.withColumn("text_id", F.unhex(F.md5("text")))
+    docs = docs.withColumn("text_id", F.unhex(F.sha2("text", 256)))
     texts = docs.select("text_id", F.xxhash64("doc_id").alias("place"), F.lit(1).cast("long").alias("copies"), F.col("text").cast("binary").alias("raw"))
     spans = _repeated_spans(texts, length, [max(1, round(length * share)) for share in KEY_SHARES])
 
@@ -223,11 +223,12 @@ def without_repeated_passages(docs: DataFrame, length: int = LENGTH) -> DataFram
 
 
 def document_repeated_passages(spark: SparkSession, source_dir: str) -> DataFrame:
-    """How much of each document repeats elsewhere, and a digest of what remains."""
+    """How much of each document repeats elsewhere, with a digest and the text of what remains."""
     return without_repeated_passages(table(spark, source_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("starts").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
