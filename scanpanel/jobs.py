@@ -24,8 +24,9 @@ from scanpanel.plans.panel import (
 from scanpanel.plans.store import PanelStore, delivery_id, every_month, full_load, load_id_of, merge_delivery
 from scanpanel.operators.tables import broadcast_if_small
 from scanpanel.session import ensure_checkpoint_dir, run_folder, ship_package
+from scanpanel.sources.csv_delivery import delivered_lines, fitting_rows, rejected_lines
 from scanpanel.sources.csv_io import read_csv, write_csv
-from scanpanel.sources.scans import SCAN_SCHEMA, read_catalog, read_roster, read_scans, table_path
+from scanpanel.sources.scans import SCAN_SCHEMA, path_exists, read_catalog, read_roster, read_scans, table_path
 from scanpanel.streaming.panel_stream import (
     check_stream_schema, maintain_monthly_sales, maintain_panel, read_sales, scan_stream,
 )
@@ -36,7 +37,11 @@ LOADERS = 3
 
 
 def _scans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The folder's scan rows: its typed table or, without one, its CSV files."""
     ship_package(spark)
+    csv_folder = f"{source_dir}/cereal_scans.csv"
+    if not path_exists(spark, table_path(source_dir, "cereal_scans")) and path_exists(spark, csv_folder):
+        return fitting_rows(delivered_lines(spark, csv_folder))
     return read_scans(spark, source_dir)
 
 
@@ -342,6 +347,19 @@ def load_scan_panel(spark: SparkSession, source_dir: str, root: str | None = Non
     return panel.select(*CURRENT_COLUMNS)
 
 
+def load_csv_delivery(spark: SparkSession, folder: str, source_dir: str, root: str | None = None) -> DataFrame:
+    """Load a folder of CSV files as load_scan_panel loads the typed table; source_dir holds the catalogue.
+
+    Lines that are no scan rows go to the store's table of rejected lines.
+    """
+    ship_package(spark)
+    store = _store(spark, "load_csv_delivery", root)
+    load_id = delivery_id(spark, "csv", folder)
+    lines = store.land(delivered_lines(spark, folder))
+    store.write_rejected_lines(rejected_lines(lines), load_id)
+    return full_load(store, fitting_rows(lines), read_catalog(spark, source_dir), load_id).select(*CURRENT_COLUMNS)
+
+
 def scan_quarantine(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Write the rejected rows to the quarantine table of a load; return that load's rows."""
     scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)

@@ -5,7 +5,8 @@ Layout under one root folder:
     panel/        rows partitioned by version and month, each version written once
     current/      numbered lists of the version that holds each month; the last one counts
     quarantine/   rejected rows with their reason, partitioned by load_id
-    staging/      refreshed reports waiting to replace their partitions
+    lines/        delivered CSV lines that are no scan rows, partitioned by load_id
+    staging/      parsed deliveries, and refreshed reports waiting to replace their partitions
 
 Restart safety.  Loads and merges write their months as a new version beside
 the stored ones and then publish a new list in one rename, so a stop at any
@@ -109,6 +110,18 @@ class PanelStore:
         rows = rejected.select("store", "month", "upc", "loaded_at", "reason")
         rows.write.mode("overwrite").parquet(f"{self.quarantine_path}/load_id={load_id}")
 
+    def land(self, lines: DataFrame) -> DataFrame:
+        """Keep a parsed delivery as a typed table, so that its files are parsed once."""
+        path = self.staging_path()
+        lines.write.parquet(path)
+        return self.spark.read.schema(lines.schema).parquet(path)
+
+    def write_rejected_lines(self, lines: DataFrame, load_id: str) -> None:
+        lines.write.mode("overwrite").parquet(f"{self.root}/lines/load_id={load_id}")
+
+    def rejected_lines(self) -> DataFrame:
+        return self.spark.read.schema("file string, line string, problem string, load_id string").parquet(f"{self.root}/lines")
+
     def write_full(self, current: DataFrame) -> None:
         """Make these rows the whole panel."""
         number, _ = self.snapshot()

@@ -107,6 +107,11 @@ def table_path(source_dir: str, table: str) -> str:
     return os.path.join(source_dir, f"{table}.parquet")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    located = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return located.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(located)
+
+
 def nan_as_null(df: DataFrame) -> DataFrame:
     """Replace NaN by NULL in every floating column."""
     exprs = []
