@@ -19,9 +19,10 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from scanpanel.llm.common import staged, table, with_package
-from scanpanel.llm.packing import token_pieces
+from scanpanel.llm.tokens import encoder, tokenizer_text
 from scanpanel.session import run_folder
 
 END_ID = 2
@@ -98,27 +99,69 @@ class Coder:
         return np.concatenate([np.zeros(0, np.uint32), *(self.decode_segment(k, n_ids, coded, checkpoints, starts) for k in range(len(starts)))])
 
 
-def _counts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    total = np.zeros(0, dtype=np.int64)
-    for batch in batches:
-        for ids in batch["ids"]:
-            own = np.bincount(np.frombuffer(ids, dtype="<u4"))
-            if len(own) > len(total):
-                total = np.concatenate((total, np.zeros(len(own) - len(total), dtype=np.int64)))
-            total[: len(own)] += own
-    used = np.flatnonzero(total)
-    yield pd.DataFrame({"id": used, "n": total[used]})
+def token_ids(docs: DataFrame, tokenizer: str | None = None, end_id: int = END_ID) -> tuple[DataFrame, DataFrame, str]:
+    """Tokenize documents (doc_id, text), each followed by end_id, and count the ids on the way.
 
+    Returns a stored table (doc_id, ids), the counts (id, n) and the numpy type
+    of the ids: two bytes each if the vocabulary allows it.  A null text is empty.
+    """
+    docs = with_package(docs.select("doc_id", "text"))
+    definition = tokenizer_text(tokenizer)
+    kind = "<u2" if max(Tokenizer.from_str(definition).get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
+    end = np.array([end_id], dtype="<u4").tobytes()
+
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode, total = encoder(definition), np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            ids = [x + end for x in encode([t if isinstance(t, str) else "" for t in batch["text"]])]
+            if not ids:
+                continue
+            flat = np.frombuffer(b"".join(ids), dtype="<u4")
+            total = _sum(total, np.bincount(flat))
+            cuts = np.cumsum([len(x) // 4 for x in ids])[:-1]
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "ids": [x.tobytes() for x in np.split(flat.astype(kind), cuts)], "used": None, "counts": None})
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"doc_id": [None], "ids": [None], "used": [used], "counts": [total[used]]})
+
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    found = staged(docs.mapInPandas(encoded, f"doc_id {id_type}, ids binary, used array<long>, counts array<long>"), "token_ids")
+    pairs = found.where("used IS NOT NULL").select(F.inline(F.arrays_zip(F.col("used").alias("id"), F.col("counts").alias("n"))))
+    return found.where("ids IS NOT NULL").select("doc_id", "ids"), pairs.groupBy("id").agg(F.sum("n").alias("n")), kind
+
+
+def _sum(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The sum of two histograms of any lengths."""
+    long, short = (a, b) if len(a) >= len(b) else (b, a)
+    out = long.copy()
+    out[: len(short)] += short
+    return out
 
-def write_token_files(documents: DataFrame, path: str) -> None:
-    """Write documents (doc_id, ids as little-endian unsigned 32-bit) in ascending doc_id order.
+
+def id_counts(documents: DataFrame, kind: str = "<u4") -> DataFrame:
+    """How often each id occurs in documents (ids): id, n."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(0, dtype=np.int64)
+        for batch in batches:
+            for ids in batch["ids"]:
+                total = _sum(total, np.bincount(np.frombuffer(ids, dtype=kind)))
+        used = np.flatnonzero(total)
+        yield pd.DataFrame({"id": used, "n": total[used]})
+
+    return with_package(documents.select("ids")).mapInPandas(count, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
+
+
+def write_token_files(documents: DataFrame, path: str, counts: DataFrame | None = None, kind: str = "<u4") -> None:
+    """Write documents (doc_id, ids as little-endian unsigned numbers of numpy type kind) in ascending doc_id order.
 
     Null doc_ids come first and rows that repeat a doc_id stay next to each
     other.  A document never crosses a block; a very long one has its own.
+    Without counts (id, n) the ids are counted first.
     """
     spark = documents.sparkSession
     documents = with_package(documents.select("doc_id", "ids"))
-    counts = documents.mapInPandas(_counts, "id long, n long").groupBy("id").agg(F.sum("n").alias("n")).toPandas()
+    counts = (id_counts(documents, kind) if counts is None else counts).toPandas()
+    width = np.dtype(kind).itemsize
     table_of = np.zeros(int(counts["id"].max()) + 1 if len(counts) else 0, dtype=np.int64)
     table_of[counts["id"].to_numpy(int)] = counts["n"].to_numpy(int)
     frequencies = scaled_frequencies(table_of)
@@ -131,9 +174,9 @@ def write_token_files(documents: DataFrame, path: str) -> None:
         names, ids, size, before = [], [], 0, 0
 
         def block() -> pd.DataFrame:
-            flat = np.frombuffer(b"".join(ids), dtype="<u4")
+            flat = np.frombuffer(b"".join(ids), dtype=kind).astype("<u4")
             words, checkpoints, starts = coder.encode(flat)
-            lengths = [len(x) // 4 for x in ids]
+            lengths = [len(x) // width for x in ids]
             row = (part, before, names, lengths, words, checkpoints, starts, zlib.crc32(flat.tobytes()))
             return pd.DataFrame([row], columns=["part", "first_id", "doc_ids", "lengths", "words", "checkpoints", "starts", "checksum"])
 
@@ -141,7 +184,7 @@ def write_token_files(documents: DataFrame, path: str) -> None:
             for doc_id, own in zip(batch["doc_id"].astype(object).where(batch["doc_id"].notna(), None), batch["ids"]):
                 names.append(doc_id)
                 ids.append(own)
-                size += len(own) // 4
+                size += len(own) // width
                 if size >= BLOCK_IDS:
                     yield block()
                     names, ids, size, before = [], [], 0, before + size
@@ -186,7 +229,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
 def document_token_files(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write all documents' ids to token files and describe every document as read back from them."""
     path = run_folder(spark, "token_files")
-    ids = token_pieces(table(spark, source_dir, "documents"), capacity=1 << 40, end_id=END_ID).select("doc_id", "ids")
-    write_token_files(staged(ids, "token_ids"), path)
+    ids, counts, kind = token_ids(table(spark, source_dir, "documents"))
+    write_token_files(ids, path, counts, kind)
     found = read_token_files(spark, path)
     return found.select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
