@@ -16,12 +16,12 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scanpanel.plans import demand, market, network, outliers, quality, selection
+from scanpanel.plans import changes, conduct, demand, market, network, outliers, quality, selection
 from scanpanel.plans.panel import (
     CURRENT_COLUMNS, PANEL_COLUMNS, PANEL_CSV_SCHEMA, current_panel, panel_from_scans, quarantine_rows,
     servings_panel,
 )
-from scanpanel.plans.store import PanelStore, delivery_id, every_month, full_load, load_id_of, merge_delivery
+from scanpanel.plans.store import PanelStore, delivery_id, every_month, full_load, load_id_of, merge_delivery, withdraw_rows
 from scanpanel.operators.tables import broadcast_if_small
 from scanpanel.session import ensure_checkpoint_dir, run_folder, ship_package
 from scanpanel.sources.csv_delivery import delivered_lines, fitting_rows, rejected_lines
@@ -97,6 +97,17 @@ brand_store_reach = _market(market.brand_store_reach)
 panel_month_coverage = _market(market.panel_month_coverage)
 standardized_measures = _market(market.standardized_measures)
 price_quantity_density = _market(market.price_quantity_density)
+category_price_index = _market(changes.category_price_index)
+
+
+def revenue_change_drivers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each brand's revenue change against last year, by stores, assortment, prices and volumes."""
+    return changes.revenue_change_drivers(servings_panel_of(spark, source_dir), read_catalog(spark, source_dir))
+
+
+def sales_revision_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each month's revenue figure grew and was revised as rows arrived."""
+    return changes.sales_revision_history(_scans(spark, source_dir), read_catalog(spark, source_dir))
 
 
 # ---- demand ------------------------------------------------------------------
@@ -159,6 +170,24 @@ def elasticity_rankings(spark: SparkSession, source_dir: str) -> DataFrame:
     return demand.elasticity_rankings(elasticity_summary(spark, source_dir))
 
 
+def _priced_brands(spark: SparkSession, source_dir: str) -> tuple[DataFrame, float | None]:
+    panel = servings_panel_of(spark, source_dir)
+    summary = demand.brand_month_summary(panel).persist()
+    table = _stored(demand.demand_table(summary))
+    alpha = demand.alpha_of(demand.logit_demand_model(table))
+    return conduct.priced_brands(table, demand.outside_share(summary), conduct.brand_firms(panel), alpha), alpha
+
+
+def conduct_markups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Adult brands' markups and unit costs under separate, firm-wide and joint price setting."""
+    return conduct.conduct_markups(*_priced_brands(spark, source_dir))
+
+
+def merger_simulation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Prices and shares of adult brands after every possible merger of two manufacturers."""
+    return conduct.merger_simulation(*_priced_brands(spark, source_dir))
+
+
 def zoned_panel(spark: SparkSession, source_dir: str) -> DataFrame:
     """The analysis panel with each store's pricing zone; stores missing from the roster drop out."""
     roster = broadcast_if_small(read_roster(spark, source_dir).select("store", "zone"))
@@ -406,26 +435,54 @@ def merge_concurrent_deliveries(spark: SparkSession, source_dir: str, root: str
     return store.panel().select(*CURRENT_COLUMNS)
 
 
+def _write_share_report(store: PanelStore) -> None:
+    """Store the manufacturers' monthly revenue shares of the whole stored panel."""
+    market.manufacturer_revenue_share(servings_panel(store.panel())).write.mode("overwrite").partitionBy("month").parquet(f"{store.root}/manufacturer_revenue_share")
+
+
+def _refresh_share_report(store: PanelStore, touched: list[int]) -> None:
+    """Recompute the stored revenue shares of some months only."""
+    months = [m for m in touched if m > 0]
+    if not months:
+        return
+    staging = store.staging_path()
+    every_month(market.manufacturer_revenue_share(servings_panel(store.panel_months(months))), months).write.mode("overwrite").parquet(staging)
+    store.spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("month").parquet(f"{store.root}/manufacturer_revenue_share")
+
+
+def stored_share_report(spark: SparkSession, root: str) -> DataFrame:
+    """The revenue shares stored under a panel's root."""
+    return spark.read.schema("manufacturername string, sales double, share double, month int") \
+        .parquet(f"{root}/manufacturer_revenue_share").select("month", "manufacturername", "sales", "share") \
+        .where("manufacturername IS NOT NULL OR sales IS NOT NULL OR share IS NOT NULL")
+
+
 def refresh_monthly_reports(spark: SparkSession, source_dir: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Revenue shares stored before a delivery, with only the delivery's months recomputed."""
     scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
     store = _store(spark, "refresh_monthly_reports")
-    report_path = f"{store.root}/manufacturer_revenue_share"
-    before = scans.where(F.col("loaded_at") < _cutoff(cutoff))
-    stored = full_load(store, before, catalog, load_id_of("before", cutoff))
-    market.manufacturer_revenue_share(servings_panel(stored)).write.mode("overwrite") \
-        .partitionBy("month").parquet(report_path)
+    full_load(store, scans.where(F.col("loaded_at") < _cutoff(cutoff)), catalog, load_id_of("before", cutoff))
+    _write_share_report(store)
     delivery = scans.where(F.col("loaded_at") >= _cutoff(cutoff))
-    touched = [m for m in merge_delivery(store, delivery, catalog, load_id_of("delivery", cutoff)) if m > 0]
-    if touched:
-        fresh = market.manufacturer_revenue_share(servings_panel(store.panel_months(touched)))
-        staging = store.staging_path()
-        every_month(fresh, touched).write.mode("overwrite").parquet(staging)
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-            .partitionBy("month").parquet(report_path)
-    return spark.read.schema("manufacturername string, sales double, share double, month int") \
-        .parquet(report_path).select("month", "manufacturername", "sales", "share") \
-        .where("manufacturername IS NOT NULL OR sales IS NOT NULL OR share IS NOT NULL")
+    _refresh_share_report(store, merge_delivery(store, delivery, catalog, load_id_of("delivery", cutoff)))
+    return stored_share_report(spark, store.root)
+
+
+def withdraw_delivery(spark: SparkSession, source_dir: str, start: str = "2019-06-01 00:00:00", end: str = "2019-07-01 00:00:00",
+                      root: str | None = None) -> DataFrame:
+    """Take all rows loaded from start until before end out of the stored panel and its revenue shares; return the panel.
+
+    A root without a panel gets the panel and report of all rows first.
+    """
+    scans, catalog = _scans(spark, source_dir), read_catalog(spark, source_dir)
+    store = _store(spark, "withdraw_delivery", root)
+    if not store.versions():
+        full_load(store, scans, catalog, delivery_id(spark, "full", table_path(source_dir, "cereal_scans")))
+        _write_share_report(store)
+    faulty = (F.col("loaded_at") >= _cutoff(start)) & (F.col("loaded_at") < _cutoff(end))
+    _refresh_share_report(store, withdraw_rows(store, faulty, scans.where(~faulty), catalog))
+    return store.panel().select(*CURRENT_COLUMNS)
 
 
 def stream_scan_panel(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

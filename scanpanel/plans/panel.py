@@ -27,6 +27,7 @@ broadcast only after a bounded row count.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -93,20 +94,20 @@ def current_order() -> list:
     ]
 
 
-def pick_current(rows: DataFrame, whole: bool = True) -> DataFrame:
-    """One row per (store, month, upc): the current one, by the rules above.
+def pick_current(rows: DataFrame, whole: bool = True, keys: Sequence[str] = KEY) -> DataFrame:
+    """One row per (store, month, upc), or other keys: the current one, by the rules above.
 
     ``rows`` must already be good rows with normalised labels.  Without
     ``whole``, copies of the current row are merged column by column.
     """
-    w = Window.partitionBy(*KEY).orderBy(*current_order())
+    w = Window.partitionBy(*keys).orderBy(*current_order())
     top = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
-    others = [c for c in rows.columns if c not in KEY]
+    others = [c for c in rows.columns if c not in keys]
     if not whole:
-        return top.groupBy(*KEY).agg(*[F.min(c).alias(c) for c in others]).select(*rows.columns)
+        return top.groupBy(*keys).agg(*[F.min(c).alias(c) for c in others]).select(*rows.columns)
     missing = reduce(Column.__add__, (F.col(c).isNull().cast("int") for c in others), F.lit(0))
-    best = top.groupBy(*KEY).agg(F.min(F.struct(missing.alias("_missing"), *others)).alias("_row"))
-    return best.select(*KEY, "_row.*").select(*rows.columns)
+    best = top.groupBy(*keys).agg(F.min(F.struct(missing.alias("_missing"), *others)).alias("_row"))
+    return best.select(*keys, "_row.*").select(*rows.columns)
 
 
 def current_panel(scans: DataFrame, catalog: DataFrame, whole: bool = True) -> DataFrame:

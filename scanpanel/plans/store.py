@@ -27,11 +27,11 @@ import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanpanel.plans.panel import normalize_labels, pick_current, with_reason
+from scanpanel.plans.panel import KEY, good_rows, normalize_labels, pick_current, with_reason
 from scanpanel.sources.scans import SCAN_SCHEMA
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -127,13 +127,15 @@ class PanelStore:
         number, _ = self.snapshot()
         self._publish(number, self._write_version(current))
 
-    def replace_months(self, rows: DataFrame, snapshot: tuple[int, dict[int, str]]) -> None:
+    def replace_months(self, rows: DataFrame, snapshot: tuple[int, dict[int, str]], emptied: Sequence[int] = ()) -> None:
         """Replace the months present in rows, which were made from a snapshot; all others stay as they are.
 
+        Months in emptied leave the panel unless rows has some for them.
+
         Raises PanelChanged if the panel is no longer what the snapshot says.
         """
         number, versions = snapshot
-        self._publish(number, versions | self._write_version(rows))
+        self._publish(number, {m: v for m, v in versions.items() if m not in emptied} | self._write_version(rows))
 
     def _write_version(self, rows: DataFrame) -> dict[int, str]:
         """Write rows beside the stored ones; returns the months written with their version.
@@ -207,6 +209,30 @@ def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, l
         best.unpersist()
 
 
+def withdraw_rows(store: PanelStore, withdrawn: Column, remaining: DataFrame, catalog: DataFrame) -> list[int]:
+    """Take the stored rows that meet a condition out of the panel; returns the months that changed.
+
+    Each withdrawn row gives way to the current one among the remaining
+    delivered rows of its key, if there is any.  Only those keys are picked
+    anew and only their months are rewritten; withdrawing twice changes nothing.
+    """
+    while True:
+        snapshot = store.snapshot()
+        gone = store.panel_months(None, snapshot[1]).where(withdrawn).select(*KEY)
+        touched = sorted(r[0] for r in gone.select("month").distinct().collect())
+        if not touched:
+            return []
+        gone = store.panel_months(touched, snapshot[1]).where(withdrawn).select(*KEY)
+        candidates = remaining.where(F.col("month").isin(touched)).join(gone, KEY, "left_semi").select(*SCAN_SCHEMA.names)
+        replacing = pick_current(normalize_labels(good_rows(candidates, catalog)))
+        kept = store.panel_months(touched, snapshot[1]).where(~F.coalesce(withdrawn, F.lit(False)))
+        try:
+            store.replace_months(kept.unionByName(replacing), snapshot, emptied=touched)
+            return touched
+        except PanelChanged:
+            continue
+
+
 def every_month(report: DataFrame, months: list[int]) -> DataFrame:
     """The report with an otherwise NULL row for each month that has none.
 
