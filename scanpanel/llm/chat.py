@@ -1,13 +1,15 @@
 """Chat records of many layouts to canonical turns, and turns to one training text with a loss mask.
 
-A record's layout is recognised by its fingerprint, a hash of its nested field
-paths.  Each known layout is a declaration of where its turns are; nothing else
-depends on the source.
+Each known layout is a declaration of where its turns are; nothing else depends
+on the source.  A layout is recognised by its fingerprint, a hash of those of its
+own nested field paths that a record has, so further fields do not matter.
 """
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass, field
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,14 @@ START, MIDDLE, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 LEARNED = "assistant"
 
 
+def said(content: Column) -> Column:
+    """The text of a message's content: a plain value, or a list of parts whose texts follow each other."""
+    plain = lambda value: F.try_variant_get(value, "$", "string")
+    part = lambda p: F.coalesce(F.try_variant_get(p, "$.text", "string"), F.when(F.schema_of_variant(p) == "STRING", plain(p)), F.lit(""))
+    parts = F.try_variant_get(content, "$", "array<variant>")
+    return F.coalesce(F.array_join(F.transform(parts, part), ""), plain(content), F.lit(""))
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where a record keeps its turns: a list of messages, or one field for each turn."""
@@ -30,12 +40,34 @@ class Layout:
     #: Canonical names of the layout's own role names.
     roles: dict[str, str] = field(default_factory=dict)
 
-    def paths(self) -> str:
-        """The layout's field paths as paths_of() gives them."""
+    #: Fields that a record may lack.
+    optional: tuple[str, ...] = ()
+
+    def paths(self) -> list[str]:
+        """The field paths that hold the turns; [] stands for any element of a list."""
         if self.messages:
             outer, *inner = self.messages
-            return f"OBJECT<{outer}: ARRAY<OBJECT<{', '.join(sorted(inner))}>>>"
-        return f"OBJECT<{', '.join(sorted(name for _, name in self.fields))}>"
+            return [f"{outer}[]", *(f"{outer}[].{name}" for name in inner)]
+        return [name for _, name in self.fields]
+
+    def fingerprints(self) -> list[str]:
+        """The hashes of all sets of these paths that a record of the layout can have; a message list may be empty."""
+        paths = self.paths()
+        lacking = [paths[1:]] if self.messages else [c for n in range(1, len(self.optional) + 1) for c in combinations(self.optional, n)]
+        return [hashlib.sha256(",".join(p for p in paths if p not in without).encode()).hexdigest() for without in [(), *lacking]]
+
+    def matches(self, record: Column) -> Column:
+        """Whether a variant has the paths of this layout."""
+        has = lambda value, name: F.try_variant_get(value, f"$.{name}", "variant").isNotNull()
+        if self.messages:
+            outer, *inner = self.messages
+            listed = F.try_variant_get(record, f"$.{outer}", "array<variant>")
+            in_one = lambda name: F.exists(listed, lambda m: has(m, name))
+            present = [listed.isNotNull(), *map(in_one, inner)]
+        else:
+            present = [has(record, name) for _, name in self.fields]
+        found = F.concat_ws(",", *(F.when(p, F.lit(path)) for p, path in zip(present, self.paths())))
+        return F.sha2(found, 256).isin(self.fingerprints())
 
     def turns(self, record: Column) -> Column:
         if self.messages:
@@ -43,7 +75,7 @@ class Layout:
             name = lambda m: F.coalesce(F.try_variant_get(m, f"$.{role}", "string"), F.lit(""))
             known = F.create_map(*(F.lit(x) for pair in self.roles.items() for x in pair))
             canonical = lambda n: F.coalesce(F.try_element_at(known, n), n) if self.roles else n
-            turn = lambda m: F.struct(canonical(name(m)).alias("role"), F.coalesce(F.try_variant_get(m, f"$.{text}", "string"), F.lit("")).alias("text"))
+            turn = lambda m: F.struct(canonical(name(m)).alias("role"), said(F.try_variant_get(m, f"$.{text}", "variant")).alias("text"))
             return F.transform(F.try_variant_get(record, f"$.{outer}", "array<variant>"), turn)
         order = list(dict.fromkeys(role for role, _ in self.fields))
         value = lambda name: F.try_variant_get(record, f"$.{name}", "string")
@@ -56,9 +88,12 @@ LAYOUTS = (
     Layout("messages", messages=("messages", "role", "content")),
     Layout("conversations", messages=("conversations", "from", "value"), roles={"human": "user", "gpt": "assistant"}),
     Layout("prompt", fields=(("user", "prompt"), ("assistant", "response"))),
-    Layout("instruction", fields=(("user", "instruction"), ("user", "input"), ("assistant", "output"))),
+    Layout("instruction", fields=(("user", "instruction"), ("user", "input"), ("assistant", "output")), optional=("input",)),
 )
 
+#: Bytes from which a record is too long to be parsed.
+LONGEST = 128 << 20
+
 
 def paths_of(record: Column) -> Column:
     """The nested field paths of a variant, in one order whatever the record's, without the types of values."""
@@ -68,17 +103,20 @@ def paths_of(record: Column) -> Column:
 def canonical_turns(records: DataFrame, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Replace the JSON text in column record by layout and turns (role, text).
 
-    A record that is null, no valid JSON, or of no known layout keeps its row
-    with null layout and turns, and its fingerprint says which layout to add.
-    Missing and null texts are empty.
+    The first layout whose fields a record has counts; other fields are ignored.
+    Any other record keeps its row with null layout and turns, and problem says
+    why: 'null', 'too long', 'no JSON' or 'unknown layout'.  The fingerprint of
+    all its field paths then tells which layout to add.  Missing and null texts
+    are empty; of a content in parts, parts without a text are left out.
     """
     parsed = records.withColumn("_record", F.try_parse_json("record"))
     parsed = parsed.withColumn("fingerprint", F.sha2(paths_of(F.col("_record")), 256))
-    name = turns = F.lit(None)
-    for layout in layouts:
-        known = F.col("fingerprint") == F.sha2(F.lit(layout.paths()), 256)
-        name, turns = F.when(known, F.lit(layout.name)).otherwise(name), F.when(known, layout.turns(F.col("_record"))).otherwise(turns)
-    return parsed.withColumn("layout", name.cast("string")).withColumn("turns", turns.cast(TURNS)).drop("_record", "record")
+    name = F.coalesce(*(F.when(layout.matches(F.col("_record")), F.lit(layout.name)) for layout in layouts))
+    parsed = parsed.withColumn("layout", name)
+    turns = F.coalesce(*(F.when(F.col("layout") == layout.name, layout.turns(F.col("_record")).cast(TURNS)) for layout in layouts))
+    problem = F.when(F.col("record").isNull(), "null").when(F.col("_record").isNull() & (F.octet_length("record") >= LONGEST), "too long") \
+        .when(F.col("_record").isNull(), "no JSON").when(F.col("layout").isNull(), "unknown layout")
+    return parsed.withColumn("turns", turns).withColumn("problem", problem).drop("_record", "record")
 
 
 def escaped(text: Column) -> Column:
