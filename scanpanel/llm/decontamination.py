@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scanpanel.llm.common import mix, steps, table, with_package
-from scanpanel.llm.shingles import shingle_rows, word_hashes
+from scanpanel.llm.shingles import WIDTH, shingle_rows, word_hashes
 
 SAMPLES = 64
 #: Share of an item's distinct five-word shingles that a document must hold.
@@ -37,14 +37,18 @@ class ItemIndex:
     """The MinHash samples and exact shingle sets of a bounded set of items, by size class."""
 
     def __init__(self, ids: list, texts: list[str | None]):
-        self.ids, self.sets = [], []
+        self.ids, self.sets, short = [], [], {}
         for first, part in steps(texts):
             words, bounds = word_hashes(part)
             for i in range(len(part)):
                 own = np.unique(shingle_rows(words[bounds[i] : bounds[i + 1]]))
+                if 0 < bounds[i + 1] - bounds[i] < WIDTH:
+                    short.setdefault(int(bounds[i + 1] - bounds[i]), []).append(len(self.sets))
                 if len(own):
                     self.ids.append(ids[first + i])
                     self.sets.append(own)
+        #: Items of under five words, by their number of words: found among a text's runs of as many words.
+        self.short = {width: self._entries(np.array(items), False) for width, items in short.items()}
         sizes = np.array([len(s) for s in self.sets], dtype=np.int64)
         levels = np.where(sizes <= TINY, 0, np.ceil(np.log2(np.maximum(sizes, 1) / TINY))).astype(np.int64)
         self.classes = [(TINY << int(k) if k else 0, *self._entries(np.flatnonzero(levels == k), k > 0)) for k in np.unique(levels)]
@@ -85,12 +89,16 @@ class ItemIndex:
                 low = np.where(last, low, np.minimum(low, np.concatenate((low[1:], low[-1:]))))
                 found = _lookup(mix_sample(low, seed), *entries)
                 candidates.update(zip(owners[found[0]].tolist(), found[1].tolist()))
-        out = []
+        out = set()
+        for width, entries in self.short.items():
+            for text in range(len(texts)):
+                _, items = _lookup(shingle_rows(words[bounds[text] : bounds[text + 1]], width), *entries)
+                out.update((text, item, 1) for item in items.tolist())
         for text, item in sorted(candidates):
             shared = int(np.isin(self.sets[item], rows[text]).sum())
             if shared >= containment * len(self.sets[item]):
-                out.append((text, item, shared))
-        return out
+                out.add((text, item, shared))
+        return sorted(out)
 
 
 def mix_sample(low: np.ndarray | np.uint64, seed: int) -> np.ndarray:
@@ -126,8 +134,8 @@ def contaminated_documents(docs: DataFrame, items: DataFrame, containment: float
     """Every document (doc_id, text) that holds a test item (item_id, text).
 
     Returns doc_id, item_id, n_shared, n_item_shingles and containment, one row
-    per pair.  An item of under five words matches only a text of the same
-    words; null and blank texts and items match nothing.  Repeated rows give
+    per pair.  An item of under five words is found wherever a text has these
+    words in a row; null and blank texts and items match nothing.  Repeated rows give
     repeated pairs, a null doc_id stays null.
     """
     docs = with_package(docs.select("doc_id", "text"))
