@@ -107,9 +107,13 @@ def _path_from_gram(g: np.ndarray, c0: np.ndarray, live: np.ndarray, max_steps:
         gamma = big_c / aa
         reach = {}
         for j in range(p):
-            if j in active or j in ignored or j in waiting:
+            if j in active or j in ignored:
                 continue
-            for num, den in ((big_c - c[j], aa - a[j]), (big_c + c[j], aa + a[j])):
+            for side in (1, -1):
+                # A waiting column is tied on its own side and falls behind there, but can still tie on the other side.
+                if j in waiting and side * c[j] > 0:
+                    continue
+                num, den = big_c - side * c[j], aa - side * a[j]
                 if den > 1e-12 * aa:
                     reach[j] = min(reach.get(j, gamma), max(num, 0.0) / den)
         enter = [j for j, at in reach.items() if at < gamma * (1 - TIE)]

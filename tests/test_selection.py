@@ -47,6 +47,19 @@ def test_kkt_at_every_breakpoint_and_last_step_is_ols():
     assert np.allclose(path.coef[-1][keep], beta[1:], atol=1e-8)
 
 
+def test_column_that_left_can_return_with_the_other_sign():
+    names = [f"x{i}" for i in range(6)]
+    for seed in range(60):
+        rng = np.random.default_rng(seed)
+        x, y = rng.normal(size=(12, 6)) + 3 * rng.normal(size=(12, 1)), rng.normal(size=12)
+        path = lasso_path(None, "y", names, intercept=False, raw=(0, x.T @ x, x.T @ y))
+        unit = x / np.sqrt((x ** 2).sum(0))
+        for b in path.scaled:
+            c = np.abs(unit.T @ (y - unit @ b))
+            assert np.allclose(c[b != 0], c.max(), atol=1e-9)
+        assert np.allclose(path.coef[-1], np.linalg.lstsq(x, y)[0])
+
+
 def test_gram_matrix_matches_numpy(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(500, 3))
