@@ -384,7 +384,7 @@ def load_csv_delivery(spark: SparkSession, folder: str, source_dir: str, root: s
     ship_package(spark)
     store = _store(spark, "load_csv_delivery", root)
     load_id = delivery_id(spark, "csv", folder)
-    lines = store.land(delivered_lines(spark, folder))
+    lines = delivered_lines(spark, folder, store.staging_path())
     store.write_rejected_lines(rejected_lines(lines), load_id)
     return full_load(store, fitting_rows(lines), read_catalog(spark, source_dir), load_id).select(*CURRENT_COLUMNS)
 

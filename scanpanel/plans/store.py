@@ -110,12 +110,6 @@ class PanelStore:
         rows = rejected.select("store", "month", "upc", "loaded_at", "reason")
         rows.write.mode("overwrite").parquet(f"{self.quarantine_path}/load_id={load_id}")
 
-    def land(self, lines: DataFrame) -> DataFrame:
-        """Keep a parsed delivery as a typed table, so that its files are parsed once."""
-        path = self.staging_path()
-        lines.write.parquet(path)
-        return self.spark.read.schema(lines.schema).parquet(path)
-
     def write_rejected_lines(self, lines: DataFrame, load_id: str) -> None:
         lines.write.mode("overwrite").parquet(f"{self.root}/lines/load_id={load_id}")
 

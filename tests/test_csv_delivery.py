@@ -37,6 +37,24 @@ def test_quoted_texts_stay_and_bare_na_is_missing(spark, scratch):
     assert rows[6]["loaded_at"] == dt.datetime(2017, 2, 5, 1, 2, 3, 4)
 
 
+def test_parts_of_a_large_file_make_the_same_rows(spark, scratch):
+    """Rows whose quoted texts span lines, cut anywhere; the texts are made up to look like the ends of rows."""
+    names = SCAN_SCHEMA.names
+    texts = ['1,"2"\n\n3,"', "\n" * 40, 'a"\n"b\n,"\r\n', "plain", "NA", '5" x'] * 5
+    lines = [_line(names, promo_note='"' + t.replace('"', '""') + '"', store=str(k)) for k, t in enumerate(texts)]
+    lines[7:7] = ["1,2,3", _line(names, promo_note='5" pipe', store="-1")]
+    _write(scratch, "a file.csv", names, *lines)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "499")
+    try:
+        rows = delivered_lines(spark, scratch).select("store", "promo_note", "problem", "file").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    found = {r["store"]: r["promo_note"] for r in rows if r["problem"] is None}
+    assert len(rows) == len(lines) and found == dict(enumerate(texts)) | {-1: '5" pipe'}
+    assert [r["file"].rsplit("/", 1)[1] for r in rows if r["problem"]] == ["a file.csv"]
+
+
 def test_lines_that_do_not_fit_are_kept_apart(spark, scratch):
     names = SCAN_SCHEMA.names
     files, source, root = (os.path.join(scratch, n) for n in ("files", "source", "root"))
