@@ -100,6 +100,16 @@ def pick_current(rows: DataFrame, whole: bool = True, keys: Sequence[str] = KEY)
     ``rows`` must already be good rows with normalised labels.  Without
     ``whole``, copies of the current row are merged column by column.
     """
+    return _top_row(rows, whole, keys)
+
+
+def pick_current_by_month(rows: DataFrame) -> DataFrame:
+    """The rows of pick_current in ranges of months, ready to be written by month without another shuffle."""
+    keys = ["month", "store", "upc"]
+    return _top_row(rows.repartitionByRange(*keys), True, keys)
+
+
+def _top_row(rows: DataFrame, whole: bool, keys: Sequence[str]) -> DataFrame:
     w = Window.partitionBy(*keys).orderBy(*current_order())
     top = rows.withColumn("_rank", F.rank().over(w)).where(F.col("_rank") == 1).drop("_rank")
     others = [c for c in rows.columns if c not in keys]

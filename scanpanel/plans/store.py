@@ -3,7 +3,7 @@
 Layout under one root folder:
 
     panel/        rows partitioned by version and month, each version written once
-    current/      numbered lists of the version that holds each month; the last one counts
+    current/      numbered lists of the versions that hold each month; the last one counts
     quarantine/   rejected rows with their reason, partitioned by load_id
     lines/        delivered CSV lines that are no scan rows, partitioned by load_id
     staging/      parsed deliveries, and refreshed reports waiting to replace their partitions
@@ -16,6 +16,12 @@ is a total order.  Quarantine rows go to their load's own partition, so
 re-running a load replaces its rows instead of repeating them and never
 touches other loads, even those that run at the same time.  Replaced versions stay
 on disk for readers that still use them.
+
+Cost of a merge.  A month may have several versions, none of which shares a
+key with another, so reading the panel needs no merging.  A delivery is
+written once; only stored versions with rows of its stores in its months are
+read and rewritten, and a merge that another one overtook keeps what it wrote
+unless the other brought rows of its stores.
 """
 
 from __future__ import annotations
@@ -26,12 +32,11 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scanpanel.plans.panel import KEY, good_rows, normalize_labels, pick_current, with_reason
+from scanpanel.plans.panel import KEY, good_rows, normalize_labels, pick_current, pick_current_by_month, with_reason
 from scanpanel.sources.scans import SCAN_SCHEMA
 
 QUARANTINE_SCHEMA = T.StructType([
@@ -40,6 +45,9 @@ QUARANTINE_SCHEMA = T.StructType([
     T.StructField("reason", T.StringType()), T.StructField("load_id", T.StringType()),
 ])
 
+#: A month with this many versions is rewritten as one by the next merge, so that files stay few.
+MOST_VERSIONS = 50
+
 
 class PanelChanged(RuntimeError):
     """Another writer published the panel first."""
@@ -71,14 +79,31 @@ class PanelStore:
     def quarantine(self) -> DataFrame:
         return self.spark.read.schema(QUARANTINE_SCHEMA).parquet(self.quarantine_path)
 
-    def panel_months(self, months: Sequence[int] | None, versions: dict[int, str] | None = None) -> DataFrame:
+    def panel_months(self, months: Sequence[int] | None, versions: dict[int, list[str]] | None = None) -> DataFrame:
         """Stored rows of some months (None: all), as of now or of a snapshot; only their folders are read."""
         versions = self.versions() if versions is None else versions
-        paths = [f"{self.panel_path}/version={v}/month={m}" for m, v in versions.items() if months is None or m in months]
+        return self._rows({m: v for m, v in versions.items() if months is None or m in months}).select(*SCAN_SCHEMA.names)
+
+    def _rows(self, versions: dict[int, list[str]]) -> DataFrame:
+        """Rows of these months' versions, with their version."""
+        schema = T.StructType([*SCAN_SCHEMA.fields, T.StructField("version", T.StringType())])
+        paths = [f"{self.panel_path}/version={v}/month={m}" for m, listed in versions.items() for v in listed]
         if not paths:
-            return self.spark.createDataFrame([], SCAN_SCHEMA)
-        reader = self.spark.read.schema(SCAN_SCHEMA).option("basePath", self.panel_path)
-        return reader.parquet(*paths).select(*SCAN_SCHEMA.names)
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.panel_path).parquet(*paths)
+
+    def _sharing(self, delivered: dict[int, list[str]], versions: dict[int, list[str]]) -> dict[int, list[str]]:
+        """The listed versions that a merge has to rewrite: those with rows of a delivered store and month."""
+        stored = {m: versions[m] for m in delivered if m in versions}
+        if not stored:
+            return {}
+        stores = self._rows({m: delivered[m] for m in stored}).select("month", "store").distinct()
+        held = self._rows(stored).select("version", "month", "store").distinct()
+        found: dict[int, list[str]] = {m: v for m, v in stored.items() if len(v) >= MOST_VERSIONS}
+        for month, version in held.join(stores, ["month", "store"], "left_semi").select("month", "version").distinct().sort("month", "version").collect():
+            if len(stored[month]) < MOST_VERSIONS:
+                found.setdefault(month, []).append(version)
+        return found
 
     def _listed(self, folder: str) -> list[str]:
         """Names in a folder of the store, in order; none if it does not exist."""
@@ -92,17 +117,19 @@ class PanelStore:
     def _lists(self) -> list[str]:
         return [name for name in self._listed(f"{self.root}/current") if name.endswith(".json")]
 
-    def versions(self) -> dict[int, str]:
-        """The version that holds each stored month."""
+    def versions(self) -> dict[int, list[str]]:
+        """The versions that hold each stored month."""
         return self.snapshot()[1]
 
-    def snapshot(self) -> tuple[int, dict[int, str]]:
+    def snapshot(self) -> tuple[int, dict[int, list[str]]]:
         """Number of the list that counts now (-1: none yet), and the versions in it."""
         lists = self._lists()
         if not lists:
             return -1, {}
         text = self.spark.read.text(f"{self.root}/current/{lists[-1]}", wholetext=True).first()[0]
-        return int(lists[-1].removesuffix(".json")), {int(month): version for month, version in json.loads(text).items()}
+        # Older lists name one version a month.
+        versions = {int(month): [v] if isinstance(v, str) else v for month, v in json.loads(text).items()}
+        return int(lists[-1].removesuffix(".json")), versions
 
     # ---- writing ------------------------------------------------------------
 
@@ -117,11 +144,11 @@ class PanelStore:
         return self.spark.read.schema("file string, line string, problem string, load_id string").parquet(f"{self.root}/lines")
 
     def write_full(self, current: DataFrame) -> None:
-        """Make these rows the whole panel."""
+        """Make these rows, clustered by month, the whole panel."""
         number, _ = self.snapshot()
         self._publish(number, self._write_version(current))
 
-    def replace_months(self, rows: DataFrame, snapshot: tuple[int, dict[int, str]], emptied: Sequence[int] = ()) -> None:
+    def replace_months(self, rows: DataFrame, snapshot: tuple[int, dict[int, list[str]]], emptied: Sequence[int] = ()) -> None:
         """Replace the months present in rows, which were made from a snapshot; all others stay as they are.
 
         Months in emptied leave the panel unless rows has some for them.
@@ -129,20 +156,40 @@ class PanelStore:
         Raises PanelChanged if the panel is no longer what the snapshot says.
         """
         number, versions = snapshot
-        self._publish(number, {m: v for m, v in versions.items() if m not in emptied} | self._write_version(rows))
+        # The hint lets Spark split a large month and join small ones.
+        written = self._write_version(rows.hint("rebalance", "month"))
+        self._publish(number, {m: v for m, v in versions.items() if m not in emptied} | written)
+
+    def merge(self, current: DataFrame) -> list[int]:
+        """Upsert a delivery's current rows, clustered by month; returns the months it touched."""
+        delivered = self._write_version(current)
+        merged_with, merged = {}, {}
+        while delivered:
+            number, versions = self.snapshot()
+            sharing = self._sharing(delivered, versions)
+            if sharing != merged_with:
+                rows = self._rows(sharing).unionByName(self._rows({m: delivered[m] for m in sharing}))
+                merged_with, merged = sharing, self._write_version(pick_current_by_month(rows.select(*SCAN_SCHEMA.names))) if sharing else {}
+            added = {m: [v for v in versions.get(m, []) if v not in sharing.get(m, [])] + merged.get(m, delivered[m]) for m in delivered}
+            try:
+                self._publish(number, versions | added)
+                break
+            except PanelChanged:
+                # Another delivery was merged in the meantime: put this one beside it, or merge it with its rows.
+                continue
+        return sorted(delivered)
 
-    def _write_version(self, rows: DataFrame) -> dict[int, str]:
+    def _write_version(self, rows: DataFrame) -> dict[int, list[str]]:
         """Write rows beside the stored ones; returns the months written with their version.
 
-        Rows are clustered by month, so that a task writes few files; the
-        hint lets Spark split a large month and join small ones.
+        Rows should come clustered by month, so that a task writes few files.
         """
         version = f"v{uuid.uuid4().hex}"
         folder = f"{self.panel_path}/version={version}"
-        rows.select(*SCAN_SCHEMA.names).hint("rebalance", "month").write.partitionBy("month").parquet(folder)
-        return {int(name.removeprefix("month=")): version for name in self._listed(folder) if name.startswith("month=")}
+        rows.select(*SCAN_SCHEMA.names).write.partitionBy("month").parquet(folder)
+        return {int(name.removeprefix("month=")): [version] for name in self._listed(folder) if name.startswith("month=")}
 
-    def _publish(self, read: int, versions: dict[int, str]) -> None:
+    def _publish(self, read: int, versions: dict[int, list[str]]) -> None:
         """Put the list after the one that was read in place in one step; fails if another writer did so first."""
         fs, draft = self._located(f"{self.root}/current/{uuid.uuid4().hex}.draft")
         out = fs.create(draft, False)
@@ -172,35 +219,19 @@ def full_load(store: PanelStore, scans: DataFrame, catalog: DataFrame, load_id:
     checked = with_reason(scans, catalog)
     store.write_quarantine(checked.where(F.col("reason").isNotNull()), load_id)
     good = normalize_labels(checked.where(F.col("reason").isNull()).drop("reason"))
-    store.write_full(pick_current(good))
+    store.write_full(pick_current_by_month(good))
     return store.panel()
 
 
 def merge_delivery(store: PanelStore, delivery: DataFrame, catalog: DataFrame, load_id: str) -> list[int]:
     """Upsert one delivery into the stored panel; returns the months it touched.
 
-    Only months with a good delivered row are read, merged and rewritten.
-    Several deliveries can be merged at the same time.
+    Only months with a good delivered row change.  Several deliveries can be
+    merged at the same time.
     """
     checked = with_reason(delivery, catalog)
     store.write_quarantine(checked.where(F.col("reason").isNotNull()), load_id)
-    good = normalize_labels(checked.where(F.col("reason").isNull()).drop("reason"))
-    # The delivery's current rows feed both the month list and the merge: pick them once.
-    best = pick_current(good).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        touched = sorted(r[0] for r in best.select("month").distinct().collect())
-        if not touched:
-            return []
-        while True:
-            snapshot = store.snapshot()
-            try:
-                store.replace_months(pick_current(store.panel_months(touched, snapshot[1]).unionByName(best)), snapshot)
-                return touched
-            except PanelChanged:
-                # Another delivery was merged in the meantime: merge this one with its result.
-                continue
-    finally:
-        best.unpersist()
+    return store.merge(pick_current_by_month(normalize_labels(checked.where(F.col("reason").isNull()).drop("reason"))))
 
 
 def withdraw_rows(store: PanelStore, withdrawn: Column, remaining: DataFrame, catalog: DataFrame) -> list[int]:

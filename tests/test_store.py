@@ -78,6 +78,33 @@ def test_a_delivery_merged_during_another_one_is_not_lost(spark, scratch, monkey
     assert rows_of(store.panel()) == rows_of(current_panel(scans, catalog))
 
 
+def test_a_merge_rewrites_only_rows_of_its_own_stores(spark, scratch, monkeypatch):
+    scans = scans_frame(spark, [scan_row(store=s, month=m) for s in (1, 2, 3) for m in (1, 2)]
+                        + [scan_row(store=1, loaded_at=dt.datetime(2018, 1, 1), quant_mon=9.0)])
+    catalog, store, other = catalog_frame(spark), PanelStore(spark, scratch), PanelStore(spark, scratch)
+    merge_delivery(store, scans.where("store = 1 and quant_mon = 3"), catalog, "one")
+    (first,), publish, write, written = store.versions()[1], store._publish, store._write_version, []
+
+    def overtaken(read, versions):
+        monkeypatch.setattr(store, "_publish", publish)
+        merge_delivery(other, scans.where("store = 3"), catalog, "three")
+        publish(read, versions)
+
+    monkeypatch.setattr(store, "_publish", overtaken)
+    monkeypatch.setattr(store, "_write_version", lambda rows: written.append(write(rows)) or written[-1])
+    merge_delivery(store, scans.where("store = 2"), catalog, "two")
+    assert len(written) == 1 and all(len(v) == 3 and first in v for v in store.versions().values())
+    before = store.versions()
+    merge_delivery(store, scans.where("quant_mon = 9"), catalog, "restated")
+    after = store.versions()
+    assert after[2] == before[2] and set(before[1]) - set(after[1]) == {first}
+    assert rows_of(store.panel()) == rows_of(current_panel(scans, catalog))
+    monkeypatch.setattr("scanpanel.plans.store.MOST_VERSIONS", 3)
+    merge_delivery(store, scans.where("store = 2"), catalog, "two")
+    assert [len(v) for v in store.versions().values()] == [1, 1]
+    assert rows_of(store.panel()) == rows_of(current_panel(scans, catalog))
+
+
 def test_chains_merging_at_the_same_time_give_the_whole_panel(spark, sf0001):
     merged = jobs.merge_concurrent_deliveries(spark, sf0001)
     assert rows_of(merged) == rows_of(jobs.current_scan_panel(spark, sf0001))
