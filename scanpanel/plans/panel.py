@@ -19,10 +19,11 @@ column's smallest non-NULL value among the copies instead, which lets them
 scan only those columns.
 
 Scale: the current-row pick is one shuffle on the fine (store, month, upc)
-key, which no skew can concentrate; Spark's window group limit keeps only
-the top-ranked rows per key on the map side before that shuffle, and the
-copy merge reuses the same partitioning and sort order.  The catalogue is
-broadcast only after a bounded row count.
+key, which no skew can concentrate.  Rows are dealt out before they are
+sorted: scan files are compact, so sorting a whole file split in one task
+would spill, while the parts after the shuffle are small.  The copy merge
+reuses the same partitioning and sort order.  The catalogue is broadcast
+only after a bounded row count.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def pick_current(rows: DataFrame, whole: bool = True, keys: Sequence[str] = KEY)
     ``rows`` must already be good rows with normalised labels.  Without
     ``whole``, copies of the current row are merged column by column.
     """
-    return _top_row(rows, whole, keys)
+    return _top_row(rows.repartition(*keys), whole, keys)
 
 
 def pick_current_by_month(rows: DataFrame) -> DataFrame:

@@ -4,8 +4,8 @@ import math
 from pyspark.sql import functions as F
 
 from helpers import catalog_frame, rows_of, scan_row, scans_frame
-from scanpanel.plans.panel import current_panel, quarantine_rows, servings_panel
-from scanpanel.sources.scans import nan_as_null
+from scanpanel.plans.panel import current_panel, pick_current, pick_current_by_month, quarantine_rows, servings_panel
+from scanpanel.sources.scans import SCAN_SCHEMA, nan_as_null
 
 T0 = dt.datetime(2017, 2, 5)
 T1 = dt.datetime(2017, 3, 9)
@@ -70,3 +70,10 @@ def test_servings_fixture(spark):
     assert (got[1].quant, got[1].price, got[1].tot_sales) == (30.0, 0.5, 15.0)
     assert got[2].price is None and got[2].tot_sales is None
     assert not any(isinstance(v, float) and math.isnan(v) for r in panel.collect() for v in r)
+
+
+def test_scan_files_are_not_sorted_before_their_rows_are_dealt_out(spark, sf0001):
+    scans = spark.read.schema(SCAN_SCHEMA).parquet(f"{sf0001}/cereal_scans.parquet")
+    for picked in (pick_current(scans, whole=False), pick_current_by_month(scans)):
+        plan = picked._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
