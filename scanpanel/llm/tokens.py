@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -76,7 +77,11 @@ class Encoder:
         return [b"".join(map(ids, words)) for words in split]
 
 
+@lru_cache(maxsize=1)
 def encoder(definition: str) -> Encoder:
-    """An encoder for one task; tasks already run side by side, so it uses no threads of its own."""
+    """The encoder of a worker process, which keeps its words from one task to the next.
+
+    Tasks already run side by side, so it uses no threads of its own.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return Encoder(definition)

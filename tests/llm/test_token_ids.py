@@ -4,6 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from scanpanel.llm.token_files import id_counts, read_token_files, token_ids, write_token_files
+from scanpanel.llm.tokens import encoder, tokenizer_text
 
 
 def test_token_files_hold_what_the_tokenizer_says(spark, scratch):
@@ -21,6 +22,12 @@ def test_token_files_hold_what_the_tokenizer_says(spark, scratch):
     assert [r["start"] for r in found] == np.cumsum([0, *(len(want[r["doc_id"]]) for r in found)]).tolist()[:-1]
 
 
+def test_words_are_remembered_from_one_task_to_the_next():
+    first = encoder(tokenizer_text())
+    ids = first(["Remembered words."])
+    assert encoder(tokenizer_text()) is first and first(["Remembered words."]) == ids
+
+
 def test_no_documents_give_empty_files(spark, scratch):
     write_token_files(*_with_path(token_ids(spark.createDataFrame([], "doc_id long, text string")), f"{scratch}/files"))
     assert read_token_files(spark, f"{scratch}/files").count() == 0
