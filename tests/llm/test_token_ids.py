@@ -4,7 +4,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from scanpanel.llm.token_files import id_counts, read_token_files, token_ids, write_token_files
-from scanpanel.llm.tokens import encoder, tokenizer_text
+from scanpanel.llm.tokens import Encoder, encoder, tokenizer_text
 
 
 def test_token_files_hold_what_the_tokenizer_says(spark, scratch):
@@ -28,6 +28,16 @@ def test_words_are_remembered_from_one_task_to_the_next():
     assert encoder(tokenizer_text()) is first and first(["Remembered words."]) == ids
 
 
+def test_a_word_is_encoded_once_whatever_its_case_and_marks():
+    encode, plain = Encoder(tokenizer_text()), Tokenizer.from_str(tokenizer_text())
+    texts = ["Straße straße, STRASSE strasse?! Strasse...", "\tstraße;\v(strasse) İs is \r\n ÿ'", "x," * 3 + " x&&& X***"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in encode(texts)] == [plain.encode(t, add_special_tokens=False).ids for t in texts]
+    learned = []
+    encode._learn, learn = (lambda words: (learned.extend(words), learn(words))), encode._learn
+    encode(["Garden garden, GARDEN garden?! (garden)", "garden."])
+    assert [w for w in learned if "garden" in w.lower()] == ["garden", "(garden)"]
+
+
 def test_no_documents_give_empty_files(spark, scratch):
     write_token_files(*_with_path(token_ids(spark.createDataFrame([], "doc_id long, text string")), f"{scratch}/files"))
     assert read_token_files(spark, f"{scratch}/files").count() == 0
