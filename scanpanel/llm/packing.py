@@ -164,6 +164,8 @@ def packed(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     table stays empty.
     """
     spark = pieces.sparkSession
+    # Stored first: in one stage, making and ranking the pieces would need two Python workers a task.
+    pieces = staged(pieces, "unranked_pieces")
     schema = T.StructType([*pieces.schema, T.StructField("_part", T.LongType()), T.StructField("_rank", T.LongType())])
     ranked = staged(with_package(pieces).mapInArrow(_ranked(pieces.columns.index("length")), schema), "pieces")
     counts = staged(ranked.groupBy("_part", "length").count(), "length_counts")

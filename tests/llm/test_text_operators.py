@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from scanpanel.llm import packing
 from scanpanel.llm.chat import canonical_turns, digests, formatted, read_back
+from scanpanel.llm.common import staged
 from scanpanel.llm.decontamination import contaminated_documents, without_test_items
 from scanpanel.llm.ordinal_quality import fit_ordinal, graded
 from scanpanel.llm.packing import CAPACITY, packed, packing_plan, token_pieces
@@ -145,6 +147,19 @@ def test_packed_sequences_have_no_gaps_and_hold_all_ids(spark):
     assert packed(token_pieces(documents(spark, []))).count() == 0
 
 
+def test_packing_needs_one_python_worker_a_task(spark, monkeypatch):
+    """Making and ranking pieces in one stage would hold two workers' memory for each task."""
+    steps = []
+
+    def stored(df, name):
+        steps.append(len(re.findall(r"MapIn(?:Pandas|Arrow) ", df._jdf.queryExecution().simpleString())))
+        return staged(df, name)
+
+    monkeypatch.setattr(packing, "staged", stored)
+    assert packed(token_pieces(documents(spark, ["one two", "three"]))).count() == 2
+    assert sum(steps) == 2 and max(steps) == 1
+
+
 def test_coder_round_trip_and_decoding_from_a_checkpoint():
     rng = np.random.default_rng(6)
     for n in (0, 1, 1023, 1025, 300_001):
